@@ -57,19 +57,26 @@ def ci_max(c: str | Column, name: str) -> Agg:
 
 
 def ci_group(df: DataFrame, keys: Sequence[str], aggs: Sequence[Agg],
-             exact_keys: Sequence[str] = ()) -> DataFrame:
+             exact_keys: Sequence[str] = (), show: str = "key") -> DataFrame:
     """Group ``df`` on ``keys`` compared under the collation (plus binary ``exact_keys``).
 
-    Each key column shows the smallest spelling of its group; a NULL key forms
-    its own group.  Output columns: keys, exact keys, then the aggregates.
+    Each key column shows the smallest spelling in code-point order; a NULL key
+    forms its own group.  With ``show="key"`` that is the smallest spelling of
+    the key over all rows (so an agency reads the same in every month); with
+    ``show="group"`` it is the smallest within the output group.
+    Output columns: keys, exact keys, then the aggregates.
     """
     keys, exact_keys = list(keys), list(exact_keys)
     per_spelling = df.groupBy(*keys, *exact_keys).agg(*[a.partial.alias(a.name) for a in aggs])
-    group_cols = [ci(k).alias(f"__ci_{i}") for i, k in enumerate(keys)]
+    ci_names = [f"__ci_{i}" for i in range(len(keys))]
+    group_cols = [ci(k).alias(n) for k, n in zip(keys, ci_names)]
     merged = per_spelling.groupBy(*group_cols, *exact_keys).agg(
         *[F.min(k).alias(k) for k in keys],
         *[a.merge(F.col(a.name)).alias(a.name) for a in aggs],
     )
+    if exact_keys and show == "key":
+        for k, n in zip(keys, ci_names):
+            merged = merged.withColumn(k, F.min(k).over(Window.partitionBy(n)))
     out = [F.col(a.name).cast(a.cast).alias(a.name) if a.cast else F.col(a.name) for a in aggs]
     return merged.select(*keys, *exact_keys, *out)
 

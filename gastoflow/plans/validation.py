@@ -86,7 +86,8 @@ def trip_key_violations_of(feed: Feed) -> DataFrame:
 
 def leg_sequence_violations_of(feed: Feed) -> DataFrame:
     legs = feed.legs.where(F.col("sequencia_trecho").isNotNull())
-    grouped = ci_group(legs, ["id_viagem"], [ci_count("rows")], exact_keys=["sequencia_trecho"])
+    grouped = ci_group(legs, ["id_viagem"], [ci_count("rows")], exact_keys=["sequencia_trecho"],
+                       show="group")
     return grouped.where(F.col("rows") > 1).select("id_viagem", "sequencia_trecho", "rows")
 
 
