@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gastoflow.functions.text import ci
+from gastoflow.operators.materialize import materialize
 
 
 def ci_equal(left: Column, right: Column) -> Column:
@@ -16,11 +17,11 @@ def ci_equal(left: Column, right: Column) -> Column:
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Materialise ``df`` once and mark it for broadcast only if its row count is bounded.
 
-    The frame is checkpointed (to the shared ``spark.checkpoint.dir``) so the
-    count and the later join read the same materialised rows.  Larger frames
-    are returned unmarked and joined by shuffle.
+    The frame is materialised once (``materialize``) so the count and the later
+    join read the same rows.  Larger frames are returned unmarked and joined by
+    shuffle.
     """
-    materialised = df.checkpoint(eager=True)
+    materialised = materialize(df)
     if materialised.count() <= max_rows:
         return F.broadcast(materialised)
     return materialised

@@ -58,9 +58,10 @@ def kept_leg_rows(raw_trecho: DataFrame, trips: DataFrame) -> DataFrame:
     return with_parent(raw_trecho, trips)
 
 
-def type_trips(kept: DataFrame) -> DataFrame:
-    """Typed trip columns plus the derived net total and duration."""
+def type_trips(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed trip columns plus the derived net total and duration (``carry`` columns pass through)."""
     typed = kept.select(
+        *carry,
         F.col("id_viagem"),
         clean_text("num_proposta").alias("num_proposta"),
         clean_text("situacao").alias("situacao"),

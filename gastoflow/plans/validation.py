@@ -99,7 +99,7 @@ def foreign_key_violation_count(feed: Feed, table: str) -> DataFrame:
 
 # -- row-local rules ---------------------------------------------------------
 
-def _negative_findings(raw_table: str) -> list[Column]:
+def negative_findings(raw_table: str) -> list[Column]:
     out = []
     for c in NON_NEGATIVE_COLUMNS[raw_table]:
         value = parse_amount(c)
@@ -111,15 +111,15 @@ def _negative_findings(raw_table: str) -> list[Column]:
 def negative_amount_violations_of(feed: Feed) -> DataFrame:
     parts = []
     for raw_table in RAW_TABLES:
-        findings = _negative_findings(raw_table)
-        part = _explode_findings(feed.kept(raw_table), findings, _any(findings), ["id_viagem"])
+        findings = negative_findings(raw_table)
+        part = _explode_findings(feed.kept(raw_table), findings, any_finding(findings), ["id_viagem"])
         parts.append(part.select(F.lit(SILVER_OF_RAW[raw_table]).alias("table_name"),
                                  "column_name", "id_viagem",
                                  F.col("value").cast("decimal(10,2)").alias("value")))
     return _union(parts)
 
 
-def _width_findings(raw_table: str) -> list[Column]:
+def width_findings(raw_table: str) -> list[Column]:
     out = []
     for c, width in raw_widths(raw_table).items():
         length = F.length(F.rtrim(F.col(c)))
@@ -128,7 +128,7 @@ def _width_findings(raw_table: str) -> list[Column]:
     return out
 
 
-def _any(findings: list[Column]) -> Column:
+def any_finding(findings: list[Column]) -> Column:
     cond = findings[0].isNotNull()
     for f in findings[1:]:
         cond = cond | f.isNotNull()
@@ -136,8 +136,8 @@ def _any(findings: list[Column]) -> Column:
 
 
 def width_violations_in(df: DataFrame, raw_table: str) -> DataFrame:
-    findings = _width_findings(raw_table)
-    part = _explode_findings(df, findings, _any(findings), ["id_viagem"])
+    findings = width_findings(raw_table)
+    part = _explode_findings(df, findings, any_finding(findings), ["id_viagem"])
     return part.select(F.lit(raw_table).alias("table_name"), "column_name", "id_viagem", "length")
 
 
@@ -145,7 +145,7 @@ def raw_width_violations_of(feed: Feed) -> DataFrame:
     return _union([width_violations_in(df, t) for t, df in feed.raw.by_name().items()])
 
 
-def _convertible_findings(raw_table: str) -> list[Column]:
+def convertible_findings(raw_table: str) -> list[Column]:
     out = []
     checks = ([(c, amount_is_convertible(c)) for c in AMOUNT_COLUMNS[raw_table]]
               + [(c, date_is_convertible(c)) for c in DATE_COLUMNS[raw_table]]
@@ -157,8 +157,8 @@ def _convertible_findings(raw_table: str) -> list[Column]:
 
 
 def unconvertible_violations_in(df: DataFrame, raw_table: str) -> DataFrame:
-    findings = _convertible_findings(raw_table)
-    part = _explode_findings(df, findings, _any(findings), ["id_viagem"])
+    findings = convertible_findings(raw_table)
+    part = _explode_findings(df, findings, any_finding(findings), ["id_viagem"])
     return part.select(F.lit(raw_table).alias("table_name"), "column_name", "id_viagem", "raw_value")
 
 
@@ -193,12 +193,12 @@ def _required_missing(raw_table: str) -> Column:
 def _row_local_counts(feed: Feed, raw_table: str) -> DataFrame:
     """One aggregation over the kept rows of a table: counts for four row rules."""
     table = SILVER_OF_RAW[raw_table]
-    convertible_findings = _convertible_findings(raw_table)
+    conversions = convertible_findings(raw_table)
     counts = feed.kept(raw_table).agg(
-        F.count_if(_any(_negative_findings(raw_table))).alias("non_negative"),
+        F.count_if(any_finding(negative_findings(raw_table))).alias("non_negative"),
         F.count_if(_required_missing(raw_table)).alias("not_null"),
-        F.count_if(_any(_width_findings(raw_table))).alias("max_length"),
-        F.count_if(_any(convertible_findings) if convertible_findings else F.lit(False))
+        F.count_if(any_finding(width_findings(raw_table))).alias("max_length"),
+        F.count_if(any_finding(conversions) if conversions else F.lit(False))
          .alias("convertible"),
     )
     rules = ["non_negative", "not_null", "max_length", "convertible"]
