@@ -26,7 +26,7 @@ from gastoflow.plans.silver import Feed
 
 AMOUNTS = ["valor_diarias", "valor_passagens", "valor_devolucao", "valor_outros_gastos"]
 NUMERIC = ["duracao", "realizada", "urgente", "n_destinos", "n_trechos", "dias_trechos",
-           "n_passagens", "tarifas", "taxas", "mes_inicio"]
+           "n_passagens", "tarifas", "taxas", "fare_total", "mes_inicio"]
 
 
 def child_totals(trips: DataFrame, child: DataFrame, aggs: dict[str, F.Column]) -> DataFrame:
@@ -52,7 +52,6 @@ def trip_features(trips: DataFrame, legs: DataFrame, tickets: DataFrame) -> Data
         "id_viagem", "nome_orgao_superior", "valor_total",
         F.when(F.col("valor_total") > 0, F.lit(True)).otherwise(F.lit(False)).alias("labelled"),
         F.col("id_viagem").endswith("7").alias("held_out"),
-        F.greatest(*[F.col(a).isNull() for a in AMOUNTS]).alias("any_null"),
         F.least(*[F.col(a).isNull() for a in AMOUNTS]).alias("pending"),
         F.coalesce(F.col("duracao_dias"), F.lit(-1)).cast("double").alias("duracao"),
         (ci(F.col("situacao")) == ci(F.lit("Realizada"))).cast("double").alias("realizada"),
@@ -63,27 +62,30 @@ def trip_features(trips: DataFrame, legs: DataFrame, tickets: DataFrame) -> Data
     base = canonicalize(base, ["nome_orgao_superior"])
     features = base.join(leg_totals, base["id_viagem"] == leg_totals["trip_id"], "left").drop("trip_id") \
         .join(ticket_totals, base["id_viagem"] == ticket_totals["trip_id"], "left").drop("trip_id")
-    return features.fillna(0.0, subset=[c for c in NUMERIC if c not in ("duracao",)]) \
+    filled = features.fillna(0.0, subset=[c for c in NUMERIC if c not in ("duracao", "fare_total")])
+    return filled.withColumn("fare_total", F.col("tarifas") + F.col("taxas")) \
         .withColumn("nome_orgao_superior", F.coalesce("nome_orgao_superior", F.lit("")))
 
 
 def pending_trip_cost_estimate_of(trips: DataFrame, legs: DataFrame, tickets: DataFrame,
                                   seed: int = 7) -> DataFrame:
     features = materialize(trip_features(trips, legs, tickets))
+    # the ticket part of a trip's cost follows its fares closely, so the model
+    # learns what the fares leave unexplained (per diems, other costs, refunds)
     train = features.where(F.col("labelled") & ~F.col("held_out")) \
-        .withColumn("label", F.col("valor_total").cast("double"))
+        .withColumn("label", F.col("valor_total").cast("double") - F.col("fare_total"))
     model = Pipeline(stages=[
         StringIndexer(inputCol="nome_orgao_superior", outputCol="orgao_idx", handleInvalid="keep"),
         VectorAssembler(inputCols=[*NUMERIC, "orgao_idx"], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=80,
-                     maxDepth=5, stepSize=0.1, maxBins=64, seed=seed),
+        GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=100,
+                     maxDepth=6, stepSize=0.15, maxBins=64, seed=seed),
     ]).fit(train)
     scored = features.where((F.col("labelled") & F.col("held_out")) | F.col("pending"))
     predicted = model.transform(scored)
     return predicted.select(
         "id_viagem",
         F.when(F.col("pending"), F.lit("pendente")).otherwise(F.lit("teste")).alias("conjunto"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("estimativa"))
+        F.greatest(F.col("prediction") + F.col("fare_total"), F.lit(0.0)).alias("estimativa"))
 
 
 def pending_trip_cost_estimate(spark: SparkSession, source: str) -> DataFrame:
