@@ -62,8 +62,10 @@ def ci_group(df: DataFrame, keys: Sequence[str], aggs: Sequence[Agg],
 
     Each key column shows the smallest spelling in code-point order; a NULL key
     forms its own group.  With ``show="key"`` that is the smallest spelling of
-    the key over all rows (so an agency reads the same in every month); with
-    ``show="group"`` it is the smallest within the output group.
+    each key over all rows (so an agency reads the same in every month, and a
+    state the same in every origin-destination pair); with ``show="group"``
+    it is the smallest within the output group, for keys that only together
+    name one thing (a city and its state).
     Output columns: keys, exact keys, then the aggregates.
     """
     keys, exact_keys = list(keys), list(exact_keys)
@@ -74,7 +76,7 @@ def ci_group(df: DataFrame, keys: Sequence[str], aggs: Sequence[Agg],
         *[F.min(k).alias(k) for k in keys],
         *[a.merge(F.col(a.name)).alias(a.name) for a in aggs],
     )
-    if exact_keys and show == "key":
+    if (exact_keys or len(keys) > 1) and show == "key":
         for k, n in zip(keys, ci_names):
             merged = merged.withColumn(k, F.min(k).over(Window.partitionBy(n)))
     out = [F.col(a.name).cast(a.cast).alias(a.name) if a.cast else F.col(a.name) for a in aggs]

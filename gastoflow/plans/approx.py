@@ -47,7 +47,7 @@ def approx_top_destination_cities_of(legs: DataFrame, k: int = 20) -> DataFrame:
     state is small, and the counts it returns are exact (zero error).
     """
     cities = legs.where(F.col("destino_cidade").isNotNull() & F.col("destino_uf").isNotNull())
-    counted = ci_group(cities, ["destino_cidade", "destino_uf"], [ci_count("qtd_aprox")])
+    counted = ci_group(cities, ["destino_cidade", "destino_uf"], [ci_count("qtd_aprox")], show="group")
     return top_k(counted, [F.desc("qtd_aprox"), F.asc("destino_cidade"), F.asc("destino_uf")], k)
 
 
