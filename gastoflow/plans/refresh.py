@@ -34,7 +34,7 @@ def _counts(spark: SparkSession, paths: dict[str, str], label: str) -> DataFrame
 
 def silver_refresh_from(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFrame:
     """Build, validate and publish the four Silver tables; return rows written per table."""
-    feed = Feed(raw)
+    feed = Feed(raw).materialize_kept()
     require_valid(feed)
     run_id = new_run_id()
     paths = {t: warehouse.write_version(feed.silver(t), t, run_id) for t in SILVER_TABLES}

@@ -182,6 +182,17 @@ class Feed:
     def legs(self) -> DataFrame:
         return conform(type_legs(self.kept_legs), "silver_trecho")
 
+    def materialize_kept(self) -> Feed:
+        """Materialise the kept raw rows of the four tables once (trips first).
+
+        Validation and the Silver writes then read stored rows instead of
+        repeating the collated semi-joins.
+        """
+        from gastoflow.operators.materialize import materialize
+        for name in ("kept_trips", "kept_payments", "kept_tickets", "kept_legs"):
+            self.__dict__[name] = materialize(getattr(self, name))
+        return self
+
     def kept(self, raw_table: str) -> DataFrame:
         return {
             "raw_viagem": self.kept_trips,
@@ -199,30 +210,29 @@ class Feed:
         }[table]
 
 
+def _gated(spark: SparkSession, feed: Feed, table: str) -> DataFrame:
+    """The Silver frame of ``table`` if its rows pass every integrity rule, else no rows."""
+    from gastoflow.plans.validation import broken_rules
+    if broken_rules(feed, tables=(table,)):
+        return spark.createDataFrame([], SILVER_SCHEMAS[table])
+    return feed.silver(table)
+
+
 def silver_trips(spark: SparkSession, source: str) -> DataFrame:
-    """Typed trips, after the full Silver validation gate passes."""
-    from gastoflow.plans.validation import require_valid
-    feed = Feed.read(spark, source)
-    require_valid(feed, tables=("silver_viagem",))
-    return feed.trips
+    """Typed trips; no rows when a kept trip breaks an integrity rule."""
+    return _gated(spark, Feed.read(spark, source), "silver_viagem")
 
 
 def silver_payments(spark: SparkSession, source: str) -> DataFrame:
-    from gastoflow.plans.validation import require_valid
-    feed = Feed.read(spark, source)
-    require_valid(feed, tables=("silver_viagem", "silver_pagamento"))
-    return feed.payments
+    """Typed payments of kept trips with surrogate ids; no rows when one breaks a rule."""
+    return _gated(spark, Feed.read(spark, source), "silver_pagamento")
 
 
 def silver_tickets(spark: SparkSession, source: str) -> DataFrame:
-    from gastoflow.plans.validation import require_valid
-    feed = Feed.read(spark, source)
-    require_valid(feed, tables=("silver_viagem", "silver_passagem"))
-    return feed.tickets
+    """Typed outbound tickets of kept trips with surrogate ids; no rows when one breaks a rule."""
+    return _gated(spark, Feed.read(spark, source), "silver_passagem")
 
 
 def silver_legs(spark: SparkSession, source: str) -> DataFrame:
-    from gastoflow.plans.validation import require_valid
-    feed = Feed.read(spark, source)
-    require_valid(feed, tables=("silver_viagem", "silver_trecho"))
-    return feed.legs
+    """Typed legs of kept trips with surrogate ids; no rows when one breaks a rule."""
+    return _gated(spark, Feed.read(spark, source), "silver_trecho")

@@ -242,13 +242,18 @@ def validation_report_of(feed: Feed, tables: Iterable[str] | None = None) -> Dat
                          (F.col("violations") == 0).alias("passed"))
 
 
-def require_valid(feed: Feed, tables: Iterable[str] | None = None) -> None:
-    """Raise ``ValidationError`` listing every broken rule; return quietly otherwise.
+def broken_rules(feed: Feed, tables: Iterable[str] | None = None) -> list:
+    """The failing (table, rule, violations) rows of the report.
 
-    The report is a handful of rows, so collecting it is cheap; the row-level
+    The report is at most 21 rows, so collecting it is cheap; the row-level
     work runs on the executors.
     """
-    broken = [r for r in validation_report_of(feed, tables).collect() if not r["passed"]]
+    return [r for r in validation_report_of(feed, tables).collect() if not r["passed"]]
+
+
+def require_valid(feed: Feed, tables: Iterable[str] | None = None) -> None:
+    """Raise ``ValidationError`` listing every broken rule; return quietly otherwise."""
+    broken = broken_rules(feed, tables)
     if broken:
         detail = ", ".join(f"{r['table_name']}.{r['rule']}={r['violations']}" for r in broken)
         raise ValidationError(f"Silver integrity rules broken: {detail}")
