@@ -74,7 +74,7 @@ def raw_widths(table: str) -> dict[str, int]:
 
 
 def raw_schema(table: str) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), False) for c in raw_column_names(table)])
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in raw_column_names(table)])
 
 
 MONEY = T.DecimalType(10, 2)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gastoflow.schemas import RAW_TABLES, raw_column_names
+from gastoflow.schemas import RAW_TABLES, raw_column_names, raw_schema
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,12 @@ class RawTables:
 
 
 def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One Raw table from ``{folder}/{table}.parquet``, columns in export order."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").select(*raw_column_names(table))
+    """One Raw table from ``{folder}/{table}.parquet``, columns in export order.
+
+    The layout is fixed, so the schema is given rather than inferred from file footers.
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    return spark.read.schema(raw_schema(table)).parquet(path).select(*raw_column_names(table))
 
 
 def read_raw(spark: SparkSession, folder: str) -> RawTables:
