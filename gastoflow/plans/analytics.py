@@ -10,7 +10,9 @@ Conventions shared by every report:
 
 Child tables are pre-aggregated on the exact trip id before they meet the trip
 table, so a trip that owns a large share of the legs collapses to one row per
-task before any shuffle.
+task before any shuffle.  Reports that join children to their trip take the
+typed children before the orphan filter: the join to trips drops orphans by
+itself, which saves a full shuffle of the child table.
 """
 
 from __future__ import annotations
@@ -451,7 +453,7 @@ def duplicate_payment_lines_of(kept_payment_rows: DataFrame) -> DataFrame:
 def agency_cost_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Trip net cost against payments made for those trips, per agency."""
     feed = Feed.read(spark, source)
-    return agency_cost_reconciliation_of(feed.trips, feed.payments)
+    return agency_cost_reconciliation_of(feed.trips, feed.payments_unfiltered)
 
 
 def agency_cumulative_spend(spark: SparkSession, source: str) -> DataFrame:
@@ -532,19 +534,19 @@ def traveller_overlapping_trips(spark: SparkSession, source: str) -> DataFrame:
 def unpaid_trips(spark: SparkSession, source: str) -> DataFrame:
     """Trips with a positive net cost and no payment record."""
     feed = Feed.read(spark, source)
-    return unpaid_trips_of(feed.trips, feed.payments)
+    return unpaid_trips_of(feed.trips, feed.payments_unfiltered)
 
 
 def trip_leg_counts(spark: SparkSession, source: str) -> DataFrame:
     """Distribution of trips by number of legs."""
     feed = Feed.read(spark, source)
-    return trip_leg_counts_of(feed.trips, feed.legs)
+    return trip_leg_counts_of(feed.trips, feed.legs_unfiltered)
 
 
 def leg_per_diem_rate(spark: SparkSession, source: str) -> DataFrame:
     """Per-diem days counted on legs against the per-diem amount paid, per trip."""
     feed = Feed.read(spark, source)
-    return leg_per_diem_rate_of(feed.trips, feed.legs)
+    return leg_per_diem_rate_of(feed.trips, feed.legs_unfiltered)
 
 
 def legs_by_month_and_mode(spark: SparkSession, source: str) -> DataFrame:
@@ -575,19 +577,19 @@ def ticket_route_fares(spark: SparkSession, source: str) -> DataFrame:
 def ticket_advance_days(spark: SparkSession, source: str) -> DataFrame:
     """How far ahead of the trip tickets are issued, per agency."""
     feed = Feed.read(spark, source)
-    return ticket_advance_days_of(feed.trips, feed.tickets)
+    return ticket_advance_days_of(feed.trips, feed.tickets_unfiltered)
 
 
 def payer_agency_mismatch(spark: SparkSession, source: str) -> DataFrame:
     """Payments made by an agency other than the trip's own, per agency pair."""
     feed = Feed.read(spark, source)
-    return payer_agency_mismatch_of(feed.trips, feed.payments)
+    return payer_agency_mismatch_of(feed.trips, feed.payments_unfiltered)
 
 
 def payment_type_by_agency(spark: SparkSession, source: str) -> DataFrame:
     """Payment totals per agency, one column per payment type."""
     feed = Feed.read(spark, source)
-    return payment_type_by_agency_of(feed.trips, feed.payments)
+    return payment_type_by_agency_of(feed.trips, feed.payments_unfiltered)
 
 
 def payments_by_paying_unit(spark: SparkSession, source: str) -> DataFrame:

@@ -91,4 +91,4 @@ def pending_trip_cost_estimate_of(trips: DataFrame, legs: DataFrame, tickets: Da
 def pending_trip_cost_estimate(spark: SparkSession, source: str) -> DataFrame:
     """Estimated net cost of held-out and pending trips."""
     feed = Feed.read(spark, source)
-    return pending_trip_cost_estimate_of(feed.trips, feed.legs, feed.tickets)
+    return pending_trip_cost_estimate_of(feed.trips, feed.legs_unfiltered, feed.tickets_unfiltered)

@@ -282,6 +282,179 @@ SELECT archive_path,
            + INTERVAL 1 MONTH, CAST(min(received_at) AS DATE)) AS INTEGER) AS days_after_month
 FROM landing_archives GROUP BY archive_path"""
 
+AGENCY_COST_RECONCILIATION_SQL = with_silver(f"""
+SELECT t.orgao, t.qtd_viagens, t.custo_viagens, coalesce(p.qtd_pagamentos, 0) AS qtd_pagamentos,
+       coalesce(p.total_pago, 0)::DECIMAL(20,2) AS total_pago,
+       (coalesce(p.total_pago, 0) - t.custo_viagens)::DECIMAL(23,2) AS diferenca
+FROM (SELECT {k('nome_orgao_superior')} AS key, min(nome_orgao_superior) AS orgao, count(*) AS qtd_viagens,
+             sum(valor_total)::DECIMAL(22,2) AS custo_viagens FROM silver_trips GROUP BY 1) t
+LEFT JOIN (SELECT {k('trip_orgao')} AS key, count(*) AS qtd_pagamentos,
+                  sum(valor)::DECIMAL(20,2) AS total_pago FROM pay_trip GROUP BY 1) p USING (key)""")
+
+PAYER_AGENCY_MISMATCH_SQL = with_silver(f"""
+SELECT a.shown AS orgao_viagem, b.shown AS orgao_pagador, count(*) AS qtd_pagamentos,
+       sum(m.valor)::DECIMAL(20,2) AS total_pago
+FROM (SELECT * FROM pay_trip WHERE nome_orgao_pagador IS NOT NULL
+        AND {k('nome_orgao_pagador')} <> {k('trip_orgao')}) m
+JOIN (SELECT {k('trip_orgao')} AS key, min(trip_orgao) AS shown FROM pay_trip
+      WHERE nome_orgao_pagador IS NOT NULL AND {k('nome_orgao_pagador')} <> {k('trip_orgao')}
+      GROUP BY 1) a ON {k('m.trip_orgao')} = a.key
+JOIN (SELECT {k('nome_orgao_pagador')} AS key, min(nome_orgao_pagador) AS shown FROM pay_trip
+      WHERE nome_orgao_pagador IS NOT NULL AND {k('nome_orgao_pagador')} <> {k('trip_orgao')}
+      GROUP BY 1) b ON {k('m.nome_orgao_pagador')} = b.key
+GROUP BY 1, 2""")
+
+PAYMENT_TYPE_BY_AGENCY_SQL = with_silver(f"""
+SELECT min(trip_orgao) AS orgao,
+       coalesce(sum(valor) FILTER (WHERE {k('tipo_pagamento')} = 'diarias'), 0)::DECIMAL(20,2) AS diarias,
+       coalesce(sum(valor) FILTER (WHERE {k('tipo_pagamento')} = 'passagem'), 0)::DECIMAL(20,2) AS passagens,
+       coalesce(sum(valor) FILTER (WHERE {k('tipo_pagamento')} = 'restituicao'), 0)::DECIMAL(20,2)
+           AS restituicoes,
+       coalesce(sum(valor) FILTER (WHERE {k('tipo_pagamento')} NOT IN ('diarias', 'passagem', 'restituicao')),
+                0)::DECIMAL(20,2) AS outros
+FROM pay_trip GROUP BY {k('trip_orgao')}""")
+
+LEG_PER_DIEM_RATE_SQL = with_silver(f"""
+SELECT t.id_viagem, sum(l.numero_diarias)::DECIMAL(20,2) AS dias_trechos, t.valor_diarias,
+       CASE WHEN sum(l.numero_diarias) <> 0
+            THEN t.valor_diarias::DOUBLE / sum(l.numero_diarias)::DOUBLE END AS valor_por_dia
+FROM silver_trips t JOIN silver_legs l ON {k('t.id_viagem')} = {k('l.id_viagem')}
+GROUP BY t.id_viagem, t.valor_diarias""")
+
+TICKET_ADVANCE_DAYS_SQL = with_silver(f"""
+SELECT min(t.nome_orgao_superior) AS orgao, count(*) AS qtd_passagens,
+       avg(date_diff('day', p.data_emissao, t.data_inicio))::DOUBLE AS media_dias,
+       (count(*) FILTER (WHERE date_diff('day', p.data_emissao, t.data_inicio) < 10)) / count(*)
+           AS share_menos_10
+FROM silver_tickets p JOIN silver_trips t ON {k('p.id_viagem')} = {k('t.id_viagem')}
+WHERE p.data_emissao IS NOT NULL AND t.data_inicio IS NOT NULL
+GROUP BY {k('t.nome_orgao_superior')}""")
+
+LEGS_BY_MONTH_AND_MODE_SQL = with_silver(f"""
+SELECT l.mes, m.shown AS meio, count(*) AS qtd_trechos,
+       coalesce(sum(l.numero_diarias), 0)::DECIMAL(20,2) AS dias_diarias
+FROM (SELECT *, CAST(date_trunc('month', origem_data) AS DATE) AS mes FROM silver_legs
+      WHERE origem_data IS NOT NULL) l
+LEFT JOIN (SELECT {k('meio_transporte')} AS key, min(meio_transporte) AS shown FROM silver_legs
+           WHERE origem_data IS NOT NULL AND meio_transporte IS NOT NULL GROUP BY 1) m
+  ON {k('l.meio_transporte')} = m.key
+GROUP BY 1, 2""")
+
+EARLY_START_TRIPS_SQL = with_silver(f"""
+SELECT a.shown AS orgao, CAST(date_trunc('month', e.data_inicio) AS DATE) AS mes, count(*) AS qtd_viagens,
+       sum(e.valor_total)::DECIMAL(22,2) AS custo_total
+FROM (SELECT * FROM silver_trips WHERE data_inicio < DATE '2025-01-01') e
+JOIN (SELECT {k('nome_orgao_superior')} AS key, min(nome_orgao_superior) AS shown FROM silver_trips
+      WHERE data_inicio < DATE '2025-01-01' GROUP BY 1) a ON {k('e.nome_orgao_superior')} = a.key
+GROUP BY 1, 2""")
+
+AGENCY_MONTHLY_COSTS_SQL = with_silver(f"""
+SELECT orgao, mes, qtd_viagens, custo_total,
+       CAST(rank() OVER (PARTITION BY mes ORDER BY custo_total DESC) AS INTEGER) AS posicao
+FROM (SELECT a.shown AS orgao, CAST(date_trunc('month', e.data_inicio) AS DATE) AS mes,
+             count(*) AS qtd_viagens, sum(e.valor_total)::DECIMAL(22,2) AS custo_total
+      FROM (SELECT * FROM silver_trips WHERE data_inicio IS NOT NULL) e
+      JOIN (SELECT {k('nome_orgao_superior')} AS key, min(nome_orgao_superior) AS shown FROM silver_trips
+            WHERE data_inicio IS NOT NULL GROUP BY 1) a ON {k('e.nome_orgao_superior')} = a.key
+      GROUP BY 1, 2)""")
+
+AGENCY_CUMULATIVE_SPEND_SQL = with_silver(f"""
+SELECT orgao, dia, custo_dia,
+       sum(custo_dia) OVER (PARTITION BY orgao ORDER BY dia ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           ::DECIMAL(22,2) AS custo_acumulado
+FROM (SELECT a.shown AS orgao, e.data_inicio AS dia, sum(e.valor_total)::DECIMAL(22,2) AS custo_dia
+      FROM (SELECT * FROM silver_trips WHERE data_inicio IS NOT NULL) e
+      JOIN (SELECT {k('nome_orgao_superior')} AS key, min(nome_orgao_superior) AS shown FROM silver_trips
+            WHERE data_inicio IS NOT NULL GROUP BY 1) a ON {k('e.nome_orgao_superior')} = a.key
+      GROUP BY 1, 2)""")
+
+INTERNATIONAL_LEGS_SQL = with_silver(f"""
+SELECT p.shown AS pais, m.shown AS meio, count(*) AS qtd_trechos
+FROM (SELECT trim(pais_destino, ' ') AS pais, {_text('meio_transporte')} AS meio FROM raw_trecho
+      WHERE {k('id_viagem')} IN (SELECT tk FROM trip_keys)) l
+JOIN (SELECT {k('pais')} AS key, min(pais) AS shown FROM (
+        SELECT trim(pais_destino, ' ') AS pais FROM raw_trecho WHERE {k('id_viagem')} IN (SELECT tk FROM trip_keys))
+      WHERE pais <> '' AND {k('pais')} <> 'brasil' GROUP BY 1) p ON {k('l.pais')} = p.key
+LEFT JOIN (SELECT {k('meio')} AS key, min(meio) AS shown FROM (
+        SELECT trim(pais_destino, ' ') AS pais, {_text('meio_transporte')} AS meio FROM raw_trecho
+        WHERE {k('id_viagem')} IN (SELECT tk FROM trip_keys))
+      WHERE pais <> '' AND {k('pais')} <> 'brasil' AND meio IS NOT NULL GROUP BY 1) m ON {k('l.meio')} = m.key
+WHERE l.pais <> '' AND {k('l.pais')} <> 'brasil'
+GROUP BY 1, 2""")
+
+AGENCY_NAME_VARIANTS_SQL = with_silver(f"""
+SELECT min(spelling) OVER (PARTITION BY {k('spelling')}) AS orgao, spelling, trips,
+       CAST(count(*) OVER (PARTITION BY {k('spelling')}) AS INTEGER) AS variants
+FROM (SELECT nome_orgao_superior AS spelling, count(*) AS trips FROM silver_trips GROUP BY 1)""")
+
+DAILY_TRIPS_IN_PROGRESS_SQL = with_silver("""
+SELECT CAST(d.dia AS DATE) AS dia, count(t.id_viagem) AS viagens_em_curso
+FROM (SELECT unnest(generate_series(min(data_inicio), max(data_fim), INTERVAL 1 DAY)) AS dia
+      FROM silver_trips WHERE data_inicio IS NOT NULL AND data_fim IS NOT NULL AND data_fim >= data_inicio) d
+LEFT JOIN (SELECT * FROM silver_trips WHERE data_inicio IS NOT NULL AND data_fim IS NOT NULL
+           AND data_fim >= data_inicio) t ON CAST(d.dia AS DATE) BETWEEN t.data_inicio AND t.data_fim
+GROUP BY 1""")
+
+TRAVELLER_OVERLAPPING_TRIPS_SQL = with_silver(f"""
+SELECT least(a.nome_viajante, b.nome_viajante) AS nome_viajante, a.id_viagem AS id_viagem_a,
+       b.id_viagem AS id_viagem_b,
+       CAST(date_diff('day', greatest(a.data_inicio, b.data_inicio), least(a.data_fim, b.data_fim)) + 1
+            AS INTEGER) AS dias_comuns
+FROM silver_trips a JOIN silver_trips b
+  ON {k('a.nome_viajante')} = {k('b.nome_viajante')} AND a.id_viagem < b.id_viagem
+ AND greatest(a.data_inicio, b.data_inicio) <= least(a.data_fim, b.data_fim)
+WHERE a.data_fim >= a.data_inicio AND b.data_fim >= b.data_inicio""")
+
+SILVER_DROPPED_ROWS_SQL = with_silver(f"""
+SELECT 'raw_viagem' AS table_name,
+       CASE WHEN {_text('id_viagem')} IS NULL THEN 'blank_id' ELSE 'blank_agency' END AS reason,
+       count(*) AS rows
+FROM raw_viagem WHERE {_text('id_viagem')} IS NULL OR {_text('nome_orgao_superior')} IS NULL GROUP BY 2
+UNION ALL
+SELECT 'raw_pagamento', CASE WHEN {_text('id_viagem')} IS NULL THEN 'blank_id'
+                             WHEN {_text('tipo_pagamento')} IS NULL THEN 'blank_type' ELSE 'orphan' END, count(*)
+FROM raw_pagamento WHERE {_text('id_viagem')} IS NULL OR {_text('tipo_pagamento')} IS NULL
+   OR {k('id_viagem')} NOT IN (SELECT tk FROM trip_keys) GROUP BY 2
+UNION ALL
+SELECT 'raw_passagem', CASE WHEN {_text('id_viagem')} IS NULL THEN 'blank_id' ELSE 'orphan' END, count(*)
+FROM raw_passagem WHERE {k('id_viagem')} NOT IN (SELECT tk FROM trip_keys) GROUP BY 2
+UNION ALL
+SELECT 'raw_trecho', CASE WHEN {_text('id_viagem')} IS NULL THEN 'blank_id' ELSE 'orphan' END, count(*)
+FROM raw_trecho WHERE {k('id_viagem')} NOT IN (SELECT tk FROM trip_keys) GROUP BY 2""")
+
+DESTINATION_CITY_COSTS_SQL = with_silver(f"""
+SELECT min(destino) AS destino, count(DISTINCT id_viagem) AS trips, sum(mentions) AS mentions,
+       {exact_mean('sum(valor_total * 100)::HUGEINT', 'count(*)')} AS custo_medio
+FROM (SELECT {k('destino')} AS key, min(destino) AS destino, id_viagem, count(*) AS mentions,
+             any_value(valor_total) AS valor_total
+      FROM (SELECT id_viagem, valor_total, trim(parts[pos], ' ') AS destino
+            FROM (SELECT id_viagem, valor_total, parts, generate_subscripts(parts, 1) AS pos
+                  FROM (SELECT id_viagem, valor_total, string_split(destinos, ',') AS parts
+                        FROM silver_trips WHERE destinos IS NOT NULL)))
+      WHERE destino <> '' GROUP BY 1, id_viagem)
+GROUP BY key""")
+
+TRIP_COST_OUTLIERS_SQL = with_silver(f"""
+SELECT id_viagem, a.orgao, valor_total, (valor_total::DOUBLE - media) / desvio AS z
+FROM silver_trips t JOIN (
+    SELECT {k('nome_orgao_superior')} AS key, min(nome_orgao_superior) AS orgao,
+           avg(valor_total::DOUBLE) AS media, stddev_pop(valor_total::DOUBLE) AS desvio
+    FROM silver_trips GROUP BY 1) a ON {k('t.nome_orgao_superior')} = a.key
+WHERE desvio > 0 AND (valor_total::DOUBLE - media) / desvio > 3""")
+
+LEG_CHAIN_BREAKS_SQL = with_silver(f"""
+SELECT id_viagem, sequencia_trecho, proxima_sequencia, destino_cidade, proxima_origem_cidade FROM (
+    SELECT id_viagem, sequencia_trecho, destino_cidade, destino_uf,
+           lead(sequencia_trecho) OVER w AS proxima_sequencia,
+           lead(origem_cidade) OVER w AS proxima_origem_cidade, lead(origem_uf) OVER w AS proxima_uf
+    FROM silver_legs WHERE sequencia_trecho IS NOT NULL
+    WINDOW w AS (PARTITION BY {k('id_viagem')} ORDER BY sequencia_trecho))
+WHERE proxima_sequencia IS NOT NULL AND (
+      (destino_cidade IS NOT NULL AND proxima_origem_cidade IS NOT NULL
+       AND {k('destino_cidade')} <> {k('proxima_origem_cidade')})
+   OR (destino_uf IS NOT NULL AND proxima_uf IS NOT NULL AND {k('destino_uf')} <> {k('proxima_uf')}))""")
+
+
 # Queries whose complete result (every column) is fixed by the data.
 REFERENCE_SQL: dict[str, str] = {
     "silver_trips": SILVER_TRIPS_SQL,
@@ -309,6 +482,23 @@ REFERENCE_SQL: dict[str, str] = {
     "orphan_child_rows": ORPHAN_CHILD_ROWS_SQL,
     "trip_destinations_exploded": TRIP_DESTINATIONS_EXPLODED_SQL,
     "archive_delivery_log": ARCHIVE_DELIVERY_LOG_SQL,
+    "agency_cost_reconciliation": AGENCY_COST_RECONCILIATION_SQL,
+    "payer_agency_mismatch": PAYER_AGENCY_MISMATCH_SQL,
+    "payment_type_by_agency": PAYMENT_TYPE_BY_AGENCY_SQL,
+    "leg_per_diem_rate": LEG_PER_DIEM_RATE_SQL,
+    "ticket_advance_days": TICKET_ADVANCE_DAYS_SQL,
+    "legs_by_month_and_mode": LEGS_BY_MONTH_AND_MODE_SQL,
+    "early_start_trips": EARLY_START_TRIPS_SQL,
+    "agency_monthly_costs": AGENCY_MONTHLY_COSTS_SQL,
+    "agency_cumulative_spend": AGENCY_CUMULATIVE_SPEND_SQL,
+    "international_legs": INTERNATIONAL_LEGS_SQL,
+    "agency_name_variants": AGENCY_NAME_VARIANTS_SQL,
+    "daily_trips_in_progress": DAILY_TRIPS_IN_PROGRESS_SQL,
+    "traveller_overlapping_trips": TRAVELLER_OVERLAPPING_TRIPS_SQL,
+    "silver_dropped_rows": SILVER_DROPPED_ROWS_SQL,
+    "destination_city_costs": DESTINATION_CITY_COSTS_SQL,
+    "trip_cost_outliers": TRIP_COST_OUTLIERS_SQL,
+    "leg_chain_breaks": LEG_CHAIN_BREAKS_SQL,
 }
 
 # Silver builds whose surrogate id column is free: compared without it.

@@ -182,6 +182,22 @@ class Feed:
     def legs(self) -> DataFrame:
         return conform(type_legs(self.kept_legs), "silver_trecho")
 
+    # Typed child rows before the orphan filter.  Jobs that join children to
+    # their trip anyway use these: the join itself drops orphans, so the
+    # separate semi-join (a full shuffle of the child table) is skipped.
+    @cached_property
+    def payments_unfiltered(self) -> DataFrame:
+        return conform(type_payments(self.raw.pagamento.where(~is_blank("tipo_pagamento"))),
+                       "silver_pagamento")
+
+    @cached_property
+    def tickets_unfiltered(self) -> DataFrame:
+        return conform(type_tickets(self.raw.passagem), "silver_passagem")
+
+    @cached_property
+    def legs_unfiltered(self) -> DataFrame:
+        return conform(type_legs(self.raw.trecho), "silver_trecho")
+
     def materialize_kept(self) -> Feed:
         """Materialise the kept raw rows of the four tables once (trips first).
 
