@@ -324,40 +324,35 @@ def international_legs_of(kept_leg_rows: DataFrame) -> DataFrame:
 def leg_chain_breaks_of(legs: DataFrame, bucket_size: int = 1024) -> DataFrame:
     """Consecutive legs of a trip whose endpoints do not connect.
 
-    The successor of a leg is the next higher sequence within its trip.  To
-    keep one very long trip from landing in a single task, legs are windowed
-    per (trip, sequence bucket); the last leg of a bucket takes its successor
-    from the first leg of the trip's next non-empty bucket, found on the small
+    The successor of a leg is the leg with the next strictly higher sequence in
+    its trip (among repeated sequences, the smallest origin is taken).  To keep
+    one very long trip from landing in a single task, legs are windowed per
+    (trip, sequence bucket); a leg with no higher sequence in its bucket takes
+    the first leg of the trip's next non-empty bucket, found on the small
     per-bucket summary.
     """
     base = legs.where(F.col("sequencia_trecho").isNotNull()).select(
-        "id_viagem", "sequencia_trecho", "destino_cidade", "destino_uf", "origem_cidade",
-        "origem_uf", ci(F.col("id_viagem")).alias("trip"),
-        F.floor(F.col("sequencia_trecho") / bucket_size).cast("int").alias("bkt"))
-    in_bucket = Window.partitionBy("trip", "bkt").orderBy("sequencia_trecho")
-    with_next = base.select(
-        "*",
-        F.lead("sequencia_trecho").over(in_bucket).alias("next_seq"),
-        F.lead("origem_cidade").over(in_bucket).alias("next_cidade"),
-        F.lead("origem_uf").over(in_bucket).alias("next_uf"))
-    heads = base.groupBy("trip", "bkt").agg(F.min_by(
-        F.struct("sequencia_trecho", "origem_cidade", "origem_uf"), "sequencia_trecho").alias("h"))
+        "id_viagem", "sequencia_trecho", "destino_cidade", "destino_uf",
+        ci(F.col("id_viagem")).alias("trip"),
+        F.floor(F.col("sequencia_trecho") / bucket_size).cast("int").alias("bkt"),
+        F.struct("sequencia_trecho", "origem_cidade", "origem_uf").alias("as_next"))
+    later_in_bucket = Window.partitionBy("trip", "bkt").orderBy("sequencia_trecho") \
+        .rangeBetween(1, Window.unboundedFollowing)
+    with_next = base.withColumn("nxt", F.min("as_next").over(later_in_bucket))
+    heads = base.groupBy("trip", "bkt").agg(F.min("as_next").alias("head"))
     by_trip = Window.partitionBy("trip").orderBy("bkt")
-    next_heads = heads.select("trip", "bkt", F.lead("h").over(by_trip).alias("nh"))
-    tails = with_next.where(F.col("next_seq").isNull()).drop("next_seq", "next_cidade", "next_uf") \
-        .join(next_heads, ["trip", "bkt"]) \
-        .select(*base.columns, F.col("nh.sequencia_trecho").alias("next_seq"),
-                F.col("nh.origem_cidade").alias("next_cidade"), F.col("nh.origem_uf").alias("next_uf"))
-    pairs = with_next.where(F.col("next_seq").isNotNull()).unionByName(tails) \
-        .where(F.col("next_seq").isNotNull())
+    next_heads = heads.select("trip", "bkt", F.lead("head").over(by_trip).alias("next_head"))
+    resolved = with_next.join(next_heads, ["trip", "bkt"]) \
+        .withColumn("nxt", F.coalesce("nxt", "next_head")).where(F.col("nxt").isNotNull())
 
     def differs(a: str, b: str) -> Column:
         return F.col(a).isNotNull() & F.col(b).isNotNull() & (ci(F.col(a)) != ci(F.col(b)))
 
-    breaks = pairs.where(differs("destino_cidade", "next_cidade") | differs("destino_uf", "next_uf"))
+    breaks = resolved.where(differs("destino_cidade", "nxt.origem_cidade")
+                            | differs("destino_uf", "nxt.origem_uf"))
     return breaks.select("id_viagem", "sequencia_trecho",
-                         F.col("next_seq").alias("proxima_sequencia"), "destino_cidade",
-                         F.col("next_cidade").alias("proxima_origem_cidade"))
+                         F.col("nxt.sequencia_trecho").alias("proxima_sequencia"), "destino_cidade",
+                         F.col("nxt.origem_cidade").alias("proxima_origem_cidade"))
 
 
 # -- tickets and payments ----------------------------------------------------

@@ -443,16 +443,36 @@ FROM silver_trips t JOIN (
 WHERE desvio > 0 AND (valor_total::DOUBLE - media) / desvio > 3""")
 
 LEG_CHAIN_BREAKS_SQL = with_silver(f"""
-SELECT id_viagem, sequencia_trecho, proxima_sequencia, destino_cidade, proxima_origem_cidade FROM (
+SELECT id_viagem, sequencia_trecho, nxt.s AS proxima_sequencia, destino_cidade,
+       nxt.c AS proxima_origem_cidade FROM (
     SELECT id_viagem, sequencia_trecho, destino_cidade, destino_uf,
-           lead(sequencia_trecho) OVER w AS proxima_sequencia,
-           lead(origem_cidade) OVER w AS proxima_origem_cidade, lead(origem_uf) OVER w AS proxima_uf
-    FROM silver_legs WHERE sequencia_trecho IS NOT NULL
-    WINDOW w AS (PARTITION BY {k('id_viagem')} ORDER BY sequencia_trecho))
-WHERE proxima_sequencia IS NOT NULL AND (
-      (destino_cidade IS NOT NULL AND proxima_origem_cidade IS NOT NULL
-       AND {k('destino_cidade')} <> {k('proxima_origem_cidade')})
-   OR (destino_uf IS NOT NULL AND proxima_uf IS NOT NULL AND {k('destino_uf')} <> {k('proxima_uf')}))""")
+           min({{'s': sequencia_trecho, 'c': origem_cidade, 'u': origem_uf}}) OVER (
+               PARTITION BY {k('id_viagem')} ORDER BY sequencia_trecho
+               RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS nxt
+    FROM silver_legs WHERE sequencia_trecho IS NOT NULL)
+WHERE nxt IS NOT NULL AND (
+      (destino_cidade IS NOT NULL AND nxt.c IS NOT NULL AND {k('destino_cidade')} <> {k('nxt.c')})
+   OR (destino_uf IS NOT NULL AND nxt.u IS NOT NULL AND {k('destino_uf')} <> {k('nxt.u')}))""")
+
+
+TRIP_KEY_VIOLATIONS_SQL = with_silver(f"""
+SELECT min(id_viagem) AS id_viagem, count(*) AS rows FROM silver_trips
+GROUP BY {k('id_viagem')} HAVING count(*) > 1""")
+
+LEG_SEQUENCE_VIOLATIONS_SQL = with_silver(f"""
+SELECT min(id_viagem) AS id_viagem, sequencia_trecho, count(*) AS rows FROM silver_legs
+WHERE sequencia_trecho IS NOT NULL GROUP BY {k('id_viagem')}, sequencia_trecho HAVING count(*) > 1""")
+
+NEGATIVE_AMOUNT_VIOLATIONS_SQL = with_silver("""
+SELECT 'silver_viagem' AS table_name, 'valor_diarias' AS column_name, id_viagem, valor_diarias AS value
+FROM silver_trips WHERE valor_diarias < 0
+UNION ALL SELECT 'silver_pagamento', 'valor', id_viagem, valor FROM silver_payments WHERE valor < 0
+UNION ALL SELECT 'silver_passagem', 'valor_passagem', id_viagem, valor_passagem FROM silver_tickets
+          WHERE valor_passagem < 0
+UNION ALL SELECT 'silver_passagem', 'taxa_servico', id_viagem, taxa_servico FROM silver_tickets
+          WHERE taxa_servico < 0
+UNION ALL SELECT 'silver_trecho', 'numero_diarias', id_viagem, numero_diarias FROM silver_legs
+          WHERE numero_diarias < 0""")
 
 
 # Queries whose complete result (every column) is fixed by the data.
@@ -499,6 +519,9 @@ REFERENCE_SQL: dict[str, str] = {
     "destination_city_costs": DESTINATION_CITY_COSTS_SQL,
     "trip_cost_outliers": TRIP_COST_OUTLIERS_SQL,
     "leg_chain_breaks": LEG_CHAIN_BREAKS_SQL,
+    "trip_key_violations": TRIP_KEY_VIOLATIONS_SQL,
+    "leg_sequence_violations": LEG_SEQUENCE_VIOLATIONS_SQL,
+    "negative_amount_violations": NEGATIVE_AMOUNT_VIOLATIONS_SQL,
 }
 
 # Silver builds whose surrogate id column is free: compared without it.

@@ -55,8 +55,18 @@ JOBS = {
     "destination_city_costs": analytics.destination_city_costs,
     "trip_cost_outliers": analytics.trip_cost_outliers,
     "leg_chain_breaks": analytics.leg_chain_breaks,
+    "trip_key_violations": validation.trip_key_violations,
+    "leg_sequence_violations": validation.leg_sequence_violations,
+    "negative_amount_violations": validation.negative_amount_violations,
 }
 
+# Jobs that keep working when Silver rules are broken, checked on the odd tables
+# (nulls, repeated rows, repeated keys) as well.
+ODD_CHECKED = ["trip_key_violations", "leg_sequence_violations", "orphan_child_rows",
+               "silver_dropped_rows", "duplicate_payment_lines", "top_agencies_by_cost",
+               "trip_status_summary", "agency_name_variants", "state_flow_matrix",
+               "traveller_overlapping_trips", "leg_chain_breaks"]
+
 
 @pytest.fixture(scope="module")
 def duck(sf001):
@@ -89,3 +99,20 @@ def test_ranked_outputs_keep_reference_order(spark, sf001, duck):
         got = [tuple(r) for r in JOBS[name](spark, sf001).collect()]
         want = duck.execute(REFERENCE_SQL[name]).fetchall()
         assert [r[0] for r in got] == [r[0] for r in want], name
+
+
+@pytest.fixture(scope="module")
+def duck_odd():
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    con = duckdb.connect()
+    for t in ("raw_viagem", "raw_pagamento", "raw_passagem", "raw_trecho", "landing_archives"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd}/{t}.parquet')")
+    return con, odd
+
+
+@pytest.mark.parametrize("name", ODD_CHECKED)
+def test_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
+    con, odd = duck_odd
+    got = JOBS[name](spark, odd)
+    assert as_multiset(got.collect()) == as_multiset(con.execute(REFERENCE_SQL[name]).fetchall())
