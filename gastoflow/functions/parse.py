@@ -27,24 +27,37 @@ _UNSIGNED_TEXT = r"^[0-9]+$"
 DATE_PATTERN = "d/M/yyyy"
 
 
-def _normalized_amount(c: str | Column) -> Column:
+def amount_text(c: str | Column) -> Column:
+    """Amount text with spaces stripped, every '.' deleted and ',' turned into '.' (blank: NULL)."""
     # translate maps ',' to '.' and deletes '.', in one pass
     return F.translate(clean_text(c), ",.", ".")
 
 
-def parse_amount(c: str | Column, precision: int = 10, scale: int = 2) -> Column:
-    text = _normalized_amount(c)
+def amount_from_text(text: Column, precision: int = 10, scale: int = 2) -> Column:
+    """Parse the output of ``amount_text``."""
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(f"decimal({precision},{scale})"))
 
 
+def date_from_text(text: Column) -> Column:
+    """Parse cleaned date text (``clean_text``)."""
+    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, DATE_PATTERN))
+
+
+def unsigned_from_text(text: Column) -> Column:
+    """Parse cleaned sequence text (``clean_text``)."""
+    return F.when(text.rlike(_UNSIGNED_TEXT), text.try_cast("int"))
+
+
+def parse_amount(c: str | Column, precision: int = 10, scale: int = 2) -> Column:
+    return amount_from_text(amount_text(c), precision, scale)
+
+
 def amount_is_convertible(c: str | Column, precision: int = 10, scale: int = 2) -> Column:
-    text = _normalized_amount(c)
-    return text.isNull() | parse_amount(c, precision, scale).isNotNull()
+    return amount_text(c).isNull() | parse_amount(c, precision, scale).isNotNull()
 
 
 def parse_date(c: str | Column) -> Column:
-    text = clean_text(c)
-    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, DATE_PATTERN))
+    return date_from_text(clean_text(c))
 
 
 def date_is_convertible(c: str | Column) -> Column:
@@ -52,8 +65,7 @@ def date_is_convertible(c: str | Column) -> Column:
 
 
 def parse_unsigned(c: str | Column) -> Column:
-    text = clean_text(c)
-    return F.when(text.rlike(_UNSIGNED_TEXT), text.try_cast("int"))
+    return unsigned_from_text(clean_text(c))
 
 
 def unsigned_is_convertible(c: str | Column) -> Column:

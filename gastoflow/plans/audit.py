@@ -17,6 +17,7 @@ from gastoflow.plans.validation import (
     any_finding,
     convertible_findings,
     negative_findings,
+    parsed_view,
 )
 from gastoflow.schemas import RAW_TABLES
 
@@ -52,7 +53,7 @@ def _flagged(feed: Feed, table: str) -> DataFrame:
     rows = distinct_with_copies(feed.raw.by_name()[table])
     if table != "raw_viagem":
         rows = with_parent_flag(rows, feed.kept_trips)
-    return rows.withColumn("__reason", _reason(table))
+    return parsed_view(rows.withColumn("__reason", _reason(table)), table)
 
 
 def silver_dropped_rows_of(feed: Feed) -> DataFrame:

@@ -30,6 +30,7 @@ from gastoflow.plans.validation import (
     any_finding,
     convertible_findings,
     negative_findings,
+    parsed_view,
     width_findings,
 )
 from gastoflow.functions.parse import parse_unsigned
@@ -60,7 +61,9 @@ def _row_rules(table: str) -> list[Column]:
 
 def _with_rules(df: DataFrame, table: str, extra: list[Column] = ()) -> DataFrame:
     arr = F.filter(F.array(*_row_rules(table), *extra), lambda r: r.isNotNull())
-    return df.withColumn("__rules", arr)
+    parsed = parsed_view(df, table)
+    helper = [c for c in parsed.columns if c not in df.columns]
+    return parsed.withColumn("__rules", arr).drop(*helper)
 
 
 def _raw_row(table: str) -> Column:

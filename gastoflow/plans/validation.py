@@ -29,10 +29,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gastoflow.functions.parse import (
-    amount_is_convertible,
-    date_is_convertible,
-    parse_amount,
-    unsigned_is_convertible,
+    amount_from_text,
+    amount_text,
+    date_from_text,
+    unsigned_from_text,
 )
 from gastoflow.functions.text import clean_text, strip_spaces
 from gastoflow.operators.collation import ci_count, ci_group
@@ -99,12 +99,29 @@ def foreign_key_violation_count(feed: Feed, table: str) -> DataFrame:
 
 # -- row-local rules ---------------------------------------------------------
 
+def parsed_view(df: DataFrame, raw_table: str) -> DataFrame:
+    """Raw rows plus, for every typed column, its cleaned text (``__t_``), parsed
+    value (``__v_``), and for every column its length without trailing spaces
+    (``__len_``).  Each is computed once per row in a projection, and the rule
+    predicates below only compare these columns, which keeps both the generated
+    code and the query plan small."""
+    texts = ([amount_text(c).alias(f"__t_{c}") for c in AMOUNT_COLUMNS[raw_table]]
+             + [clean_text(c).alias(f"__t_{c}") for c in DATE_COLUMNS[raw_table]]
+             + [clean_text(c).alias(f"__t_{c}") for c in UNSIGNED_COLUMNS[raw_table]]
+             + [F.length(F.rtrim(F.col(c))).alias(f"__len_{c}") for c in raw_widths(raw_table)])
+    values = ([amount_from_text(F.col(f"__t_{c}")).alias(f"__v_{c}") for c in AMOUNT_COLUMNS[raw_table]]
+              + [date_from_text(F.col(f"__t_{c}")).alias(f"__v_{c}") for c in DATE_COLUMNS[raw_table]]
+              + [unsigned_from_text(F.col(f"__t_{c}")).alias(f"__v_{c}")
+                 for c in UNSIGNED_COLUMNS[raw_table]])
+    return df.select("*", *texts).select("*", *values)
+
+
 def negative_findings(raw_table: str) -> list[Column]:
+    """Per guarded amount: (column_name, value) when negative; needs ``parsed_view`` columns."""
     out = []
     for c in NON_NEGATIVE_COLUMNS[raw_table]:
-        value = parse_amount(c)
-        out.append(F.when(value < 0, F.struct(F.lit(c).alias("column_name"),
-                                               value.alias("value"))))
+        value = F.col(f"__v_{c}")
+        out.append(F.when(value < 0, F.struct(F.lit(c).alias("column_name"), value.alias("value"))))
     return out
 
 
@@ -112,7 +129,8 @@ def negative_amount_violations_of(feed: Feed) -> DataFrame:
     parts = []
     for raw_table in RAW_TABLES:
         findings = negative_findings(raw_table)
-        part = _explode_findings(feed.kept(raw_table), findings, any_finding(findings), ["id_viagem"])
+        part = _explode_findings(parsed_view(feed.kept(raw_table), raw_table), findings,
+                                 any_finding(findings), ["id_viagem"])
         parts.append(part.select(F.lit(SILVER_OF_RAW[raw_table]).alias("table_name"),
                                  "column_name", "id_viagem",
                                  F.col("value").cast("decimal(10,2)").alias("value")))
@@ -120,9 +138,10 @@ def negative_amount_violations_of(feed: Feed) -> DataFrame:
 
 
 def width_findings(raw_table: str) -> list[Column]:
+    """Per column: (column_name, length) when too long; needs ``parsed_view`` columns."""
     out = []
     for c, width in raw_widths(raw_table).items():
-        length = F.length(F.rtrim(F.col(c)))
+        length = F.col(f"__len_{c}")
         out.append(F.when(length > width, F.struct(F.lit(c).alias("column_name"),
                                                     length.cast("int").alias("length"))))
     return out
@@ -137,7 +156,7 @@ def any_finding(findings: list[Column]) -> Column:
 
 def width_violations_in(df: DataFrame, raw_table: str) -> DataFrame:
     findings = width_findings(raw_table)
-    part = _explode_findings(df, findings, any_finding(findings), ["id_viagem"])
+    part = _explode_findings(parsed_view(df, raw_table), findings, any_finding(findings), ["id_viagem"])
     return part.select(F.lit(raw_table).alias("table_name"), "column_name", "id_viagem", "length")
 
 
@@ -146,19 +165,19 @@ def raw_width_violations_of(feed: Feed) -> DataFrame:
 
 
 def convertible_findings(raw_table: str) -> list[Column]:
+    """Per typed column: (column_name, raw_value) when non-blank and not parsable;
+    needs ``parsed_view`` columns."""
     out = []
-    checks = ([(c, amount_is_convertible(c)) for c in AMOUNT_COLUMNS[raw_table]]
-              + [(c, date_is_convertible(c)) for c in DATE_COLUMNS[raw_table]]
-              + [(c, unsigned_is_convertible(c)) for c in UNSIGNED_COLUMNS[raw_table]])
-    for c, ok in checks:
-        out.append(F.when(~ok, F.struct(F.lit(c).alias("column_name"),
-                                         F.col(c).alias("raw_value"))))
+    typed = AMOUNT_COLUMNS[raw_table] + DATE_COLUMNS[raw_table] + UNSIGNED_COLUMNS[raw_table]
+    for c in typed:
+        bad = F.col(f"__t_{c}").isNotNull() & F.col(f"__v_{c}").isNull()
+        out.append(F.when(bad, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))))
     return out
 
 
 def unconvertible_violations_in(df: DataFrame, raw_table: str) -> DataFrame:
     findings = convertible_findings(raw_table)
-    part = _explode_findings(df, findings, any_finding(findings), ["id_viagem"])
+    part = _explode_findings(parsed_view(df, raw_table), findings, any_finding(findings), ["id_viagem"])
     return part.select(F.lit(raw_table).alias("table_name"), "column_name", "id_viagem", "raw_value")
 
 
@@ -194,7 +213,7 @@ def _row_local_counts(feed: Feed, raw_table: str) -> DataFrame:
     """One aggregation over the kept rows of a table: counts for four row rules."""
     table = SILVER_OF_RAW[raw_table]
     conversions = convertible_findings(raw_table)
-    counts = feed.kept(raw_table).agg(
+    counts = parsed_view(feed.kept(raw_table), raw_table).agg(
         F.count_if(any_finding(negative_findings(raw_table))).alias("non_negative"),
         F.count_if(_required_missing(raw_table)).alias("not_null"),
         F.count_if(any_finding(width_findings(raw_table))).alias("max_length"),
