@@ -85,3 +85,21 @@ def test_collation_merges_case_accent_and_trailing_space_variants(spark):
     df = spark.createDataFrame(pairs, "a string, b string")
     got = [r[0] for r in df.select(ci(F.col("a")) == ci(F.col("b"))).collect()]
     assert got == [True, True, False, False]
+
+
+def test_format_then_parse_is_identity(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    amounts = st.decimals(min_value=Decimal("-99999999.99"), max_value=Decimal("99999999.99"),
+                          places=2, allow_nan=False, allow_infinity=False)
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(amounts, min_size=1, max_size=200))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "x decimal(10,2)")
+        text = F.regexp_replace(brl_currency("x"), r"^R\$ ", "")
+        rows = df.select("x", parse_amount(text).alias("back")).collect()
+        assert all(r["x"] == r["back"] for r in rows)
+
+    check()
