@@ -9,17 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gastoflow.plans import questions as q
 from gastoflow.plans.layers import Warehouse
-from gastoflow.plans.silver import Feed
-from gastoflow.plans.validation import require_valid
-from gastoflow.schemas import SILVER_TABLES
+from gastoflow.plans.silver import Feed, conform, type_legs, type_payments, type_tickets, type_trips
+from gastoflow.plans.validation import ValidationError, key_rule_violations, row_rule_observed
+from gastoflow.schemas import SILVER_OF_RAW, SILVER_TABLES
 from gastoflow.session import new_run_id
 from gastoflow.sources.raw import RawTables, read_archives, read_raw
 
+TYPERS = {"silver_viagem": type_trips, "silver_pagamento": type_payments,
+          "silver_passagem": type_tickets, "silver_trecho": type_legs}
+
 GOLD_TABLE = "gold_pagamentos_por_orgao"
 GOLD_VIEW = "vw_gold_pagamentos_por_orgao"
 
@@ -33,13 +36,31 @@ def _counts(spark: SparkSession, paths: dict[str, str], label: str) -> DataFrame
 
 
 def silver_refresh_from(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFrame:
-    """Build, validate and publish the four Silver tables; return rows written per table."""
-    feed = Feed(raw).materialize_kept()
-    require_valid(feed)
+    """Build, validate and publish the four Silver tables; return rows written per table.
+
+    Each table is written once to a new, unpublished version folder.  The
+    row-level rules (ranges, required values, widths, conversions) are counted
+    by an ``Observation`` in that same pass; the key and reference rules then
+    run on the written tables, reading id columns only.  The new versions are
+    published only when every rule holds; otherwise ``ValidationError`` is
+    raised and the published Silver stays as it was.
+    """
+    feed = Feed(raw)
     run_id = new_run_id()
-    paths = {t: warehouse.write_version(feed.silver(t), t, run_id) for t in SILVER_TABLES}
-    warehouse.publish(paths)
-    return _counts(spark, paths, "rows_written")
+    staged: dict[str, str] = {}
+    observed: dict[str, Observation] = {}
+    for raw_table, table in SILVER_OF_RAW.items():
+        obs = Observation(f"silver_rules_{table}_{run_id}")
+        checked = row_rule_observed(feed.kept(raw_table), raw_table, obs)
+        staged[table] = warehouse.write_version(conform(TYPERS[table](checked), table), table, run_id)
+        observed[table] = obs
+    written = {t: spark.read.parquet(p) for t, p in staged.items()}
+    broken = [f"{t}.{rule}={n}" for t, obs in observed.items() for rule, n in obs.get.items() if n]
+    broken += [f"{t}.{rule}={n}" for t, rule, n in key_rule_violations(written) if n]
+    if broken:
+        raise ValidationError("Silver integrity rules broken: " + ", ".join(broken))
+    warehouse.publish(staged)
+    return _counts(spark, staged, "rows_written")
 
 
 def silver_refresh(spark: SparkSession, source: str) -> DataFrame:

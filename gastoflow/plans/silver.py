@@ -198,17 +198,6 @@ class Feed:
     def legs_unfiltered(self) -> DataFrame:
         return conform(type_legs(self.raw.trecho), "silver_trecho")
 
-    def materialize_kept(self) -> Feed:
-        """Materialise the kept raw rows of the four tables once (trips first).
-
-        Validation and the Silver writes then read stored rows instead of
-        repeating the collated semi-joins.
-        """
-        from gastoflow.operators.materialize import materialize
-        for name in ("kept_trips", "kept_payments", "kept_tickets", "kept_legs"):
-            self.__dict__[name] = materialize(getattr(self, name))
-        return self
-
     def kept(self, raw_table: str) -> DataFrame:
         return {
             "raw_viagem": self.kept_trips,

@@ -261,6 +261,41 @@ def validation_report_of(feed: Feed, tables: Iterable[str] | None = None) -> Dat
                          (F.col("violations") == 0).alias("passed"))
 
 
+def row_rule_observed(kept: DataFrame, raw_table: str, observation) -> DataFrame:
+    """``kept`` raw rows with the row-level rule counts attached as an observation.
+
+    The counts (``non_negative``, ``not_null``, ``max_length``, ``convertible``)
+    are gathered by whatever action next consumes the frame, such as its write.
+    """
+    conversions = convertible_findings(raw_table)
+    return parsed_view(kept, raw_table).observe(
+        observation,
+        F.count_if(any_finding(negative_findings(raw_table))).alias("non_negative"),
+        F.count_if(_required_missing(raw_table)).alias("not_null"),
+        F.count_if(any_finding(width_findings(raw_table))).alias("max_length"),
+        F.count_if(any_finding(conversions) if conversions else F.lit(False)).alias("convertible"),
+    ).select(*kept.columns)
+
+
+def key_rule_violations(silver: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
+    """(table, rule, violations) for the key and reference rules over built Silver tables."""
+    trips = silver["silver_viagem"].select("id_viagem")
+    pk = ci_group(trips, ["id_viagem"], [ci_count("rows")]).where(F.col("rows") > 1)
+    legs = silver["silver_trecho"].select("id_viagem", "sequencia_trecho") \
+        .where(F.col("sequencia_trecho").isNotNull())
+    seq = ci_group(legs, ["id_viagem"], [ci_count("rows")], exact_keys=["sequencia_trecho"],
+                   show="group").where(F.col("rows") > 1)
+    parts = [pk.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"))
+             .select(F.lit("silver_viagem").alias("t"), F.lit("primary_key").alias("r"), "n"),
+             seq.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"))
+             .select(F.lit("silver_trecho").alias("t"), F.lit("unique_sequence").alias("r"), "n")]
+    for table in ("silver_pagamento", "silver_passagem", "silver_trecho"):
+        orphans = with_parent(silver[table].select("id_viagem"), trips, "left_anti")
+        parts.append(orphans.agg(F.count(F.lit(1)).alias("n"))
+                     .select(F.lit(table).alias("t"), F.lit("foreign_key").alias("r"), "n"))
+    return [(r["t"], r["r"], int(r["n"])) for r in _union(parts).collect()]
+
+
 def broken_rules(feed: Feed, tables: Iterable[str] | None = None) -> list:
     """The failing (table, rule, violations) rows of the report.
 

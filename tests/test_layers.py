@@ -13,7 +13,7 @@ from gastoflow.plans.validation import ValidationError
 from gastoflow.schemas import SILVER_TABLES
 from gastoflow.sources.raw import RawTables, read_archives, read_raw
 from gastoflow.streaming.ingest import archive_stream, start_archive_ingest
-from tests.test_golden import LEGS, PAYMENTS, TICKETS, TRIPS, raw_frame
+from tests.test_golden import BREAKING_CHANGES, LEGS, PAYMENTS, TICKETS, TRIPS, raw_frame
 
 
 def golden_raw(spark, trips=TRIPS, legs=LEGS):
@@ -98,3 +98,17 @@ def test_raw_rows_are_silver_rows_plus_dropped_rows(spark, sf001):
         silver = {"raw_viagem": feed.trips, "raw_pagamento": feed.payments,
                   "raw_passagem": feed.tickets, "raw_trecho": feed.legs}[raw_name]
         assert df.count() == silver.count() + dropped.get(raw_name, 0)
+
+
+@pytest.mark.parametrize("case", ["negative payment", "21-character id", "impossible date",
+                                  "negative sequence", "second trip '001 '"])
+def test_refresh_rejects_each_kind_of_breach(spark, scratch_dir, case):
+    change = BREAKING_CHANGES[case]
+    raw = RawTables(raw_frame(spark, "raw_viagem", change.get("trips", TRIPS)),
+                    raw_frame(spark, "raw_pagamento", change.get("payments", PAYMENTS)),
+                    raw_frame(spark, "raw_passagem", change.get("tickets", TICKETS)),
+                    raw_frame(spark, "raw_trecho", change.get("legs", LEGS)))
+    w = Warehouse(spark, scratch_dir, "breach_" + str(abs(hash(case)) % 10_000))
+    with pytest.raises(ValidationError):
+        silver_refresh_from(spark, raw, w)
+    assert not any(w.exists(t) for t in SILVER_TABLES)
