@@ -49,11 +49,13 @@ class ArchiveFormatError(ValueError):
     """An archive is missing a member or holds a record with too many fields."""
 
 
-def iter_member_records(data: bytes, encoding: str = "ISO-8859-1",
+def iter_member_records(data, encoding: str = "ISO-8859-1",
                         delimiter: str = ";") -> Iterator[list[str]]:
-    """Data records of one CSV member: header and blank lines skipped,
-    quoted CRLF line breaks turned into LF, values otherwise untouched."""
-    text = io.TextIOWrapper(io.BytesIO(data), encoding=encoding, newline="")
+    """Data records of one CSV member (bytes or a binary stream): header and blank
+    lines skipped, quoted CRLF line breaks turned into LF, values otherwise untouched.
+    A stream is decoded as it is read, so the decompressed member is never held whole."""
+    raw = io.BytesIO(data) if isinstance(data, (bytes, bytearray)) else data
+    text = io.TextIOWrapper(raw, encoding=encoding, newline="")
     reader = csv.reader(text, delimiter=delimiter, quotechar='"', doublequote=True, strict=False)
     header_seen = False
     for record in reader:
@@ -78,14 +80,16 @@ def _parse_archives(batches: Iterator[pd.DataFrame], members: dict[str, str],
                         raise ArchiveFormatError(f"{path}: member {member} is missing")
                     width = widths[table]
                     rows: list[tuple] = []
-                    for no, record in enumerate(iter_member_records(zf.read(member)), start=1):
-                        if len(record) > width:
-                            raise ArchiveFormatError(
-                                f"{path}/{member} record {no}: {len(record)} fields, expected {width}")
-                        rows.append((table, path, no, len(record), record))
-                        if len(rows) >= CHUNK_ROWS:
-                            yield pd.DataFrame(rows, columns=columns)
-                            rows = []
+                    with zf.open(member) as stream:
+                        for no, record in enumerate(iter_member_records(stream), start=1):
+                            if len(record) > width:
+                                raise ArchiveFormatError(
+                                    f"{path}/{member} record {no}: {len(record)} fields, "
+                                    f"expected {width}")
+                            rows.append((table, path, no, len(record), record))
+                            if len(rows) >= CHUNK_ROWS:
+                                yield pd.DataFrame(rows, columns=columns)
+                                rows = []
                     if rows:
                         yield pd.DataFrame(rows, columns=columns)
 
