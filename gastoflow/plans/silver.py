@@ -215,29 +215,38 @@ class Feed:
         }[table]
 
 
-def _gated(spark: SparkSession, feed: Feed, table: str) -> DataFrame:
-    """The Silver frame of ``table`` if its rows pass every integrity rule, else no rows."""
-    from gastoflow.plans.validation import broken_rules
-    if broken_rules(feed, tables=(table,)):
-        return spark.createDataFrame([], SILVER_SCHEMAS[table])
-    return feed.silver(table)
+def _gated(spark: SparkSession, feed: Feed, table: str, fail: bool) -> DataFrame:
+    """The Silver frame of ``table`` if its rows pass every integrity rule.
+
+    Otherwise the job fails (``ValidationError``) when ``fail`` is set, or
+    returns no rows.
+    """
+    from gastoflow.plans.validation import ValidationError, broken_rules
+    broken = broken_rules(feed, tables=(table,))
+    if not broken:
+        return feed.silver(table)
+    if fail:
+        detail = ", ".join(f"{r['table_name']}.{r['rule']}={r['violations']}" for r in broken)
+        raise ValidationError(f"Silver integrity rules broken: {detail}")
+    return spark.createDataFrame([], SILVER_SCHEMAS[table])
 
 
 def silver_trips(spark: SparkSession, source: str) -> DataFrame:
     """Typed trips; no rows when a kept trip breaks an integrity rule."""
-    return _gated(spark, Feed.read(spark, source), "silver_viagem")
+    return _gated(spark, Feed.read(spark, source), "silver_viagem", fail=False)
 
 
 def silver_payments(spark: SparkSession, source: str) -> DataFrame:
-    """Typed payments of kept trips with surrogate ids; no rows when one breaks a rule."""
-    return _gated(spark, Feed.read(spark, source), "silver_pagamento")
+    """Typed payments of kept trips with surrogate ids; fails when a kept one breaks a rule."""
+    return _gated(spark, Feed.read(spark, source), "silver_pagamento", fail=True)
 
 
 def silver_tickets(spark: SparkSession, source: str) -> DataFrame:
-    """Typed outbound tickets of kept trips with surrogate ids; no rows when one breaks a rule."""
-    return _gated(spark, Feed.read(spark, source), "silver_passagem")
+    """Typed outbound tickets of kept trips with surrogate ids; fails when a kept one breaks a rule."""
+    return _gated(spark, Feed.read(spark, source), "silver_passagem", fail=True)
 
 
 def silver_legs(spark: SparkSession, source: str) -> DataFrame:
-    """Typed legs of kept trips with surrogate ids; no rows when one breaks a rule."""
-    return _gated(spark, Feed.read(spark, source), "silver_trecho")
+    """Typed legs of kept trips with surrogate ids; fails when two kept legs share a
+    (trip, sequence) or a kept leg breaks another rule."""
+    return _gated(spark, Feed.read(spark, source), "silver_trecho", fail=True)

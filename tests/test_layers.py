@@ -112,3 +112,13 @@ def test_refresh_rejects_each_kind_of_breach(spark, scratch_dir, case):
     with pytest.raises(ValidationError):
         silver_refresh_from(spark, raw, w)
     assert not any(w.exists(t) for t in SILVER_TABLES)
+
+
+def test_silver_builds_on_rows_that_break_rules(spark):
+    import os
+    from gastoflow.plans import silver
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert silver.silver_trips(spark, odd).count() == 0
+    assert silver.silver_payments(spark, odd).count() > 0
+    with pytest.raises(ValidationError):
+        silver.silver_legs(spark, odd)
