@@ -34,3 +34,26 @@ def test_no_python_evaluation_outside_archive_decoding(spark, sf001):
                analytics.traveller_overlapping_trips_of(feed.trips)):
         plan = plan_of(df)
         assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_no_cartesian_or_nested_loop_joins(spark, sf001):
+    from gastoflow.plans import approx, audit, network, validation
+    from tests.test_reference_sql import JOBS
+    jobs = dict(JOBS)
+    jobs.update({
+        "approx_distinct_travellers_by_agency": approx.approx_distinct_travellers_by_agency,
+        "approx_trip_cost_quantiles": approx.approx_trip_cost_quantiles,
+        "approx_top_destination_cities": approx.approx_top_destination_cities,
+        "city_travel_components": network.city_travel_components,
+        "raw_quality_profile": audit.raw_quality_profile,
+        "silver_validation_report": validation.silver_validation_report,
+        "raw_width_violations": validation.raw_width_violations,
+        "unconvertible_value_violations": validation.unconvertible_value_violations,
+        "required_field_violations": validation.required_field_violations,
+    })
+    for name, job in jobs.items():
+        if name in ("gold_payments_by_agency", "top_paying_agencies"):
+            continue
+        plan = plan_of(job(spark, sf001))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert bad not in plan, (name, bad)
