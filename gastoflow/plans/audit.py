@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 
 from gastoflow.functions.text import is_blank
 from gastoflow.plans.silver import Feed, with_parent
-from gastoflow.plans.validation import (
-    any_finding,
-    convertible_findings,
-    negative_findings,
-    parsed_view,
-)
+from gastoflow.plans.validation import negative_any, parsed_view, unconvertible_any
 from gastoflow.schemas import RAW_TABLES
 
 
@@ -73,13 +68,12 @@ def raw_quality_profile_of(feed: Feed) -> DataFrame:
     for table in RAW_TABLES:
         rows = _flagged(feed, table)
         kept = F.col("__reason").isNull()
-        convertible = convertible_findings(table)
         issues = [
             F.when(F.col("__reason").isin("blank_id", "blank_agency", "blank_type", "orphan"),
                    F.struct(F.col("__reason").alias("issue"), F.col("__copies").alias("n"))),
-            F.when(any_finding(convertible) if convertible else F.lit(False),
+            F.when(unconvertible_any(table),
                    F.struct(F.lit("unconvertible").alias("issue"), F.col("__copies").alias("n"))),
-            F.when(any_finding(negative_findings(table)),
+            F.when(negative_any(table),
                    F.struct(F.lit("negative").alias("issue"), F.col("__copies").alias("n"))),
             F.when(F.col("__copies") > 1,
                    F.struct(F.lit("exact_repeat").alias("issue"), (F.col("__copies") - 1).alias("n"))),

@@ -26,13 +26,7 @@ from gastoflow.plans.silver import (
     type_trips,
     with_parent,
 )
-from gastoflow.plans.validation import (
-    any_finding,
-    convertible_findings,
-    negative_findings,
-    parsed_view,
-    width_findings,
-)
+from gastoflow.plans.validation import negative_any, parsed_view, too_long_any, unconvertible_any
 from gastoflow.functions.parse import parse_unsigned
 from gastoflow.operators.collation import ci_count, ci_group
 from gastoflow.operators.materialize import materialize
@@ -44,11 +38,10 @@ QUARANTINE_TABLE = "silver_quarantena"
 
 
 def _row_rules(table: str) -> list[Column]:
-    convertible = convertible_findings(table)
     rules = [
-        F.when(any_finding(negative_findings(table)), F.lit("non_negative")),
-        F.when(any_finding(width_findings(table)), F.lit("max_length")),
-        F.when(any_finding(convertible), F.lit("convertible")) if convertible else F.lit(None).cast("string"),
+        F.when(negative_any(table), F.lit("non_negative")),
+        F.when(too_long_any(table), F.lit("max_length")),
+        F.when(unconvertible_any(table), F.lit("convertible")),
     ]
     missing = F.col("id_viagem").isNull()
     if table == "raw_viagem":

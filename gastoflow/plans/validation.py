@@ -125,12 +125,35 @@ def negative_findings(raw_table: str) -> list[Column]:
     return out
 
 
+def _or_all(conds: list[Column]) -> Column:
+    out = conds[0] if conds else F.lit(False)
+    for c in conds[1:]:
+        out = out | c
+    return out
+
+
+def negative_any(raw_table: str) -> Column:
+    """True when a guarded amount is negative (plain predicate over ``parsed_view`` columns)."""
+    return _or_all([F.col(f"__v_{c}") < 0 for c in NON_NEGATIVE_COLUMNS[raw_table]])
+
+
+def too_long_any(raw_table: str) -> Column:
+    """True when some column is longer than its width."""
+    return _or_all([F.col(f"__len_{c}") > w for c, w in raw_widths(raw_table).items()])
+
+
+def unconvertible_any(raw_table: str) -> Column:
+    """True when some non-blank typed value does not parse."""
+    typed = AMOUNT_COLUMNS[raw_table] + DATE_COLUMNS[raw_table] + UNSIGNED_COLUMNS[raw_table]
+    return _or_all([F.col(f"__t_{c}").isNotNull() & F.col(f"__v_{c}").isNull() for c in typed])
+
+
 def negative_amount_violations_of(feed: Feed) -> DataFrame:
     parts = []
     for raw_table in RAW_TABLES:
         findings = negative_findings(raw_table)
         part = _explode_findings(parsed_view(feed.kept(raw_table), raw_table), findings,
-                                 any_finding(findings), ["id_viagem"])
+                                 negative_any(raw_table), ["id_viagem"])
         parts.append(part.select(F.lit(SILVER_OF_RAW[raw_table]).alias("table_name"),
                                  "column_name", "id_viagem",
                                  F.col("value").cast("decimal(10,2)").alias("value")))
@@ -147,16 +170,9 @@ def width_findings(raw_table: str) -> list[Column]:
     return out
 
 
-def any_finding(findings: list[Column]) -> Column:
-    cond = findings[0].isNotNull()
-    for f in findings[1:]:
-        cond = cond | f.isNotNull()
-    return cond
-
-
 def width_violations_in(df: DataFrame, raw_table: str) -> DataFrame:
     findings = width_findings(raw_table)
-    part = _explode_findings(parsed_view(df, raw_table), findings, any_finding(findings), ["id_viagem"])
+    part = _explode_findings(parsed_view(df, raw_table), findings, too_long_any(raw_table), ["id_viagem"])
     return part.select(F.lit(raw_table).alias("table_name"), "column_name", "id_viagem", "length")
 
 
@@ -177,7 +193,8 @@ def convertible_findings(raw_table: str) -> list[Column]:
 
 def unconvertible_violations_in(df: DataFrame, raw_table: str) -> DataFrame:
     findings = convertible_findings(raw_table)
-    part = _explode_findings(parsed_view(df, raw_table), findings, any_finding(findings), ["id_viagem"])
+    part = _explode_findings(parsed_view(df, raw_table), findings, unconvertible_any(raw_table),
+                             ["id_viagem"])
     return part.select(F.lit(raw_table).alias("table_name"), "column_name", "id_viagem", "raw_value")
 
 
@@ -212,13 +229,11 @@ def _required_missing(raw_table: str) -> Column:
 def _row_local_counts(feed: Feed, raw_table: str) -> DataFrame:
     """One aggregation over the kept rows of a table: counts for four row rules."""
     table = SILVER_OF_RAW[raw_table]
-    conversions = convertible_findings(raw_table)
     counts = parsed_view(feed.kept(raw_table), raw_table).agg(
-        F.count_if(any_finding(negative_findings(raw_table))).alias("non_negative"),
+        F.count_if(negative_any(raw_table)).alias("non_negative"),
         F.count_if(_required_missing(raw_table)).alias("not_null"),
-        F.count_if(any_finding(width_findings(raw_table))).alias("max_length"),
-        F.count_if(any_finding(conversions) if conversions else F.lit(False))
-         .alias("convertible"),
+        F.count_if(too_long_any(raw_table)).alias("max_length"),
+        F.count_if(unconvertible_any(raw_table)).alias("convertible"),
     )
     rules = ["non_negative", "not_null", "max_length", "convertible"]
     return counts.select(F.explode(F.array(*[
@@ -267,13 +282,12 @@ def row_rule_observed(kept: DataFrame, raw_table: str, observation) -> DataFrame
     The counts (``non_negative``, ``not_null``, ``max_length``, ``convertible``)
     are gathered by whatever action next consumes the frame, such as its write.
     """
-    conversions = convertible_findings(raw_table)
     return parsed_view(kept, raw_table).observe(
         observation,
-        F.count_if(any_finding(negative_findings(raw_table))).alias("non_negative"),
+        F.count_if(negative_any(raw_table)).alias("non_negative"),
         F.count_if(_required_missing(raw_table)).alias("not_null"),
-        F.count_if(any_finding(width_findings(raw_table))).alias("max_length"),
-        F.count_if(any_finding(conversions) if conversions else F.lit(False)).alias("convertible"),
+        F.count_if(too_long_any(raw_table)).alias("max_length"),
+        F.count_if(unconvertible_any(raw_table)).alias("convertible"),
     ).select(*kept.columns)
 
 
