@@ -1,19 +1,13 @@
-"""Join helpers: collated key joins and size-checked broadcasts."""
+"""Join helper: size-checked broadcasts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gastoflow.functions.text import ci
 from gastoflow.operators.materialize import materialize
 
 
-def ci_equal(left: Column, right: Column) -> Column:
-    """Join condition on text keys compared under the collation."""
-    return ci(left) == ci(right)
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Materialise ``df`` once and mark it for broadcast only if its row count is bounded.
 

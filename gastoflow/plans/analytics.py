@@ -33,10 +33,6 @@ from gastoflow.plans.silver import Feed
 AGENCY = "nome_orgao_superior"
 
 
-def _agency_out(df: DataFrame) -> DataFrame:
-    return df.withColumnRenamed(AGENCY, "orgao")
-
-
 def _trip_key(trips: DataFrame) -> DataFrame:
     return trips.select(F.col("id_viagem").alias("__trip_id"), *[c for c in trips.columns
                                                                  if c != "id_viagem"])

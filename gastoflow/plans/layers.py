@@ -52,12 +52,3 @@ class Warehouse:
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
-
-    def location(self, table: str) -> str | None:
-        if not self.exists(table):
-            return None
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
-        for r in rows:
-            if r["col_name"] == "Location":
-                return r["data_type"]
-        return None

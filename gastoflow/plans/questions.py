@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gastoflow.functions.fmt import brl_currency, day_label
 from gastoflow.functions.text import ci
 from gastoflow.operators.collation import ci_count, ci_group, ci_sum
-from gastoflow.operators.ranking import top_k
+from gastoflow.operators.ranking import rank_all, top_k
 from gastoflow.plans.silver import Feed
 
 
@@ -98,15 +98,15 @@ def avg_by_payment_type_of(payments: DataFrame) -> DataFrame:
     ])
     with_mean = grouped.select(F.col("tipo_pagamento").alias("tipo"),
                                exact_mean("soma", "n_valor", 6, 14).alias("valor_medio"), "qtd")
-    return with_mean.orderBy(F.desc_nulls_last("valor_medio"), F.asc("tipo")).select(
+    return rank_all(with_mean, [F.desc_nulls_last("valor_medio"), F.asc("tipo")]).select(
         "tipo", "valor_medio", "qtd", brl_currency("valor_medio").alias("valor_medio_formatado"))
 
 
 def legs_by_transport_mode_of(legs: DataFrame) -> DataFrame:
     grouped = ci_group(legs.where(F.col("meio_transporte").isNotNull()), ["meio_transporte"],
                        [ci_count("qtd_trechos")])
-    return grouped.select(F.col("meio_transporte").alias("meio"), "qtd_trechos") \
-        .orderBy(F.desc("qtd_trechos"), F.asc("meio"))
+    return rank_all(grouped.select(F.col("meio_transporte").alias("meio"), "qtd_trechos"),
+                    [F.desc("qtd_trechos"), F.asc("meio")])
 
 
 def top_destination_states_of(legs: DataFrame, k: int = 10) -> DataFrame:

@@ -31,19 +31,6 @@ def build_session(master: str | None = None, app: str = "gastoflow",
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Jobs cut long lineages and keep streaming progress below this folder, so on
-    a cluster it must be storage every executor can reach.
-    """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running jobs")
-    return root.rstrip("/")
-
-
 def use_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write below ``spark.checkpoint.dir`` when set."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
