@@ -119,3 +119,18 @@ def test_latest_batch_wins_however_batches_are_grouped(spark):
     assert view(together) == view(stepwise) == view(again)
     assert ("1", "10.00", "landing/2025/02/b.zip") in view(together)
     assert len(view(together)) == 3
+
+
+def test_width_violation_fails_the_load_and_publishes_nothing(spark, scratch_dir):
+    from gastoflow.plans.archive_jobs import LoadError, archive_to_raw_load_into
+    from gastoflow.plans.layers import Warehouse
+    content = full_archive({"raw_viagem": [trip_row("1" * 21, "Org", "1,00")]})
+    df = landing(spark, [(1, "landing/2025/01/a.zip", datetime(2025, 2, 1), content)])
+    w = Warehouse(spark, scratch_dir, "width_case")
+    with pytest.raises(LoadError):
+        archive_to_raw_load_into(spark, df, w)
+    assert not w.exists("raw_viagem")
+    ok = full_archive({"raw_viagem": [trip_row("1" * 20 + "   ", "Org", "1,00")]})
+    loaded = archive_to_raw_load_into(spark, landing(spark, [(2, "landing/2025/01/b.zip",
+                                                                  datetime(2025, 2, 1), ok)]), w)
+    assert {r["table_name"]: r["rows_loaded"] for r in loaded.collect()}["raw_viagem"] == 1
