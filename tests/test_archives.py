@@ -36,7 +36,7 @@ def full_archive(overrides: dict[str, list] | None = None) -> bytes:
     members = {}
     for table in RAW_TABLES:
         cols = raw_column_names(table)
-        rows = (overrides or {}).get(table, [[f"{c}_1" for c in cols]])
+        rows = (overrides or {}).get(table, [["1" for _ in cols]])
         members[member_name(table)] = csv_member(rows, [f"h{i}" for i in range(len(cols))])
     return make_zip(members)
 
