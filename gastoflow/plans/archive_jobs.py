@@ -32,8 +32,10 @@ def raw_tables_from_archives(archives: DataFrame, spark: SparkSession,
     so the four projections re-read stored records instead of unzipping again.
     """
     firsts = first_copies(archives)
-    n_archives = firsts.count()
-    records = materialize(archive_records(firsts, tables, partitions=max(1, n_archives)))
+    # one archive per task while archives are few; never more tasks than a few waves
+    parallelism = spark.sparkContext.defaultParallelism
+    tasks = max(1, min(firsts.count(), 8 * parallelism))
+    records = materialize(archive_records(firsts, tables, partitions=tasks))
     return {t: fields_to_columns(records, t) for t in tables}
 
 
