@@ -26,6 +26,7 @@ from gastoflow.functions.text import ci, clean_text, strip_spaces
 from gastoflow.operators.collation import ci_count, ci_group, ci_max, ci_sum, canonicalize
 from gastoflow.operators.explode import explode_list
 from gastoflow.operators.intervals import overlapping_pairs
+from gastoflow.operators.joins import bounded_broadcast
 from gastoflow.operators.ranking import top_k
 from gastoflow.plans.questions import exact_mean, payments_with_trip
 from gastoflow.plans.silver import Feed
@@ -178,12 +179,15 @@ def trip_cost_outliers_of(trips: DataFrame, threshold: float = 3.0) -> DataFrame
     """Trips more than ``threshold`` population standard deviations above their agency mean.
 
     Agencies are canonicalised first (a small, size-checked spelling map), so
-    the statistics are an ordinary hash aggregate whose result (one row per
-    agency) is joined back to the trips.
+    the statistics are an ordinary hash aggregate.  Its result (one row per
+    agency) is broadcast back to the trips after a count, so the agency that
+    holds a large share of the trips is never gathered into one task.
     """
     t = canonicalize(trips.select("id_viagem", AGENCY, "valor_total"), [AGENCY])
-    stats = t.groupBy(AGENCY).agg(F.avg(F.col("valor_total").cast("double")).alias("media"),
-                                  F.stddev_pop(F.col("valor_total").cast("double")).alias("desvio"))
+    stats = bounded_broadcast(
+        t.groupBy(AGENCY).agg(F.avg(F.col("valor_total").cast("double")).alias("media"),
+                              F.stddev_pop(F.col("valor_total").cast("double")).alias("desvio")),
+        2_000_000)
     z = (F.col("valor_total").cast("double") - F.col("media")) / F.col("desvio")
     return (t.join(stats, AGENCY)
              .where((F.col("desvio") > 0) & (z > threshold))
