@@ -28,7 +28,7 @@ from gastoflow.operators.explode import explode_list
 from gastoflow.operators.intervals import overlapping_pairs
 from gastoflow.operators.joins import bounded_broadcast
 from gastoflow.operators.ranking import top_k
-from gastoflow.plans.questions import exact_mean, payments_with_trip
+from gastoflow.plans.questions import exact_mean, kept_partials, payments_with_trip
 from gastoflow.plans.silver import Feed
 
 AGENCY = "nome_orgao_superior"
@@ -297,21 +297,24 @@ def leg_per_diem_rate_of(trips: DataFrame, legs: DataFrame) -> DataFrame:
         .alias("valor_por_dia"))
 
 
-def legs_by_month_and_mode_of(legs: DataFrame) -> DataFrame:
+def legs_by_month_and_mode_of(legs: DataFrame, trips: DataFrame | None = None) -> DataFrame:
     monthly = legs.where(F.col("origem_data").isNotNull()) \
         .withColumn("mes", F.trunc("origem_data", "month"))
-    grouped = ci_group(monthly, ["meio_transporte"], [
-        ci_count("qtd_trechos"),
-        ci_sum("numero_diarias", "dias_diarias"),
+    part = kept_partials(trips, monthly, ["meio_transporte", "mes"],
+                         {"n": F.count(F.lit(1)), "d": F.sum("numero_diarias")})
+    grouped = ci_group(part, ["meio_transporte"], [
+        ci_sum("n", "qtd_trechos", "bigint"),
+        ci_sum("d", "dias_diarias"),
     ], exact_keys=["mes"])
     return grouped.select("mes", F.col("meio_transporte").alias("meio"), "qtd_trechos",
                           F.coalesce("dias_diarias", F.lit(0)).cast("decimal(20,2)")
                           .alias("dias_diarias"))
 
 
-def state_flow_matrix_of(legs: DataFrame) -> DataFrame:
+def state_flow_matrix_of(legs: DataFrame, trips: DataFrame | None = None) -> DataFrame:
     flows = legs.where(F.col("origem_uf").isNotNull() & F.col("destino_uf").isNotNull())
-    return ci_group(flows, ["origem_uf", "destino_uf"], [ci_count("qtd_trechos")])
+    part = kept_partials(trips, flows, ["origem_uf", "destino_uf"], {"n": F.count(F.lit(1))})
+    return ci_group(part, ["origem_uf", "destino_uf"], [ci_sum("n", "qtd_trechos", "bigint")])
 
 
 def international_legs_of(kept_leg_rows: DataFrame) -> DataFrame:
@@ -546,12 +549,14 @@ def leg_per_diem_rate(spark: SparkSession, source: str) -> DataFrame:
 
 def legs_by_month_and_mode(spark: SparkSession, source: str) -> DataFrame:
     """Monthly leg counts and per-diem days per transport mode."""
-    return legs_by_month_and_mode_of(Feed.read(spark, source).legs)
+    feed = Feed.read(spark, source)
+    return legs_by_month_and_mode_of(feed.legs_unfiltered, feed.kept_trips)
 
 
 def state_flow_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Leg counts between origin and destination states."""
-    return state_flow_matrix_of(Feed.read(spark, source).legs)
+    feed = Feed.read(spark, source)
+    return state_flow_matrix_of(feed.legs_unfiltered, feed.kept_trips)
 
 
 def international_legs(spark: SparkSession, source: str) -> DataFrame:

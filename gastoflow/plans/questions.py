@@ -15,7 +15,7 @@ from gastoflow.functions.fmt import brl_currency, day_label
 from gastoflow.functions.text import ci
 from gastoflow.operators.collation import ci_count, ci_group, ci_sum
 from gastoflow.operators.ranking import rank_all, top_k
-from gastoflow.plans.silver import Feed
+from gastoflow.plans.silver import Feed, with_parent
 
 
 def exact_mean(total: str, count: str, scale: int = 6, precision: int = 16) -> F.Column:
@@ -102,16 +102,30 @@ def avg_by_payment_type_of(payments: DataFrame) -> DataFrame:
         "tipo", "valor_medio", "qtd", brl_currency("valor_medio").alias("valor_medio_formatado"))
 
 
-def legs_by_transport_mode_of(legs: DataFrame) -> DataFrame:
-    grouped = ci_group(legs.where(F.col("meio_transporte").isNotNull()), ["meio_transporte"],
-                       [ci_count("qtd_trechos")])
+def kept_partials(trips: DataFrame | None, child: DataFrame, keys: list[str],
+                  aggs: dict[str, F.Column]) -> DataFrame:
+    """Per (exact trip id, keys) partial aggregates of child rows, kept only for kept trips.
+
+    Aggregating before the parent check collapses a trip that owns a large share
+    of the child rows map-side, so only the partials meet the trip keys.  With
+    ``trips`` None the child rows are taken as already filtered.
+    """
+    per = child.groupBy("id_viagem", *keys).agg(*[agg.alias(n) for n, agg in aggs.items()])
+    return per if trips is None else with_parent(per, trips)
+
+
+def legs_by_transport_mode_of(legs: DataFrame, trips: DataFrame | None = None) -> DataFrame:
+    part = kept_partials(trips, legs.where(F.col("meio_transporte").isNotNull()), ["meio_transporte"],
+                         {"n": F.count(F.lit(1))})
+    grouped = ci_group(part, ["meio_transporte"], [ci_sum("n", "qtd_trechos", "bigint")])
     return rank_all(grouped.select(F.col("meio_transporte").alias("meio"), "qtd_trechos"),
                     [F.desc("qtd_trechos"), F.asc("meio")])
 
 
-def top_destination_states_of(legs: DataFrame, k: int = 10) -> DataFrame:
-    grouped = ci_group(legs.where(F.col("destino_uf").isNotNull()), ["destino_uf"],
-                       [ci_count("qtd_trechos")])
+def top_destination_states_of(legs: DataFrame, k: int = 10, trips: DataFrame | None = None) -> DataFrame:
+    part = kept_partials(trips, legs.where(F.col("destino_uf").isNotNull()), ["destino_uf"],
+                         {"n": F.count(F.lit(1))})
+    grouped = ci_group(part, ["destino_uf"], [ci_sum("n", "qtd_trechos", "bigint")])
     ranked = top_k(grouped, [F.desc("qtd_trechos"), F.asc("destino_uf")], k)
     return ranked.select(F.col("destino_uf").alias("uf"), "qtd_trechos")
 
@@ -145,9 +159,11 @@ def avg_by_payment_type(spark: SparkSession, source: str) -> DataFrame:
 
 def legs_by_transport_mode(spark: SparkSession, source: str) -> DataFrame:
     """Leg count per transport mode."""
-    return legs_by_transport_mode_of(Feed.read(spark, source).legs)
+    feed = Feed.read(spark, source)
+    return legs_by_transport_mode_of(feed.legs_unfiltered, feed.kept_trips)
 
 
 def top_destination_states(spark: SparkSession, source: str) -> DataFrame:
     """Ten destination states appearing in the most legs."""
-    return top_destination_states_of(Feed.read(spark, source).legs)
+    feed = Feed.read(spark, source)
+    return top_destination_states_of(feed.legs_unfiltered, trips=feed.kept_trips)
