@@ -154,3 +154,32 @@ def test_sketch_estimates_within_bounds(spark):
     for col, p in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
         ranks = [i + 1 for i, v in enumerate(values) if v == q["Org B"][col]]
         assert ranks and min(abs(r - p * n) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_ci_group_equals_brute_force_on_generated_variants(spark):
+    import unicodedata
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    letters = st.sampled_from(list("aAeEcCáÁéÉçÇ"))
+    words = st.builds(lambda w, pad: w + " " * pad, st.text(letters, min_size=1, max_size=3),
+                      st.integers(0, 2))
+
+    def key(s):
+        base = unicodedata.normalize("NFD", s.rstrip(" ").lower())
+        return "".join(ch for ch in base if not unicodedata.combining(ch))
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(st.tuples(words, st.integers(-5, 5)), min_size=1, max_size=60))
+    def check(rows):
+        df = spark.createDataFrame(rows, "k string, v int")
+        got = {r["k"]: (r["n"], r["s"]) for r in
+               ci_group(df, ["k"], [ci_count("n"), ci_sum("v", "s", "bigint")]).collect()}
+        want = {}
+        for k, v in rows:
+            shown, n, s = want.get(key(k), (k, 0, 0))
+            want[key(k)] = (min(shown, k), n + 1, s + v)
+        assert got == {shown: (n, s) for shown, n, s in want.values()}
+
+    check()
