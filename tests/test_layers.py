@@ -122,3 +122,19 @@ def test_silver_builds_on_rows_that_break_rules(spark):
     assert silver.silver_payments(spark, odd).count() > 0
     with pytest.raises(ValidationError):
         silver.silver_legs(spark, odd)
+
+
+def test_streamed_totals_and_leg_rows_agree_with_the_batch_load(spark, sf001, scratch_dir):
+    from gastoflow.plans.archive_jobs import archive_leg_rows
+    from gastoflow.plans.questions import gold_payments_by_agency_of
+    from gastoflow.plans.silver import Feed
+    from gastoflow.streaming.ingest import streaming_agency_payment_totals
+    w = Warehouse(spark, scratch_dir, "stream_totals_case")
+    archive_to_raw_load_into(spark, read_archives(spark, sf001), w)
+    raw = RawTables(*[w.table(t) for t in ("raw_viagem", "raw_pagamento", "raw_passagem", "raw_trecho")])
+    feed = Feed(raw)
+    batch_gold = sorted(map(tuple, gold_payments_by_agency_of(feed.trips, feed.payments).collect()))
+    streamed = sorted(map(tuple, streaming_agency_payment_totals(spark, sf001).collect()))
+    assert streamed == batch_gold
+    legs = sorted(map(tuple, archive_leg_rows(spark, sf001).drop("archive_path").collect()))
+    assert legs == sorted(map(tuple, raw.trecho.collect()))
