@@ -423,7 +423,7 @@ SELECT 'raw_trecho', CASE WHEN {_text('id_viagem')} IS NULL THEN 'blank_id' ELSE
 FROM raw_trecho WHERE {k('id_viagem')} NOT IN (SELECT tk FROM trip_keys) GROUP BY 2""")
 
 DESTINATION_CITY_COSTS_SQL = with_silver(f"""
-SELECT min(destino) AS destino, count(DISTINCT id_viagem) AS trips, sum(mentions) AS mentions,
+SELECT min(destino) AS destino, count(DISTINCT id_viagem) AS trips, sum(mentions)::BIGINT AS mentions,
        {exact_mean('sum(valor_total * 100)::HUGEINT', 'count(*)')} AS custo_medio
 FROM (SELECT {k('destino')} AS key, min(destino) AS destino, id_viagem, count(*) AS mentions,
              any_value(valor_total) AS valor_total
