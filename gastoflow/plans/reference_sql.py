@@ -475,6 +475,41 @@ UNION ALL SELECT 'silver_trecho', 'numero_diarias', id_viagem, numero_diarias FR
           WHERE numero_diarias < 0""")
 
 
+def _quality_profile_sql() -> str:
+    from gastoflow.schemas import (
+        AMOUNT_COLUMNS, DATE_COLUMNS, NON_NEGATIVE_COLUMNS, RAW_TABLES, UNSIGNED_COLUMNS,
+    )
+    parts = []
+    for table in RAW_TABLES:
+        blank_id = f"{_text('id_viagem')} IS NULL"
+        orphan = f"{k('id_viagem')} NOT IN (SELECT tk FROM trip_keys)"
+        if table == "raw_viagem":
+            reason = f"CASE WHEN {blank_id} THEN 'blank_id' WHEN {_text('nome_orgao_superior')} IS NULL THEN 'blank_agency' END"
+        elif table == "raw_pagamento":
+            reason = (f"CASE WHEN {blank_id} THEN 'blank_id' WHEN {_text('tipo_pagamento')} IS NULL "
+                      f"THEN 'blank_type' WHEN {orphan} THEN 'orphan' END")
+        else:
+            reason = f"CASE WHEN {blank_id} THEN 'blank_id' WHEN {orphan} THEN 'orphan' END"
+        bad = ([f"(trim({c}, ' ') <> '' AND ({_amount(c)}) IS NULL)" for c in AMOUNT_COLUMNS[table]]
+               + [f"(trim({c}, ' ') <> '' AND ({_date(c)}) IS NULL)" for c in DATE_COLUMNS[table]]
+               + [f"(trim({c}, ' ') <> '' AND ({_seq(c)}) IS NULL)" for c in UNSIGNED_COLUMNS[table]])
+        neg = [f"({_amount(c)}) < 0" for c in NON_NEGATIVE_COLUMNS[table]]
+        rows = (f"(SELECT {reason} AS reason, ({' OR '.join(bad) or 'false'}) AS unconv, "
+                f"({' OR '.join(neg)}) AS neg, copies FROM "
+                f"(SELECT *, count(*) AS copies FROM {table} GROUP BY ALL))")
+        parts.append(f"""
+SELECT '{table}' AS table_name, issue, kept, sum(n)::BIGINT AS rows FROM (
+    SELECT reason AS issue, reason IS NULL AS kept, copies AS n FROM {rows} WHERE reason IS NOT NULL
+    UNION ALL SELECT 'unconvertible', reason IS NULL, copies FROM {rows} WHERE unconv
+    UNION ALL SELECT 'negative', reason IS NULL, copies FROM {rows} WHERE neg
+    UNION ALL SELECT 'exact_repeat', reason IS NULL, copies - 1 FROM {rows} WHERE copies > 1)
+GROUP BY issue, kept""")
+    return with_silver("\nUNION ALL\n".join(parts))
+
+
+RAW_QUALITY_PROFILE_SQL = _quality_profile_sql()
+
+
 # Queries whose complete result (every column) is fixed by the data.
 REFERENCE_SQL: dict[str, str] = {
     "silver_trips": SILVER_TRIPS_SQL,
@@ -522,6 +557,7 @@ REFERENCE_SQL: dict[str, str] = {
     "trip_key_violations": TRIP_KEY_VIOLATIONS_SQL,
     "leg_sequence_violations": LEG_SEQUENCE_VIOLATIONS_SQL,
     "negative_amount_violations": NEGATIVE_AMOUNT_VIOLATIONS_SQL,
+    "raw_quality_profile": RAW_QUALITY_PROFILE_SQL,
 }
 
 # Silver builds whose surrogate id column is free: compared without it.
