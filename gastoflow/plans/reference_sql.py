@@ -510,6 +510,56 @@ GROUP BY issue, kept""")
 RAW_QUALITY_PROFILE_SQL = _quality_profile_sql()
 
 
+def _validation_report_sql() -> str:
+    from gastoflow.schemas import (
+        AMOUNT_COLUMNS, DATE_COLUMNS, NON_NEGATIVE_COLUMNS, UNSIGNED_COLUMNS, raw_widths,
+    )
+    kept = {
+        "raw_viagem": f"SELECT * FROM raw_viagem WHERE {_text('id_viagem')} IS NOT NULL "
+                      f"AND {_text('nome_orgao_superior')} IS NOT NULL",
+        "raw_pagamento": f"SELECT * FROM raw_pagamento WHERE {_text('tipo_pagamento')} IS NOT NULL "
+                         f"AND {k('id_viagem')} IN (SELECT tk FROM trip_keys)",
+        "raw_passagem": f"SELECT * FROM raw_passagem WHERE {k('id_viagem')} IN (SELECT tk FROM trip_keys)",
+        "raw_trecho": f"SELECT * FROM raw_trecho WHERE {k('id_viagem')} IN (SELECT tk FROM trip_keys)",
+    }
+    silver = {"raw_viagem": "silver_viagem", "raw_pagamento": "silver_pagamento",
+              "raw_passagem": "silver_passagem", "raw_trecho": "silver_trecho"}
+    parts = []
+    for table, rows in kept.items():
+        name = silver[table]
+        neg = " OR ".join(f"({_amount(c)}) < 0" for c in NON_NEGATIVE_COLUMNS[table])
+        missing = ["id_viagem IS NULL"]
+        if table == "raw_viagem":
+            missing.append(f"{_text('nome_orgao_superior')} IS NULL")
+        if table == "raw_pagamento":
+            missing.append("trim(tipo_pagamento, ' ') IS NULL")
+        wide = " OR ".join(f"length(rtrim({c}, ' ')) > {w}" for c, w in raw_widths(table).items())
+        bad = " OR ".join(
+            [f"(trim({c}, ' ') <> '' AND ({_amount(c)}) IS NULL)" for c in AMOUNT_COLUMNS[table]]
+            + [f"(trim({c}, ' ') <> '' AND ({_date(c)}) IS NULL)" for c in DATE_COLUMNS[table]]
+            + [f"(trim({c}, ' ') <> '' AND ({_seq(c)}) IS NULL)" for c in UNSIGNED_COLUMNS[table]]
+        ) or "false"
+        for rule, cond in (("non_negative", neg), ("not_null", " OR ".join(missing)),
+                           ("max_length", wide), ("convertible", bad)):
+            parts.append(f"SELECT '{name}' AS table_name, '{rule}' AS rule, "
+                         f"count(*) FILTER (WHERE {cond}) AS violations FROM ({rows})")
+    parts.append(f"""SELECT 'silver_viagem', 'primary_key', coalesce(sum(n), 0)::BIGINT FROM (
+        SELECT count(*) AS n FROM silver_trips GROUP BY {k('id_viagem')} HAVING count(*) > 1)""")
+    parts.append(f"""SELECT 'silver_trecho', 'unique_sequence', coalesce(sum(n), 0)::BIGINT FROM (
+        SELECT count(*) AS n FROM silver_legs WHERE sequencia_trecho IS NOT NULL
+        GROUP BY {k('id_viagem')}, sequencia_trecho HAVING count(*) > 1)""")
+    for name, frame in (("silver_pagamento", "silver_payments"), ("silver_passagem", "silver_tickets"),
+                        ("silver_trecho", "silver_legs")):
+        parts.append(f"SELECT '{name}', 'foreign_key', count(*) FROM {frame} "
+                     f"WHERE {k('id_viagem')} NOT IN (SELECT tk FROM trip_keys)")
+    body = "\nUNION ALL\n".join(parts)
+    return with_silver(f"SELECT table_name, rule, violations::BIGINT AS violations, "
+                       f"violations = 0 AS passed FROM ({body})")
+
+
+SILVER_VALIDATION_REPORT_SQL = _validation_report_sql()
+
+
 # Queries whose complete result (every column) is fixed by the data.
 REFERENCE_SQL: dict[str, str] = {
     "silver_trips": SILVER_TRIPS_SQL,
@@ -558,6 +608,7 @@ REFERENCE_SQL: dict[str, str] = {
     "leg_sequence_violations": LEG_SEQUENCE_VIOLATIONS_SQL,
     "negative_amount_violations": NEGATIVE_AMOUNT_VIOLATIONS_SQL,
     "raw_quality_profile": RAW_QUALITY_PROFILE_SQL,
+    "silver_validation_report": SILVER_VALIDATION_REPORT_SQL,
 }
 
 # Silver builds whose surrogate id column is free: compared without it.

@@ -59,11 +59,12 @@ JOBS = {
     "leg_sequence_violations": validation.leg_sequence_violations,
     "negative_amount_violations": validation.negative_amount_violations,
     "raw_quality_profile": audit.raw_quality_profile,
+    "silver_validation_report": validation.silver_validation_report,
 }
 
 # Jobs that keep working when Silver rules are broken, checked on the odd tables
 # (nulls, repeated rows, repeated keys) as well.
-ODD_CHECKED = ["raw_quality_profile", "trip_key_violations", "leg_sequence_violations", "orphan_child_rows",
+ODD_CHECKED = ["silver_validation_report", "raw_quality_profile", "trip_key_violations", "leg_sequence_violations", "orphan_child_rows",
                "silver_dropped_rows", "duplicate_payment_lines", "top_agencies_by_cost",
                "trip_status_summary", "agency_name_variants", "state_flow_matrix",
                "traveller_overlapping_trips", "leg_chain_breaks"]
