@@ -17,7 +17,7 @@ class NoConvergence(RuntimeError):
     pass
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes``: ``id``; ``edges``: ``src``, ``dst`` (treated as undirected).
@@ -30,7 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     und = materialize(und)
     labels = materialize(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         via_neighbour = und.join(labels.withColumnRenamed("id", "src"), "src") \
             .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nb"))
         relaxed = labels.join(via_neighbour, "id", "left").select(
@@ -45,7 +45,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = new_labels
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise NoConvergence(f"components did not settle in {max_rounds} rounds")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
