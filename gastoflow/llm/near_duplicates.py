@@ -144,14 +144,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     sets = materialize(_sets(rows, shingle, percent))
-    equal = sets.where("n > 0").groupBy("key", "key2", "n").agg(F.min("doc").alias("leader"))
+    equal = sets.where("n > 0").groupBy("key", "key2", "n").agg(F.min("doc").alias("leader"), F.count("*").alias("copies"))
     leaders = sets.join(equal.select(F.col("leader").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
     links = materialize(_links(rows, _clusters(leaders, percent), shingle, percent)
                         .where("src <> dst").distinct())
     nodes = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     groups = connected_components(nodes, links).withColumnRenamed("id", "leader")
     known = equal.join(groups, "leader", "left").select(
-        "key", "key2", "n", F.coalesce("component", "leader").alias("component"))
+        "key", "key2", "n", "leader", "copies", F.coalesce("component", "leader").alias("component"))
+    # stored first, so that the rows of one large group can be split over many tasks
+    known = bounded_broadcast(known.where("copies > 1 OR component <> leader").drop("copies", "leader"), BROADCAST_DOCUMENTS)
     return sets.select("doc", "n", "key", "key2").join(known, ["key", "key2", "n"], "left").select(
         F.col("doc").cast(docs.schema[id_col].dataType).alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("component", "doc").cast(docs.schema[id_col].dataType).alias("component_id"))
