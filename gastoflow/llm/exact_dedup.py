@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gastoflow.operators.joins import bounded_broadcast
 from gastoflow.operators.materialize import materialize
 
 PREFIX = 64
@@ -45,11 +46,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         marked = rows.join(F.broadcast(survivors.withColumn("_read", F.lit(True))), ["_length", "_prefix"], "left")
     else:  # most texts would be read anyway; hashing all of them moves no text
         marked = rows.withColumn("_read", F.lit(True))
-    hashed = marked.select(id_col, *carry, F.when(F.col("_read"), F.sha2("_text", 256))
-                           .otherwise(F.concat(F.lit("id "), F.col(id_col).cast("string"))).alias("_key"))
+    hashed = materialize(marked.select(id_col, *carry, F.when(F.col("_read"), F.sha2("_text", 256)).otherwise(
+        F.concat(F.lit("id "), F.col(id_col).cast("string"))).alias("_key")))
     groups = hashed.groupBy("_key").agg(F.max(id_col).alias("keep_id"), F.count("*").alias("group_size")) \
         .where("group_size > 1")
-    return hashed.join(groups, "_key", "left").select(
+    # stored first, so that the rows of one large group can be split over many tasks
+    return hashed.join(bounded_broadcast(groups, BROADCAST_GROUPS), "_key", "left").select(
         id_col, *carry, F.coalesce("keep_id", id_col).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("keep_id") == F.col(id_col), F.lit(True)).alias("kept"))
