@@ -32,7 +32,7 @@ BLOCK_BYTES = 2_000_000
 #: One in so many of a set's shingles must be shared among the smallest ones.
 SHARED = 16
 #: Sets compared in one task; larger clusters are compared in pairs of blocks.
-BLOCK_SETS = 10_000
+BLOCK_SETS = 2_000
 BROADCAST_DOCUMENTS = 1_000_000
 
 
@@ -103,29 +103,29 @@ def _links(rows: DataFrame, clusters: DataFrame, shingle: int, percent: int) ->
     block = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     dealt = rows.join(bounded_broadcast(sized, BROADCAST_DOCUMENTS), "doc").mapInArrow(sets, schema) \
         .withColumn("own", block).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))) \
-        .select("component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "doc", "tokens") \
+        .select("component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "doc", "tokens") \
         .dropDuplicates(["component", "a", "b", "doc"]) \
-        .repartition("component", "a", "b").sortWithinPartitions("component", "a", "b")
+        .repartition("component", "a", "b").sortWithinPartitions("component", "a", "b", "own")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, bytes]] = []
+        held: list[tuple[int, int, bytes]] = []
         current = None
 
         def groups() -> pa.RecordBatch:
-            docs = np.array([d for d, _ in held])
-            sizes = [len(t) // 8 for _, t in held]
-            found = similar_groups(np.frombuffer(b"".join(t for _, t in held), np.uint64),
-                                   np.append(0, np.cumsum(sizes)), percent)
+            own, docs, tokens = zip(*held)
+            docs, sizes = np.array(docs), [len(t) // 8 for t in tokens]
+            split = own.count(own[0]) if own[0] != own[-1] else 0  # two blocks are compared with each other
+            found = similar_groups(np.frombuffer(b"".join(tokens), np.uint64), np.append(0, np.cumsum(sizes)), percent, split)
             return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(docs[found])], ["src", "dst"])
 
         for batch in batches:
             keys = zip(*(batch.column(c).to_pylist() for c in ("component", "a", "b")))
-            for key, doc, tokens in zip(keys, batch.column("doc").to_pylist(), batch.column("tokens").to_pylist()):
+            for key, *row in zip(keys, *(batch.column(c).to_pylist() for c in ("own", "doc", "tokens"))):
                 if key != current and held:
                     yield groups()
                     held.clear()
                 current = key
-                held.append((doc, tokens))
+                held.append(tuple(row))
         if held:
             yield groups()
 

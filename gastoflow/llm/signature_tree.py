@@ -28,17 +28,18 @@ def _tree(leaves: list[_Node]) -> _Node:
     return leaves[0]
 
 
-def similar_groups(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
+def similar_groups(tokens: np.ndarray, bounds: np.ndarray, percent: int, split: int = 0) -> np.ndarray:
     """Group sets linked by a Jaccard similarity of at least ``percent`` hundredths.
 
     ``tokens`` holds the distinct tokens of one set after the other, ``bounds``
-    the offsets between sets.  Returns the group of each set: the index of one
-    of its members.
+    the offsets between sets.  With ``split``, sets before that index are only
+    compared with those from it on.  Returns the group of each set: the index of
+    one of its members.
     """
     n = len(bounds) - 1
     # neighbours in the order of their smallest tokens are likely to be similar
     least = np.minimum.reduceat(tokens, bounds[:-1])
-    order = np.argsort(least, kind="stable")
+    order = np.lexsort((least, np.arange(n) >= split))
     sizes = np.diff(bounds)[order]
     names, tokens = np.unique(tokens, return_inverse=True)
     tokens = np.concatenate([tokens[bounds[i]:bounds[i + 1]] for i in order])
@@ -68,14 +69,14 @@ def similar_groups(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> np.n
     else:
         width = min(MOST_BITS, 1 << int(4 * sizes.max()).bit_length())
         leaves = []
-        for first in range(0, n, LEAF):
-            end = min(first + LEAF, n)
+        for first in [*range(0, split, LEAF), *range(split, n, LEAF)]:
+            end = min(first + LEAF, split if first < split else n)
             bits = np.zeros((end - first, width), bool)
             bits[np.repeat(np.arange(end - first), sizes[first:end]), tokens[bounds[first]:bounds[end]] % width] = True
             clash = int((sizes[first:end] - bits.sum(1)).max())
             leaves.append(_Node(first, end, np.packbits(bits.any(0)), sizes[first:end].min(), sizes[first:end].max(), clash))
-        root = _tree(leaves)
-        pairs = [(root, root)]
+        sides = [_tree(side) for side in ([x for x in leaves if x.end <= split], [x for x in leaves if x.end > split]) if side]
+        pairs = [(sides[0], sides[-1])]
         while pairs:
             a, b = pairs.pop()
             least_common = percent * max(a.small, b.small)
