@@ -98,13 +98,19 @@ def _batch(anchor, run, doc, first, end, copies) -> pa.RecordBatch:
                                       RUNS.names)
 
 
+def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc`` and ``text``.  A column that is never null needs no filter before a join,
+    so all joins read the same shuffled texts; null ids stand for one document."""
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("doc"), F.col(text_col).alias("text"))
+
+
 def repeated_ranges(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Byte ranges ``(doc, first, end)`` of the documents' texts that repeat earlier text.
 
     Ranges may overlap.  Ids are integers; rows that repeat an id are taken for
     the same document.  Texts shorter than ``length`` bytes hold no range.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    rows = _rows(docs, id_col, text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -160,7 +166,7 @@ def _factor_ranges(rows: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     cut = by_document(rows).join(wanted, "doc").select("doc", F.col("text").cast("binary").alias("data"), "runs") \
         .select("doc", F.expr("transform(array(data), d -> transform(runs, r -> struct(r.anchor as anchor, "
                               "r.first as first, substring(d, r.first + 1, r.end - r.first) as data)))[0]").alias("runs")) \
-        .select("doc", F.inline("runs")).distinct()
+        .select("doc", F.inline_outer("runs")).distinct()
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).sort_by("anchor")
@@ -228,7 +234,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     removed byte ranges) and ``kept`` (the remaining bytes, joined; a cut may
     fall inside a character).  Null is the empty text.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    rows = _rows(docs, id_col, text_col)
     ranges = repeated_ranges(docs, length, id_col, text_col).groupBy("doc") \
         .agg(F.collect_list(F.struct("first", "end")).alias("ranges"))
     span = StructType().add("first", "integer").add("end", "integer")
