@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+#: Rows whose texts and results are held as Python objects at a time.
+SLICE_ROWS = 1000
+
+
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     """The column as Python strings, null read as the empty text."""
     return [t or "" for t in batch.column(column).to_pylist()]
@@ -57,7 +61,7 @@ def append_columns(df: DataFrame, added: StructType,
 
         kinds = to_arrow_schema(added).types
         compute = start()
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             new = [pa.array(values, kind) for values, kind in zip(compute(batch), kinds)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], schema.names)
 

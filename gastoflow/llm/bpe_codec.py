@@ -26,7 +26,7 @@ from gastoflow.llm.bpe import vocabulary
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = re.compile(r" (?=\S)")
 LOOSE_SPACE = re.compile(r" (?!\S)")
-REMEMBERED_UNITS = 1_000_000
+REMEMBERED_UNITS = 400_000
 
 
 class ByteCodec:
@@ -152,10 +152,21 @@ def decode_documents(docs: DataFrame, tokenizer: str, ids_col: str = "token_ids"
     return append_columns(docs, StructType().add(text_col, StringType()), start)
 
 
-def id_digests(encoded: DataFrame, ids_col: str = "token_ids") -> DataFrame:
-    """Append ``ids_sha256``: the digest of the ids as little-endian 32-bit integers."""
+def round_trip_digests(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
+    """Encode and decode every whole text in one pass and append only digests.
+
+    Appends ``n_tokens``, ``ids_sha256`` (of the ids as little-endian 32-bit
+    integers) and ``decoded_sha256``.  Null is the empty text.
+    """
     def start():
-        return lambda batch: [[hashlib.sha256(np.asarray(ids.values, "<u4") if ids.is_valid else b"").hexdigest()
-                               for ids in batch.column(ids_col)]]
+        tables = codec(tokenizer)
+
+        def digests(text: str) -> tuple[int, str, str]:
+            ids = tables.encode(text)
+            return len(ids), hashlib.sha256(ids.astype("<u4")).hexdigest(), \
+                hashlib.sha256(tables.decode(ids).encode()).hexdigest()
+
+        return lambda batch: list(zip(*map(digests, texts(batch, text_col))))
 
-    return append_columns(encoded, StructType().add("ids_sha256", StringType()), start)
+    added = StructType().add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
+    return append_columns(docs, added, start)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gastoflow.llm.bpe_codec import decode_documents, encode_documents, id_digests
+from gastoflow.llm.bpe_codec import round_trip_digests
 from gastoflow.llm.compression_quality import score_quality, train_quality
 from gastoflow.llm.decontaminate import benchmark_leaks
 from gastoflow.llm.domain_score import score_domain
@@ -98,8 +98,4 @@ def token_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, source: str) -> DataFrame:
     """Token ids of every document and their decoded text, as digests."""
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
-    encoded = encode_documents(documents(spark, source), tokenizer).select("doc_id", "token_ids")
-    return decode_documents(id_digests(encoded), tokenizer).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return round_trip_digests(documents(spark, source), tokenizer_file("byte_bpe_50k.json")).drop("text")

@@ -28,7 +28,7 @@ from gastoflow.operators.graph import connected_components
 from gastoflow.operators.joins import bounded_broadcast
 from gastoflow.operators.materialize import materialize
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 #: One in so many of a set's shingles must be shared among the smallest ones.
 SHARED = 16
 #: Sets compared in one task; larger clusters are compared in pairs of blocks.

@@ -30,9 +30,9 @@ from gastoflow.llm.rolling import RangeHashes, sliding_minimum
 from gastoflow.operators.materialize import materialize
 
 ANCHOR = 24
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 #: Runs held by a task before those that repeat each other are settled.
-BLOCK_RUNS = 1_000_000
+BLOCK_RUNS = 500_000
 LOW = np.uint64((1 << 20) - 1)
 
 RUNS = StructType().add("anchor", "long").add("run", "long").add("doc", "long").add("first", "integer").add("end", "integer")

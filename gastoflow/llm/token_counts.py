@@ -33,8 +33,8 @@ BREAK = re.compile("[ \n]")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Characters of a text counted in one piece.
 CHUNK = 1_000_000
-REMEMBERED_WORDS = 1_000_000
-COMPILED_STATES = 300_000
+REMEMBERED_WORDS = 400_000
+COMPILED_STATES = 150_000
 
 
 class CountTransducer:

@@ -33,7 +33,7 @@ PRIOR = 10.0
 DRIFT = -0.15
 #: Smallest log-odds that count as evidence.
 LEAST = 1.5
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 
 def forms(word: str) -> list[str]:
