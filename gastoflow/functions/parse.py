@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from gastoflow.functions.text import clean_text
 
 # A signed decimal number once thousands dots are gone and the comma is a point.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_UNSIGNED_TEXT = r"^[0-9]+$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_UNSIGNED_TEXT = r"^[0-9]+\z"
 DATE_PATTERN = "d/M/yyyy"
 
 

@@ -339,9 +339,11 @@ def leg_chain_breaks_of(legs: DataFrame, bucket_size: int = 1024) -> DataFrame:
         ci(F.col("id_viagem")).alias("trip"),
         F.floor(F.col("sequencia_trecho") / bucket_size).cast("int").alias("bkt"),
         F.struct("sequencia_trecho", "origem_cidade", "origem_uf").alias("as_next"))
-    later_in_bucket = Window.partitionBy("trip", "bkt").orderBy("sequencia_trecho") \
-        .rangeBetween(1, Window.unboundedFollowing)
-    with_next = base.withColumn("nxt", F.min("as_next").over(later_in_bucket))
+    # descending, so that the frame of higher sequences only ever grows
+    later_in_bucket = Window.partitionBy("trip", "bkt").orderBy(F.col("sequencia_trecho").desc()) \
+        .rangeBetween(Window.unboundedPreceding, -1)
+    # legs may arrive partitioned by trip, which would keep a long trip in one task
+    with_next = base.repartition("trip", "bkt").withColumn("nxt", F.min("as_next").over(later_in_bucket))
     heads = base.groupBy("trip", "bkt").agg(F.min("as_next").alias("head"))
     by_trip = Window.partitionBy("trip").orderBy("bkt")
     next_heads = heads.select("trip", "bkt", F.lead("head").over(by_trip).alias("next_head"))

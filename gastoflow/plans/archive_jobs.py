@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gastoflow.functions.text import ci
 from gastoflow.operators.materialize import materialize
-from gastoflow.plans.layers import Warehouse
+from gastoflow.plans.layers import Warehouse, count_rows
 from gastoflow.plans.silver import kept_trip_rows, type_trips
 from gastoflow.plans.validation import width_violations_in
 from gastoflow.schemas import RAW_TABLES, SILVER_SCHEMAS
@@ -59,12 +59,7 @@ def archive_to_raw_load_into(spark: SparkSession, archives: DataFrame,
     run_id = new_run_id()
     paths = {t: warehouse.write_version(df, t, run_id) for t, df in frames.items()}
     warehouse.publish(paths)
-    counts = [spark.read.parquet(p).select(F.lit(t).alias("table_name"),
-                                            F.lit(1).alias("one")) for t, p in paths.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.groupBy("table_name").agg(F.count("one").alias("rows_loaded"))
+    return count_rows(spark, paths, "rows_loaded")
 
 
 def archive_to_raw_load(spark: SparkSession, source: str) -> DataFrame:

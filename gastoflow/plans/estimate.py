@@ -90,11 +90,12 @@ def pending_trip_cost_estimate_of(trips: DataFrame, legs: DataFrame, tickets: Da
     features = materialize(trip_features(trips, legs, tickets))
     train = features.where(F.col("labelled") & ~F.col("held_out")) \
         .withColumn("label", F.log(F.col("valor_total").cast("double")))
+    agencies = train.select("nome_orgao_superior").distinct().count()
     model = Pipeline(stages=[
         StringIndexer(inputCol="nome_orgao_superior", outputCol="orgao_idx", handleInvalid="keep"),
         VectorAssembler(inputCols=[*NUMERIC, "orgao_idx"], outputCol="features"),
         RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=200, maxDepth=6,
-                              minInstancesPerNode=3, maxBins=64, seed=seed),
+                              minInstancesPerNode=3, maxBins=max(64, agencies + 2), seed=seed),
     ]).fit(train)
     scored = features.where((F.col("labelled") & F.col("held_out")) | F.col("pending"))
     predicted = model.transform(scored)

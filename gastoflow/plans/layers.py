@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gastoflow.session import new_run_id, source_tag, warehouse_root
 
@@ -52,3 +53,14 @@ class Warehouse:
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
+
+
+def count_rows(spark: SparkSession, paths: dict[str, str], label: str) -> DataFrame:
+    """Rows per written table; a table without rows counts 0."""
+    parts = [spark.read.parquet(p).select(F.lit(t).alias("table_name")) for t, p in paths.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    counted = out.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
+    names = spark.createDataFrame([(t,) for t in paths], "table_name string")
+    return names.join(counted, "table_name", "left").select("table_name", F.coalesce("n", F.lit(0)).alias(label))

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gastoflow.plans import questions as q
-from gastoflow.plans.layers import Warehouse
+from gastoflow.plans.layers import Warehouse, count_rows
 from gastoflow.plans.silver import Feed, conform, type_legs, type_payments, type_tickets, type_trips
 from gastoflow.plans.validation import ValidationError, key_rule_violations, row_rule_observed
-from gastoflow.schemas import SILVER_OF_RAW, SILVER_TABLES
+from gastoflow.schemas import SILVER_OF_RAW
 from gastoflow.session import new_run_id
 from gastoflow.sources.raw import RawTables, read_archives, read_raw
 
@@ -27,14 +27,6 @@ GOLD_TABLE = "gold_pagamentos_por_orgao"
 GOLD_VIEW = "vw_gold_pagamentos_por_orgao"
 
 
-def _counts(spark: SparkSession, paths: dict[str, str], label: str) -> DataFrame:
-    parts = [spark.read.parquet(p).select(F.lit(t).alias("table_name")) for t, p in paths.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table_name").agg(F.count(F.lit(1)).alias(label))
-
-
 def silver_refresh_from(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFrame:
     """Build, validate and publish the four Silver tables; return rows written per table.
 
@@ -60,7 +52,7 @@ def silver_refresh_from(spark: SparkSession, raw: RawTables, warehouse: Warehous
     if broken:
         raise ValidationError("Silver integrity rules broken: " + ", ".join(broken))
     warehouse.publish(staged)
-    return _counts(spark, staged, "rows_written")
+    return count_rows(spark, staged, "rows_written")
 
 
 def silver_refresh(spark: SparkSession, source: str) -> DataFrame:
@@ -103,22 +95,21 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return warehouse.table(GOLD_TABLE)
 
 
-def _ensure_silver(spark: SparkSession, source: str) -> Warehouse:
-    warehouse = Warehouse.for_source(spark, source)
-    if not all(warehouse.exists(t) for t in SILVER_TABLES):
-        silver_refresh(spark, source)
-    return warehouse
+def _current_silver(spark: SparkSession, source: str) -> Warehouse:
+    """The source's warehouse, its Silver tables rebuilt from Raw as it is now."""
+    silver_refresh(spark, source)
+    return Warehouse.for_source(spark, source)
 
 
 def gold_payments_by_agency(spark: SparkSession, source: str) -> DataFrame:
     """Payments per trip agency, published as a snapshot table and a view over Silver."""
-    warehouse = _ensure_silver(spark, source)
+    warehouse = _current_silver(spark, source)
     return publish_gold(spark, warehouse)
 
 
 def top_paying_agencies(spark: SparkSession, source: str) -> DataFrame:
     """Ten agencies with the largest total paid, read through the Gold view."""
-    warehouse = _ensure_silver(spark, source)
+    warehouse = _current_silver(spark, source)
     if not spark.catalog.tableExists(warehouse.qualified(GOLD_VIEW)):
         publish_gold(spark, warehouse)
     return q.top_paying_agencies_of(spark.table(warehouse.qualified(GOLD_VIEW)))

@@ -59,7 +59,7 @@ def iter_member_records(data, encoding: str = "ISO-8859-1",
     reader = csv.reader(text, delimiter=delimiter, quotechar='"', doublequote=True, strict=False)
     header_seen = False
     for record in reader:
-        if not record or record == [""]:
+        if not record:
             continue
         if not header_seen:
             header_seen = True
@@ -113,14 +113,13 @@ def archive_records(archives: DataFrame, tables: Sequence[str] = RAW_TABLES,
     """Generic text records of the given members of every landing row passed in.
 
     Pass de-duplicated archives (``first_copies``) when each path must count once.
-    ``partitions`` spreads archives over that many tasks (one archive per task
-    when it equals the archive count).
+    The archives are dealt out evenly over ``partitions`` tasks, by default two
+    for each core.
     """
     widths = {t: len(raw_column_names(t)) for t in tables}
     members = {t: member_name(t, year) for t in tables}
-    src = archives.select("archive_path", "content")
-    if partitions:
-        src = src.repartition(partitions, "archive_path")
+    tasks = partitions or 2 * archives.sparkSession.sparkContext.defaultParallelism
+    src = archives.select("archive_path", "content").repartition(tasks)
     return src.mapInPandas(lambda it: _parse_archives(it, members, widths), RECORD_SCHEMA)
 
 
