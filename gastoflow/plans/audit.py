@@ -1,9 +1,8 @@
 """Accounting for raw rows: what the Silver build drops, and a quality profile of the feed.
 
-Both jobs first collapse each raw table to its distinct rows with a copy count
-(one hash aggregate), evaluate every flag once per distinct row, and weight the
-counts by copies.  Exact repeats therefore cost nothing extra, and the parent
-lookup joins distinct rows only.
+The profile has to know exact repeats, so it first collapses each raw table to its
+distinct rows with a copy count, evaluates every flag once per distinct row, and
+weights the counts by copies.  The dropped rows only need ids and reasons.
 """
 
 from __future__ import annotations
@@ -32,16 +31,20 @@ def with_parent_flag(df: DataFrame, trips: DataFrame, flag: str = "__has_parent"
     return matched.unionByName(unmatched)
 
 
-def _reason(table: str) -> Column:
-    """The reason a raw row is dropped (NULL when kept), in order of precedence."""
-    blank_id = is_blank("id_viagem")
+def _own_reason(table: str) -> Column:
+    """Why a raw row is dropped by its own values (NULL otherwise), in order of precedence."""
+    reason = F.when(is_blank("id_viagem"), F.lit("blank_id"))
     if table == "raw_viagem":
-        return (F.when(blank_id, F.lit("blank_id"))
-                 .when(is_blank("nome_orgao_superior"), F.lit("blank_agency")))
-    reason = F.when(blank_id, F.lit("blank_id"))
+        reason = reason.when(is_blank("nome_orgao_superior"), F.lit("blank_agency"))
     if table == "raw_pagamento":
         reason = reason.when(is_blank("tipo_pagamento"), F.lit("blank_type"))
-    return reason.when(~F.col("__has_parent"), F.lit("orphan"))
+    return reason
+
+
+def _reason(table: str) -> Column:
+    """The reason a raw row is dropped (NULL when kept); missing parents come last."""
+    own = _own_reason(table)
+    return own if table == "raw_viagem" else own.when(~F.col("__has_parent"), F.lit("orphan"))
 
 
 def _flagged(feed: Feed, table: str) -> DataFrame:
@@ -52,11 +55,24 @@ def _flagged(feed: Feed, table: str) -> DataFrame:
 
 
 def silver_dropped_rows_of(feed: Feed) -> DataFrame:
+    """Dropped rows per table and reason.
+
+    Child rows are counted per trip id first; only those counts are looked up
+    among the kept trips.
+    """
     parts = []
     for table in RAW_TABLES:
-        dropped = _flagged(feed, table).where(F.col("__reason").isNotNull())
-        parts.append(dropped.groupBy(F.lit(table).alias("table_name"), F.col("__reason").alias("reason"))
-                     .agg(F.sum("__copies").cast("bigint").alias("rows")))
+        rows = feed.raw.by_name()[table]
+        own = _own_reason(table).alias("reason")
+        if table == "raw_viagem":
+            dropped = rows.groupBy(own).agg(F.count(F.lit(1)).alias("n")).where("reason IS NOT NULL")
+        else:
+            counted = rows.groupBy("id_viagem", own).agg(F.count(F.lit(1)).alias("n"))
+            orphans = with_parent(counted.where("reason IS NULL"), feed.kept_trips, "left_anti")
+            dropped = counted.where("reason IS NOT NULL").select("reason", "n").unionByName(
+                orphans.select(F.lit("orphan").alias("reason"), "n"))
+        parts.append(dropped.groupBy(F.lit(table).alias("table_name"), "reason")
+                     .agg(F.sum("n").cast("bigint").alias("rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
