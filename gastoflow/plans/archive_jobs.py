@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from gastoflow.sources.archives import (
     archive_records,
     fields_to_columns,
     first_copies,
+    path_year,
 )
 from gastoflow.sources.raw import read_archives
 
@@ -24,29 +27,22 @@ class LoadError(RuntimeError):
     """The archive load found a value that does not fit the Raw layer."""
 
 
-def raw_tables_from_archives(archives: DataFrame, spark: SparkSession,
-                             tables=RAW_TABLES) -> dict[str, DataFrame]:
-    """The Raw tables held in the archives, each path counted once.
+def raw_tables_from_archives(archives: DataFrame, spark: SparkSession, tables=RAW_TABLES,
+                             year: int | str = 2025) -> dict[str, DataFrame]:
+    """The Raw tables held in the archives, which must hold each path once.
 
     Members are decoded once into a generic record set that is materialised,
     so the four projections re-read stored records instead of unzipping again.
     """
-    firsts = first_copies(archives)
     # one archive per task while archives are few; never more tasks than a few waves
     parallelism = spark.sparkContext.defaultParallelism
-    tasks = max(1, min(firsts.count(), 8 * parallelism))
-    records = materialize(archive_records(firsts, tables, partitions=tasks))
+    tasks = max(1, min(archives.count(), 8 * parallelism))
+    records = materialize(archive_records(archives, tables, year, partitions=tasks))
     return {t: fields_to_columns(records, t) for t in tables}
 
 
-def archive_to_raw_load_into(spark: SparkSession, archives: DataFrame,
-                             warehouse: Warehouse) -> DataFrame:
-    """Replace the four Raw tables with the archives' contents; report rows loaded.
-
-    Fails (and publishes nothing) on a missing member, an over-long record or
-    a value wider than its Raw column.
-    """
-    frames = raw_tables_from_archives(archives, spark)
+def require_widths(frames: dict[str, DataFrame]) -> None:
+    """Raise ``LoadError`` if a value is wider than its Raw column."""
     too_wide = None
     for table, df in frames.items():
         v = width_violations_in(df, table).limit(1)
@@ -56,22 +52,72 @@ def archive_to_raw_load_into(spark: SparkSession, archives: DataFrame,
         r = bad[0]
         raise LoadError(f"{r['table_name']}.{r['column_name']} of trip {r['id_viagem']!r} "
                         f"is {r['length']} characters, over its width")
+
+
+def archive_to_raw_load_into(spark: SparkSession, archives: DataFrame,
+                             warehouse: Warehouse, year: int | str = 2025) -> DataFrame:
+    """Replace the four Raw tables with the archives' contents; report rows loaded.
+
+    Fails (and publishes nothing) on a missing member, an over-long record or
+    a value wider than its Raw column.
+    """
+    frames = raw_tables_from_archives(first_copies(archives), spark, year=year)
+    require_widths(frames)
     run_id = new_run_id()
     paths = {t: warehouse.write_version(df, t, run_id) for t, df in frames.items()}
     warehouse.publish(paths)
     return count_rows(spark, paths, "rows_loaded")
 
 
-def archive_to_raw_load(spark: SparkSession, source: str) -> DataFrame:
-    """Unpack delivered archives into the four Raw tables (full refresh)."""
+def archive_to_raw_load(spark: SparkSession, source: str, year: int | str = 2025) -> DataFrame:
+    """Unpack delivered archives of one year into the four Raw tables (full refresh)."""
     warehouse = Warehouse.for_source(spark, source)
-    return archive_to_raw_load_into(spark, read_archives(spark, source), warehouse)
+    return archive_to_raw_load_into(spark, read_archives(spark, source), warehouse, year)
+
+
+def yearly_archive_load_into(spark: SparkSession, archives: DataFrame, warehouse: Warehouse,
+                             years: Sequence[int] | None = None) -> DataFrame:
+    """Load the newest delivery of every archive of ``years`` (default: all delivered).
+
+    Every year of a Raw table is stored by itself, with its ``ano``, so a load
+    replaces the rows of its years and no others; the views ``raw_viagem`` and so
+    on show all years together.  A failed load changes nothing.
+    """
+    newest = first_copies(archives, newest=True).withColumn("ano", path_year().cast("int"))
+    delivered = [r["ano"] for r in newest.select("ano").distinct().orderBy("ano").collect()]
+    if None in delivered:
+        raise LoadError("the path of an archive names no year")
+    run_id, paths = new_run_id(), {}
+    for year in (y for y in delivered if years is None or y in years):
+        frames = raw_tables_from_archives(newest.where(F.col("ano") == year), spark, year=year)
+        require_widths(frames)
+        for table, df in frames.items():
+            name = f"{table}_{year}"
+            paths[name] = warehouse.write_version(df.withColumn("ano", F.lit(year)), name, run_id)
+    if not paths:
+        return spark.createDataFrame([], "ano int, table_name string, rows_loaded long")
+    warehouse.publish(paths)
+    stored = warehouse.published()[1]
+    for table in RAW_TABLES:
+        parts = " UNION ALL ".join(f"SELECT * FROM {warehouse.qualified(name)}" for name in sorted(stored)
+                                   if name.startswith(f"{table}_"))
+        spark.sql(f"CREATE OR REPLACE VIEW {warehouse.qualified(table)} AS {parts}")
+    name = F.col("table_name")
+    return count_rows(spark, paths, "rows_loaded").select(
+        F.regexp_extract(name, r"_(\d+)$", 1).cast("int").alias("ano"),
+        F.regexp_replace(name, r"_\d+$", "").alias("table_name"), "rows_loaded")
+
+
+def yearly_archive_load(spark: SparkSession, source: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Load the archive history of any or all years into the four Raw tables."""
+    archives = spark.read.parquet(f"{source.rstrip('/')}/landing_history.parquet")
+    return yearly_archive_load_into(spark, archives, Warehouse.for_source(spark, source.rstrip("/") + "#years"), years)
 
 
-def archive_leg_rows(spark: SparkSession, source: str) -> DataFrame:
+def archive_leg_rows(spark: SparkSession, source: str, year: int | str = 2025) -> DataFrame:
     """Leg records of every distinct archive, tagged with the archive path."""
     archives = read_archives(spark, source)
-    records = archive_records(first_copies(archives), ["raw_trecho"])
+    records = archive_records(first_copies(archives), ["raw_trecho"], year)
     return fields_to_columns(records, "raw_trecho", keep=["archive_path"])
 
 

@@ -1,21 +1,26 @@
 """Stored layers: Raw, Silver and Gold tables in a warehouse folder and catalog.
 
-Every write goes to a new versioned folder ``{root}/{table}/run={run_id}``;
-publishing then points the catalog table at the new folders.  A run that fails
-before publishing leaves the published tables exactly as they were, a rerun
-publishes a complete new set (no duplicates), and no job ever deletes data.
-Tables are external Parquet tables in one catalog database per warehouse.
+Every write goes to a new versioned folder ``{root}/{table}/run={run_id}``.
+Publishing adds one small file to ``{root}/published`` that names the current
+folder of every table, so all tables of a run change in a single step.  A run
+that fails before that leaves the published tables exactly as they were, a
+rerun publishes a complete new set (no duplicates), and no job ever deletes
+data.  Tables are external Parquet tables in one catalog database per warehouse;
+a new session registers them from the newest file.  One job publishes at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gastoflow.session import new_run_id, source_tag, warehouse_root
 
+PUBLICATION = "number long, folders map<string, string>"
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str):
@@ -23,6 +28,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self._register(self.published()[1])
 
     @classmethod
     def for_source(cls, spark: SparkSession, source: str) -> Warehouse:
@@ -41,12 +47,33 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def published(self) -> tuple[int, dict[str, str]]:
+        """The number of the newest publication (0 before the first) and the folder of every table."""
+        try:
+            log = self.spark.read.schema(PUBLICATION).parquet(f"{self.root}/published")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, {}
+        newest = log.orderBy(F.desc("number")).first()
+        return (newest["number"], newest["folders"]) if newest else (0, {})
+
     def publish(self, paths: Mapping[str, str]) -> None:
-        """Point each catalog table at its new folder (metadata only)."""
+        """Make the given folders the current versions of their tables, all at once."""
+        number, folders = self.published()
+        entry = self.spark.createDataFrame([(number + 1, {**folders, **paths})], PUBLICATION)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/published")
+        self._register(paths)
+
+    def _register(self, paths: Mapping[str, str]) -> None:
+        """Point catalog tables at their folders; a table's description says which one it has."""
         for table, path in paths.items():
             name = self.qualified(table)
+            if self.exists(table) and self.spark.catalog.getTable(name).description == path:
+                self.spark.catalog.refreshTable(name)  # a stream may have added files
+                continue
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.catalog.createTable(name, path=path, source="parquet")
+            self.spark.catalog.createTable(name, path=path, source="parquet", description=path)
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table))

@@ -94,27 +94,33 @@ def _parse_archives(batches: Iterator[pd.DataFrame], members: dict[str, str],
                         yield pd.DataFrame(rows, columns=columns)
 
 
-def first_copies(archives: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def path_year(path: str = "archive_path") -> Column:
+    """The year of an archive, read from its path ``.../YYYY/MM/...``."""
+    return F.regexp_extract(path, r"(?:^|/)(\d{4})/\d{2}/", 1)
+
+
+def first_copies(archives: DataFrame, max_broadcast_rows: int = 1_000_000, newest: bool = False) -> DataFrame:
     """One landing row per ``archive_path``: its first delivery (earliest
-    ``received_at``, then smallest ``archive_id``).
+    ``received_at``, then smallest ``archive_id``), or its ``newest``.
 
     The choice is made on the small (path, time, id) projection; the bytes are
     then selected with a size-checked broadcast semi-join, so archive content is
     never shuffled just to de-duplicate it.
     """
+    choose = F.max_by if newest else F.min_by
     chosen = archives.groupBy("archive_path").agg(
-        F.min_by("archive_id", F.struct("received_at", "archive_id")).alias("archive_id"))
+        choose("archive_id", F.struct("received_at", "archive_id")).alias("archive_id"))
     ids = bounded_broadcast(chosen.select("archive_id"), max_broadcast_rows)
     return archives.join(ids, "archive_id", "left_semi")
 
 
 def archive_records(archives: DataFrame, tables: Sequence[str] = RAW_TABLES,
-                    year: str = "2025", partitions: int | None = None) -> DataFrame:
+                    year: int | str = 2025, partitions: int | None = None) -> DataFrame:
     """Generic text records of the given members of every landing row passed in.
 
     Pass de-duplicated archives (``first_copies``) when each path must count once.
     The archives are dealt out evenly over ``partitions`` tasks, by default two
-    for each core.
+    for each core.  ``year`` is the one that member names begin with.
     """
     widths = {t: len(raw_column_names(t)) for t in tables}
     members = {t: member_name(t, year) for t in tables}

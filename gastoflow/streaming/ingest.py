@@ -1,13 +1,14 @@
 """Continuous archive ingestion with Structured Streaming.
 
-The landing table is read as a file stream.  Each ``archive_path`` is ingested
-once: ``dropDuplicates`` keeps the seen paths in the query's checkpointed state,
-so a re-delivered copy (identical bytes) is ignored in the same or any later
-micro-batch.  Members are decoded by the same executor-side step as the batch
-load and appended to a Parquet file sink partitioned by Raw table.  The file
-sink commits each micro-batch in its metadata log, and readers of the sink see
-committed files only, so a stop and restart with the same checkpoint resumes
-without loss or duplicates and never rewrites earlier output.
+The landing table is read as a file stream, and each Raw table is fed by a query
+of its own that decodes only its member of the archives.  Each ``archive_path``
+is ingested once: ``dropDuplicates`` keeps the seen paths in the query's
+checkpointed state, so a re-delivered copy (identical bytes) is ignored in the
+same or any later micro-batch.  Rows are parsed and checked as in the batch load
+and appended to a Parquet file sink.  The sink commits each micro-batch in its
+metadata log, and readers see committed files only, so a stop and restart with
+the same checkpoint resumes without loss or duplicates and never rewrites
+earlier output.
 """
 
 from __future__ import annotations
@@ -16,93 +17,83 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from gastoflow.plans.layers import Warehouse
-from gastoflow.schemas import RAW_TABLES
+from gastoflow.plans.layers import Warehouse, count_rows
+from gastoflow.plans.questions import gold_payments_by_agency_of
+from gastoflow.plans.silver import Feed
+from gastoflow.plans.validation import parsed_view, too_long_any
+from gastoflow.schemas import RAW_TABLES, raw_column_names
 from gastoflow.session import CHECKPOINT_CONF
 from gastoflow.sources.archives import archive_records, fields_to_columns
+from gastoflow.sources.raw import RawTables
 
 
 def archive_stream(spark: SparkSession, source: str, pattern: str = "landing_archives*.parquet",
-                   files_per_trigger: int = 1) -> DataFrame:
-    """Landing files of folder ``source`` (names matching ``pattern``) as a stream.
+                   files_per_trigger: int = 100) -> DataFrame:
+    """Landing files of folder ``source`` as a stream.
 
-    New landing files dropped into the folder are picked up by later triggers.
+    ``pattern`` matches files or folders of files.  New ones are picked up by
+    later triggers.
     """
-    folder = source.rstrip("/")
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
+    landing = f"{source.rstrip('/')}/{pattern}"
+    return (spark.readStream.schema(spark.read.parquet(landing).schema)
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+            .parquet(landing))
 
 
-def stream_locations(spark: SparkSession, source: str, name: str) -> tuple[str, str]:
-    """(sink folder, checkpoint folder) of one streaming job over ``source``."""
-    warehouse = Warehouse.for_source(spark, source)
-    sink = f"{warehouse.root}/stream/{name}"
-    root = spark.conf.get(CHECKPOINT_CONF, None) or f"{warehouse.root}/_checkpoints"
-    return sink, f"{root.rstrip('/')}/{warehouse.database}/{name}"
+def raw_rows(archives: DataFrame, table: str, year: int | str = 2025) -> DataFrame:
+    """Rows of one Raw table; evaluation fails on a value wider than its column."""
+    rows = parsed_view(fields_to_columns(archive_records(archives, [table], year), table), table)
+    error = F.raise_error(F.concat(F.lit(f"{table}: a value of trip "), "id_viagem", F.lit(" is over its width")))
+    return rows.where(F.when(too_long_any(table), error.cast("boolean")).otherwise(True)) \
+        .select(*raw_column_names(table))
 
 
-def start_archive_ingest(archives: DataFrame, sink: str, checkpoint: str,
-                         tables: Sequence[str] = RAW_TABLES, available_now: bool = True):
-    """Start the ingest query; returns the ``StreamingQuery``."""
+def start_archive_ingest(archives: DataFrame, warehouse: Warehouse, checkpoint: str,
+                         tables: Sequence[str] = RAW_TABLES, available_now: bool = True) -> dict[str, StreamingQuery]:
+    """Start one ingest query for each Raw table."""
     first_seen = archives.select("archive_path", "content").dropDuplicates(["archive_path"])
-    records = archive_records(first_seen, tables)
-    writer = (records.writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint)
-              .partitionBy("table_name")
-              .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return {table: raw_rows(first_seen, table).writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", f"{checkpoint}/{table}").trigger(**trigger)
+            .start(f"{warehouse.root}/{table}/stream") for table in tables}
 
 
-def ingested_raw(spark: SparkSession, sink: str, tables: Sequence[str] = RAW_TABLES) -> dict[str, DataFrame]:
-    """The Raw tables appended so far by an ingest query (committed files only)."""
-    records = spark.read.parquet(sink)
-    return {t: fields_to_columns(records, t) for t in tables}
+def ingest_available(spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str,
+                     tables: Sequence[str] = RAW_TABLES) -> dict[str, str]:
+    """Append all archives that have arrived to the Raw tables; returns the tables' folders.
 
+    Running it again resumes from the checkpoint: already ingested archives are
+    not appended twice.
+    """
+    for query in start_archive_ingest(archive_stream(spark, source), warehouse, checkpoint, tables).values():
+        query.awaitTermination()
+    paths = {table: f"{warehouse.root}/{table}/stream" for table in tables}
+    warehouse.publish(paths)
+    return paths
 
-def streaming_archive_ingest(spark: SparkSession, source: str) -> DataFrame:
-    """Ingest the landing table as a stream until caught up; rows appended per Raw table.
 
-    Running it again resumes from its checkpoint: already ingested archives are
-    neither re-read nor appended twice.
-    """
-    sink, checkpoint = stream_locations(spark, source, "raw_records")
-    query = start_archive_ingest(archive_stream(spark, source), sink, checkpoint)
-    query.awaitTermination()
-    records = spark.read.parquet(sink)
-    counts = records.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    names = spark.createDataFrame([(t,) for t in RAW_TABLES], "table_name string")
-    return names.join(counts, "table_name", "left").select(
-        "table_name", F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"))
+def _stream_locations(spark: SparkSession, source: str) -> tuple[Warehouse, str]:
+    """The warehouse of streamed Raw tables and the folder of the queries' checkpoints."""
+    warehouse = Warehouse.for_source(spark, source.rstrip("/") + "#stream")
+    root = spark.conf.get(CHECKPOINT_CONF, None) or f"{warehouse.root}/_checkpoints"
+    return warehouse, f"{root.rstrip('/')}/{warehouse.database}"
+
+
+def streaming_archive_ingest(spark: SparkSession, source: str) -> DataFrame:
+    """Ingest the landing table as a stream until caught up; rows appended per Raw table."""
+    return count_rows(spark, ingest_available(spark, source, *_stream_locations(spark, source)), "rows_loaded")
 
 
 def streaming_agency_payment_totals(spark: SparkSession, source: str) -> DataFrame:
     """Payment count and total per trip agency over the archives streamed so far.
 
-    The stream appends trip and payment records exactly once; the totals are
-    the Gold aggregate over the Silver rows built from everything committed, so
-    a payment meets its trip whichever archive brought either.
+    The totals are the Gold aggregate over the streamed Raw tables, so a payment
+    meets its trip whichever archive brought either.
     """
-    from gastoflow.plans.questions import gold_payments_by_agency_of
-    from gastoflow.plans.silver import (
-        conform,
-        kept_payment_rows,
-        kept_trip_rows,
-        type_payments,
-        type_trips,
-    )
-
-    tables = ("raw_viagem", "raw_pagamento")
-    sink, checkpoint = stream_locations(spark, source, "trip_payment_records")
-    query = start_archive_ingest(archive_stream(spark, source), sink, checkpoint, tables)
-    query.awaitTermination()
-    raw = ingested_raw(spark, sink, tables)
-    kept_trips = kept_trip_rows(raw["raw_viagem"])
-    trips = conform(type_trips(kept_trips), "silver_viagem")
-    payments = conform(type_payments(kept_payment_rows(raw["raw_pagamento"], kept_trips)),
-                       "silver_pagamento")
-    return gold_payments_by_agency_of(trips, payments)
+    warehouse, checkpoint = _stream_locations(spark, source)
+    ingest_available(spark, source, warehouse, checkpoint, ("raw_viagem", "raw_pagamento"))
+    trips, payments = warehouse.table("raw_viagem"), warehouse.table("raw_pagamento")
+    feed = Feed(RawTables(trips, payments, None, None))
+    return gold_payments_by_agency_of(feed.trips, feed.payments_unfiltered)

@@ -134,3 +134,28 @@ def test_width_violation_fails_the_load_and_publishes_nothing(spark, scratch_dir
     loaded = archive_to_raw_load_into(spark, landing(spark, [(2, "landing/2025/01/b.zip",
                                                                   datetime(2025, 2, 1), ok)]), w)
     assert {r["table_name"]: r["rows_loaded"] for r in loaded.collect()}["raw_viagem"] == 1
+
+
+def test_years_load_in_any_order(spark, sf0001, scratch_dir):
+    from gastoflow.plans.archive_jobs import yearly_archive_load_into
+    from gastoflow.plans.layers import Warehouse
+    history = spark.read.parquet(f"{sf0001}/landing_history.parquet")
+    whole, single = Warehouse(spark, scratch_dir + "/a", "years_whole"), Warehouse(spark, scratch_dir + "/b", "years_single")
+    counts = {tuple(r)[:2]: r["rows_loaded"] for r in yearly_archive_load_into(spark, history, whole).collect()}
+    for year in (2025, 2023, 2024, 2023):
+        part = yearly_archive_load_into(spark, history, single, [year]).collect()
+        assert {tuple(r)[:2]: r["rows_loaded"] for r in part} == {k: n for k, n in counts.items() if k[0] == year}
+    assert len(counts) == 12
+    for table in RAW_TABLES:
+        assert sorted(map(tuple, single.table(table).collect())) == sorted(map(tuple, whole.table(table).collect()))
+
+
+def test_the_newest_delivery_counts(spark, scratch_dir):
+    from gastoflow.plans.archive_jobs import yearly_archive_load_into
+    from gastoflow.plans.layers import Warehouse
+    old, new = (full_archive({"raw_viagem": [trip_row(i, "Org", "1,00")]}) for i in ("1", "2"))
+    df = landing(spark, [(9, "landing/2025/01/a.zip", datetime(2025, 2, 1), old),
+                         (3, "landing/2025/01/a.zip", datetime(2025, 3, 1), new)])
+    w = Warehouse(spark, scratch_dir, "newest_case")
+    yearly_archive_load_into(spark, df, w)
+    assert [(r["id_viagem"], r["ano"]) for r in w.table("raw_viagem").collect()] == [("2", 2025)]

@@ -10,9 +10,9 @@ from gastoflow.plans.layers import Warehouse
 from gastoflow.plans.quarantine import quarantine_load
 from gastoflow.plans.refresh import GOLD_VIEW, publish_gold, silver_refresh_from
 from gastoflow.plans.validation import ValidationError
-from gastoflow.schemas import SILVER_TABLES
+from gastoflow.schemas import RAW_TABLES, SILVER_TABLES
 from gastoflow.sources.raw import RawTables, read_archives, read_raw
-from gastoflow.streaming.ingest import archive_stream, start_archive_ingest
+from gastoflow.streaming.ingest import ingest_available
 from tests.test_golden import BREAKING_CHANGES, LEGS, PAYMENTS, TICKETS, TRIPS, raw_frame
 
 
@@ -76,15 +76,38 @@ def test_archive_load_then_merge_resumes(spark, sf001, scratch_dir):
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, fresh.collect()))
 
 
-def test_streaming_ingest_restarts_without_duplicates(spark, sf001, scratch_dir):
-    sink, ckpt = f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"
-    for _ in range(2):
-        start_archive_ingest(archive_stream(spark, sf001), sink, ckpt).awaitTermination()
-    streamed = {r["table_name"]: r["count"] for r in spark.read.parquet(sink).groupBy("table_name").count().collect()}
-    w = Warehouse(spark, scratch_dir + "/batch", "stream_case")
-    batch = {r["table_name"]: r["rows_loaded"] for r in
-             archive_to_raw_load_into(spark, read_archives(spark, sf001), w).collect()}
-    assert streamed == batch
+def test_streaming_ingest_restarts_and_equals_the_batch_load(spark, sf001, scratch_dir):
+    """Archives arrive in two folders of files; the second brings a copy of an earlier path."""
+    archives = read_archives(spark, sf001)
+    first = archives.agg(F.min("archive_id")).first()[0]
+    streamed = Warehouse(spark, scratch_dir + "/stream", "stream_case")
+    for part, rows in enumerate([archives.where(F.col("archive_id") == first), archives]):
+        rows.write.parquet(f"{scratch_dir}/landing_archives_{part}.parquet")
+        ingest_available(spark, scratch_dir, streamed, f"{scratch_dir}/checkpoint")
+    ingest_available(spark, scratch_dir, streamed, f"{scratch_dir}/checkpoint")
+    batch = Warehouse(spark, scratch_dir + "/batch", "batch_case")
+    archive_to_raw_load_into(spark, archives, batch)
+    for table in RAW_TABLES:
+        assert sorted(map(tuple, streamed.table(table).collect())) == sorted(map(tuple, batch.table(table).collect()))
+
+
+def test_a_failed_publication_changes_no_table(spark, scratch_dir, monkeypatch):
+    w = Warehouse(spark, scratch_dir, "publish_case")
+    old, new = ({t: w.write_version(spark.range(n), t, f"run{n}") for t in ("one", "two")} for n in (1, 2))
+    w.publish(old)
+    with monkeypatch.context() as broken:
+        broken.setattr(Warehouse, "published", lambda self: (_ for _ in ()).throw(OSError("storage is away")))
+        with pytest.raises(OSError):
+            w.publish(new)
+    assert [w.table(t).count() for t in old] == [1, 1]
+
+
+def test_a_new_catalog_finds_the_newest_publication(spark, scratch_dir):
+    w = Warehouse(spark, scratch_dir, "catalog_before")
+    for n in (1, 2):
+        w.publish({t: w.write_version(spark.range(n), t, f"run{n}") for t in ("one", "two")})
+    again = Warehouse(spark, scratch_dir, "catalog_after")
+    assert [again.table(t).count() for t in ("one", "two")] == [2, 2]
 
 
 def test_raw_rows_are_silver_rows_plus_dropped_rows(spark, sf001):
