@@ -50,6 +50,7 @@ def read_csv_export(spark: SparkSession, path: str, table: str, encoding: str =
     flagged = rows.where(F.col(CORRUPT).isNotNull()).select(CORRUPT, columns[0])
     wide = T.StructType([T.StructField(f"f{i}", T.StringType(), True) for i in range(len(columns) + 1)])
     reparse = {k: v for k, v in options.items() if k in ("sep", "quote", "escape")}
+    reparse["nullValue"] = "\0"  # keeps a quoted empty field apart from a missing one
     too_long = flagged.select(F.from_csv(F.col(CORRUPT), wide.simpleString(), reparse).alias("r"),
                               columns[0]) \
         .where(F.col(f"r.f{len(columns)}").isNotNull()).limit(1).collect()

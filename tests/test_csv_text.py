@@ -45,3 +45,13 @@ def test_long_record_fails(spark, scratch_dir):
     lines = [quoted([f"h{i}" for i in range(n)]), quoted(["x"] * (n + 1))]
     with pytest.raises(CsvFormatError):
         read_csv_export(spark, write_export(scratch_dir, lines), "raw_trecho").collect()
+
+
+def test_one_extra_empty_field_fails(spark, scratch_dir):
+    width = len(raw_column_names("raw_pagamento"))
+    for name, fields in (("short", width - 1), ("long", width + 1)):
+        with open(f"{scratch_dir}/{name}.csv", "w") as f:
+            f.write("h\r\n" + ";".join(['""'] * fields) + "\r\n")
+    assert read_csv_export(spark, f"{scratch_dir}/short.csv", "raw_pagamento").count() == 1
+    with pytest.raises(CsvFormatError):
+        read_csv_export(spark, f"{scratch_dir}/long.csv", "raw_pagamento")
