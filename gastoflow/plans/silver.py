@@ -35,15 +35,16 @@ def kept_trip_rows(raw_viagem: DataFrame) -> DataFrame:
     return raw_viagem.where(~is_blank("id_viagem") & ~is_blank("nome_orgao_superior"))
 
 
-def trip_keys(trips: DataFrame) -> DataFrame:
-    """The id column of kept trips, for semi- and anti-joins of child rows."""
-    return trips.select(F.col("id_viagem").alias("__trip_id"))
+def with_parent(child: DataFrame, trips: DataFrame, how: str = "left_semi", same: tuple[str, ...] = ()) -> DataFrame:
+    """Child rows whose trip id matches a kept trip (``left_semi``) or none (``left_anti``).
 
-
-def with_parent(child: DataFrame, trips: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Child rows whose trip id matches a kept trip (``left_semi``) or none (``left_anti``)."""
-    keys = trip_keys(trips)
-    return child.join(keys, ci(child["id_viagem"]) == ci(keys["__trip_id"]), how)
+    The two rows must also agree in the columns ``same``.
+    """
+    keys = trips.select(F.col("id_viagem").alias("__trip_id"), *[F.col(c).alias(f"__trip_{c}") for c in same])
+    matches = ci(child["id_viagem"]) == ci(keys["__trip_id"])
+    for c in same:
+        matches = matches & (child[c] == keys[f"__trip_{c}"])
+    return child.join(keys, matches, how)
 
 
 def kept_payment_rows(raw_pagamento: DataFrame, trips: DataFrame) -> DataFrame:
@@ -89,8 +90,9 @@ def type_trips(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def type_payments(kept: DataFrame) -> DataFrame:
+def type_payments(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return kept.select(
+        *carry,
         F.monotonically_increasing_id().alias("id_pagamento"),
         F.col("id_viagem"),
         clean_text("num_proposta").alias("num_proposta"),
@@ -101,10 +103,11 @@ def type_payments(kept: DataFrame) -> DataFrame:
     )
 
 
-def type_tickets(kept: DataFrame) -> DataFrame:
+def type_tickets(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     text = ["meio_transporte", "pais_origem_ida", "uf_origem_ida", "cidade_origem_ida",
             "pais_destino_ida", "uf_destino_ida", "cidade_destino_ida"]
     return kept.select(
+        *carry,
         F.monotonically_increasing_id().alias("id_passagem"),
         F.col("id_viagem"),
         *[clean_text(c).alias(c) for c in text],
@@ -114,8 +117,9 @@ def type_tickets(kept: DataFrame) -> DataFrame:
     )
 
 
-def type_legs(kept: DataFrame) -> DataFrame:
+def type_legs(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return kept.select(
+        *carry,
         F.monotonically_increasing_id().alias("id_trecho"),
         F.col("id_viagem"),
         parse_unsigned("sequencia_trecho").alias("sequencia_trecho"),
@@ -130,10 +134,10 @@ def type_legs(kept: DataFrame) -> DataFrame:
     )
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select and cast to the declared Silver schema of ``table``."""
+def conform(df: DataFrame, table: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Select and cast to the declared Silver schema of ``table`` (``carry`` columns pass through)."""
     schema = SILVER_SCHEMAS[table]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*carry, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class Feed:

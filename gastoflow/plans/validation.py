@@ -226,14 +226,17 @@ def _required_missing(raw_table: str) -> Column:
     return _or(missing)
 
 
+def row_breaches(raw_table: str) -> dict[str, Column]:
+    """For each row-level rule, whether a kept raw row breaks it; needs ``parsed_view`` columns."""
+    return {"non_negative": negative_any(raw_table), "not_null": _required_missing(raw_table),
+            "max_length": too_long_any(raw_table), "convertible": unconvertible_any(raw_table)}
+
+
 def _row_local_counts(feed: Feed, raw_table: str) -> DataFrame:
     """One aggregation over the kept rows of a table: counts for four row rules."""
     table = SILVER_OF_RAW[raw_table]
     counts = parsed_view(feed.kept(raw_table), raw_table).agg(
-        F.count_if(negative_any(raw_table)).alias("non_negative"),
-        F.count_if(_required_missing(raw_table)).alias("not_null"),
-        F.count_if(too_long_any(raw_table)).alias("max_length"),
-        F.count_if(unconvertible_any(raw_table)).alias("convertible"),
+        *[F.count_if(breach).alias(rule) for rule, breach in row_breaches(raw_table).items()],
     )
     rules = ["non_negative", "not_null", "max_length", "convertible"]
     return counts.select(F.explode(F.array(*[
@@ -284,10 +287,7 @@ def row_rule_observed(kept: DataFrame, raw_table: str, observation) -> DataFrame
     """
     return parsed_view(kept, raw_table).observe(
         observation,
-        F.count_if(negative_any(raw_table)).alias("non_negative"),
-        F.count_if(_required_missing(raw_table)).alias("not_null"),
-        F.count_if(too_long_any(raw_table)).alias("max_length"),
-        F.count_if(unconvertible_any(raw_table)).alias("convertible"),
+        *[F.count_if(breach).alias(rule) for rule, breach in row_breaches(raw_table).items()],
     ).select(*kept.columns)
 
 
