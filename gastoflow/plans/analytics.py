@@ -29,7 +29,7 @@ from gastoflow.operators.intervals import overlapping_pairs
 from gastoflow.operators.joins import bounded_broadcast
 from gastoflow.operators.ranking import top_k
 from gastoflow.plans.questions import exact_mean, kept_partials, payments_with_trip
-from gastoflow.plans.silver import Feed
+from gastoflow.plans.silver import Feed, with_parent
 
 AGENCY = "nome_orgao_superior"
 
@@ -568,7 +568,9 @@ def international_legs(spark: SparkSession, source: str) -> DataFrame:
 
 def leg_chain_breaks(spark: SparkSession, source: str) -> DataFrame:
     """Consecutive legs of a trip where the next does not start where the last ended."""
-    return leg_chain_breaks_of(Feed.read(spark, source).legs)
+    feed = Feed.read(spark, source)
+    # a trip's legs are kept or dropped together, so only the breaks need the check
+    return with_parent(leg_chain_breaks_of(feed.legs_unfiltered), feed.kept_trips)
 
 
 def ticket_route_fares(spark: SparkSession, source: str) -> DataFrame:

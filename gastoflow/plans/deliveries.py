@@ -20,9 +20,8 @@ from gastoflow.operators.joins import bounded_broadcast
 from gastoflow.operators.materialize import materialize
 from gastoflow.plans.archive_jobs import LoadError
 from gastoflow.plans.layers import Warehouse
-from gastoflow.plans.refresh import TYPERS
-from gastoflow.plans.silver import conform, kept_trip_rows, with_parent
-from gastoflow.plans.validation import ValidationError, parsed_view, row_breaches
+from gastoflow.plans.silver import TYPERS, conform, kept_trip_rows, with_parent
+from gastoflow.plans.validation import KEY_RULES, ValidationError, parsed_view, repeated_keys, row_breaches
 from gastoflow.schemas import RAW_TABLES, SILVER_OF_RAW, SILVER_SCHEMAS
 from gastoflow.session import new_run_id
 from gastoflow.sources.archives import RECORD_SCHEMA, archive_records, fields_to_columns, path_year
@@ -76,10 +75,8 @@ def _clean(deliveries: DataFrame) -> dict[str, DataFrame]:
 def _broken_rules(clean: dict[str, DataFrame]) -> DataFrame:
     """``archive_id`` and ``rule`` of every breach in written Silver rows."""
     parts = [rows.select("archive_id", F.explode("broken").alias("rule")) for rows in clean.values()]
-    for table, rule, sequence in (("silver_viagem", "primary_key", []), ("silver_trecho", "unique_sequence", ["sequencia_trecho"])):
-        repeated = ci_group(clean[table].dropna(subset=["id_viagem", *sequence]), ["id_viagem"], [ci_count("rows")],
-                            exact_keys=["archive_id", *sequence], show="group").where("rows > 1")
-        parts.append(repeated.select("archive_id", F.lit(f"{table}.{rule}").alias("rule")))
+    parts += [repeated_keys(clean[table], table, within=("archive_id",)).select("archive_id", F.lit(f"{table}.{rule}").alias("rule"))
+              for table, (rule, _) in KEY_RULES.items()]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 from gastoflow.plans import questions as q
 from gastoflow.plans.layers import Warehouse, count_rows
-from gastoflow.plans.silver import Feed, conform, type_legs, type_payments, type_tickets, type_trips
+from gastoflow.plans.silver import TYPERS, Feed, conform
 from gastoflow.plans.validation import ValidationError, key_rule_violations, row_rule_observed
 from gastoflow.schemas import SILVER_OF_RAW
 from gastoflow.session import new_run_id
 from gastoflow.sources.raw import RawTables, read_archives, read_raw
 
-TYPERS = {"silver_viagem": type_trips, "silver_pagamento": type_payments,
-          "silver_passagem": type_tickets, "silver_trecho": type_legs}
-
 GOLD_TABLE = "gold_pagamentos_por_orgao"
 GOLD_VIEW = "vw_gold_pagamentos_por_orgao"
 

@@ -21,12 +21,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gastoflow.functions.parse import parse_amount, parse_date, parse_unsigned
 from gastoflow.functions.text import ci, clean_text, is_blank, strip_spaces
-from gastoflow.schemas import SILVER_SCHEMAS
+from gastoflow.operators.materialize import materialize
+from gastoflow.schemas import SILVER_OF_RAW, SILVER_SCHEMAS
 from gastoflow.sources.raw import RawTables, read_raw
 
 
@@ -134,6 +135,10 @@ def type_legs(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+TYPERS = {"silver_viagem": type_trips, "silver_pagamento": type_payments,
+          "silver_passagem": type_tickets, "silver_trecho": type_legs}
+
+
 def conform(df: DataFrame, table: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Select and cast to the declared Silver schema of ``table`` (``carry`` columns pass through)."""
     schema = SILVER_SCHEMAS[table]
@@ -220,18 +225,24 @@ class Feed:
 
 
 def _gated(spark: SparkSession, feed: Feed, table: str, fail: bool) -> DataFrame:
-    """The Silver frame of ``table`` if its rows pass every integrity rule.
+    """The Silver rows of ``table`` if they pass every integrity rule.
 
     Otherwise the job fails (``ValidationError``) when ``fail`` is set, or
-    returns no rows.
+    returns no rows.  The rows are built and stored once; the row-level rules are
+    counted in that pass and the key rule on the stored ids.  The join that
+    keeps children of kept trips leaves none without a trip.
     """
-    from gastoflow.plans.validation import ValidationError, broken_rules
-    broken = broken_rules(feed, tables=(table,))
+    from gastoflow.plans.validation import KEY_RULES, ValidationError, repeated_keys, row_rule_observed
+    raw_table = next(raw for raw, silver in SILVER_OF_RAW.items() if silver == table)
+    observed = Observation()
+    rows = materialize(conform(TYPERS[table](row_rule_observed(feed.kept(raw_table), raw_table, observed)), table))
+    broken = [rule for rule, n in observed.get.items() if n]
+    if table in KEY_RULES and not repeated_keys(rows, table).isEmpty():
+        broken.append(KEY_RULES[table][0])
     if not broken:
-        return feed.silver(table)
+        return rows
     if fail:
-        detail = ", ".join(f"{r['table_name']}.{r['rule']}={r['violations']}" for r in broken)
-        raise ValidationError(f"Silver integrity rules broken: {detail}")
+        raise ValidationError("Silver integrity rules broken: " + ", ".join(f"{table}.{rule}" for rule in broken))
     return spark.createDataFrame([], SILVER_SCHEMAS[table])
 
 

@@ -55,6 +55,10 @@ RULES_BY_TABLE: dict[str, list[str]] = {
                       "convertible"],
 }
 
+# The key rule of a table, and the columns that make up the key with the trip id.
+KEY_RULES: dict[str, tuple[str, list[str]]] = {
+    "silver_viagem": ("primary_key", []), "silver_trecho": ("unique_sequence", ["sequencia_trecho"])}
+
 # Silver columns that must not be NULL.
 REQUIRED_COLUMNS: dict[str, list[str]] = {
     "silver_viagem": ["id_viagem", "nome_orgao_superior"],
@@ -291,18 +295,19 @@ def row_rule_observed(kept: DataFrame, raw_table: str, observation) -> DataFrame
     ).select(*kept.columns)
 
 
+def repeated_keys(rows: DataFrame, table: str, within: tuple[str, ...] = ()) -> DataFrame:
+    """The keys that Silver ``rows`` repeat (with equal values of ``within``), and how often."""
+    others = KEY_RULES[table][1]
+    keyed = rows.select(*within, "id_viagem", *others).dropna(subset=["id_viagem", *others])
+    return ci_group(keyed, ["id_viagem"], [ci_count("rows")], exact_keys=[*within, *others], show="group") \
+        .where(F.col("rows") > 1)
+
+
 def key_rule_violations(silver: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
     """(table, rule, violations) for the key and reference rules over built Silver tables."""
     trips = silver["silver_viagem"].select("id_viagem")
-    pk = ci_group(trips, ["id_viagem"], [ci_count("rows")]).where(F.col("rows") > 1)
-    legs = silver["silver_trecho"].select("id_viagem", "sequencia_trecho") \
-        .where(F.col("sequencia_trecho").isNotNull())
-    seq = ci_group(legs, ["id_viagem"], [ci_count("rows")], exact_keys=["sequencia_trecho"],
-                   show="group").where(F.col("rows") > 1)
-    parts = [pk.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"))
-             .select(F.lit("silver_viagem").alias("t"), F.lit("primary_key").alias("r"), "n"),
-             seq.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"))
-             .select(F.lit("silver_trecho").alias("t"), F.lit("unique_sequence").alias("r"), "n")]
+    parts = [repeated_keys(silver[table], table).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"))
+             .select(F.lit(table).alias("t"), F.lit(rule).alias("r"), "n") for table, (rule, _) in KEY_RULES.items()]
     for table in ("silver_pagamento", "silver_passagem", "silver_trecho"):
         orphans = with_parent(silver[table].select("id_viagem"), trips, "left_anti")
         parts.append(orphans.agg(F.count(F.lit(1)).alias("n"))

@@ -57,3 +57,11 @@ def test_no_cartesian_or_nested_loop_joins(spark, sf001):
         plan = plan_of(job(spark, sf001))
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert bad not in plan, (name, bad)
+
+
+def test_a_long_trip_is_split_over_tasks(spark, sf001):
+    lines = plan_of(analytics.leg_chain_breaks(spark, sf001)).splitlines()
+    window = next(i for i, line in enumerate(lines) if "Window [min(as_next" in line)
+    assert "hashpartitioning(trip" in next(line for line in lines[window:] if "Exchange" in line)
+    below = lines[window:next(i for i in range(window + 1, len(lines)) if "Scan" in lines[i])]
+    assert not any("Join" in line for line in below)
