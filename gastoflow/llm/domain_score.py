@@ -1,118 +1,147 @@
 """Cross-entropy difference: how much more a text resembles a target than the corpus at large.
 
-Two n-gram models over one shared vocabulary, the 256 byte values, are counted
-over all documents: one on the target texts, one on all.  Background counts are
-scaled to the target's size, so that both are smoothed alike.  A document's
-score is the mean over its tokens of the target's loss less the background's.
+Two models of word n-grams are counted over all documents: one on the target
+texts, one on all.  A document's score is the mean over its words of the
+target's loss less the corpus's.
+
+Documents are dealt into blocks of a few megabytes.  Each block counts its own
+n-grams, so even the most frequent one is shuffled once per block.  The counts
+are summed over all blocks, and each block gets back the sums of its n-grams.
+The models are never held in one place and grow with the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
-
-from gastoflow.llm.batches import append_columns, utf8_blocks
-
-#: Tokens in an n-gram.  There are at most 256 ** ORDER of them, which bounds the model.
-ORDER = 3
-CELLS = 256 ** ORDER
-BLOCK_BYTES = 2_000_000
-#: Weight of the shorter n-gram's estimate, in tokens.
-SMOOTHING = 20.0
-
-
-def ngrams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at every byte; a text is preceded by zero bytes."""
-    codes = data.astype(np.uint32)
-    for back in range(1, ORDER):
-        codes[back:] |= data[:-back].astype(np.uint32) << np.uint32(8 * back) if back < len(data) else 0
-    for back in range(1, ORDER):  # the first bytes of a text do not see the text before it
-        at = bounds[:-1] + back - 1
-        at = at[at < bounds[1:]]
-        codes[at] &= np.uint32((1 << 8 * back) - 1)
-    return codes
-
-
-def count_ngrams(docs: DataFrame, target: str, text_col: str = "text") -> DataFrame:
-    """``ngram``, its count in all texts (``n``) and in those where column ``target`` is true.
-
-    Each task sums up its own documents before anything is shuffled.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts = np.zeros(0, np.uint32), np.zeros((0, 2), np.int64)
-        for batch in batches:
-            marked = np.array(batch.column("target").to_pylist(), bool)
-            for at, data, bounds in utf8_blocks(batch, "text", BLOCK_BYTES):
-                codes = ngrams(data, bounds)
-                wanted = np.repeat(marked[at:at + len(bounds) - 1], np.diff(bounds))
-                found, n = np.unique(codes, return_counts=True)
-                in_target = np.zeros(len(found), np.int64)
-                some, m = np.unique(codes[wanted], return_counts=True)
-                in_target[np.searchsorted(found, some)] = m
-                merged, back = np.unique(np.append(names, found), return_inverse=True)
-                total = np.zeros((len(merged), 2), np.int64)
-                total[back[:len(names)]] = counts
-                total[back[len(names):]] += np.column_stack([n, in_target])
-                names, counts = merged, total
-        yield pa.RecordBatch.from_arrays([pa.array(names.astype("i4")), pa.array(counts[:, 0]), pa.array(counts[:, 1])],
-                                         ["ngram", "n", "n_target"])
-
-    return docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("target")) \
-        .mapInArrow(run, "ngram int, n long, n_target long") \
-        .groupBy("ngram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-
-
-def log_chances(counts: np.ndarray) -> np.ndarray:
-    """``log P(last token | tokens before)`` for every n-gram, from dense counts.
-
-    Each order is smoothed with the one below it, down to equal chances.
-    """
-    chances = np.full(256, 1 / 256, np.float32)
-    for order in range(1, ORDER + 1):
-        own = counts.reshape(-1, 256 ** order).sum(0, dtype=np.float32).reshape(-1, 256)
-        below = np.tile(chances.reshape(-1, 256), (len(own) // max(1, chances.size // 256), 1))
-        chances = (own + SMOOTHING * below) / (own.sum(1, keepdims=True) + SMOOTHING)
-    return np.log(chances, dtype=np.float32).ravel()
-
-
-def loss_differences(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams seen and, for each, the target's loss less the background's."""
-    table = counts.toArrow()
-    names, n, n_target = (table.column(c).to_numpy() for c in ("ngram", "n", "n_target"))
-    share = n_target.sum() / max(1, n.sum())
-    dense = np.zeros(CELLS, np.float32)
-    dense[names] = n * share
-    difference = log_chances(dense)[names]
-    dense[:] = 0
-    dense[names] = n_target
-    return names, difference - log_chances(dense)[names]
-
-
-def score_domain(docs: DataFrame, target: str, text_col: str = "text", score_col: str = "loss_difference") -> DataFrame:
-    """Append each document's mean loss difference per token; low means close to the target.
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from gastoflow.llm.batches import utf8_blocks
+from gastoflow.llm.rolling import RangeHashes, mix
+from gastoflow.llm.scripts import UNSPACED
+
+#: Words in the longest n-gram.
+ORDER = 2
+BLOCK_BYTES = 4_000_000
+#: Weight of the shorter n-gram's estimate, in expected occurrences.
+SMOOTHING = 1.0
+#: The n-gram of no words; it counts all words.
+EMPTY = 0
+
+
+@lru_cache(maxsize=1)
+def characters() -> tuple[np.ndarray, np.ndarray]:
+    """By code point: 0 between words, 1 in words, 2 a word by itself; and a value that ignores case."""
+    kinds = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)], np.uint8)
+    for first, last in UNSPACED:
+        kinds[first:last + 1] *= 2
+    lower = [chr(c).lower() for c in range(0x110000)]
+    folded = np.array([ord(s) if len(s) == 1 else c for c, s in enumerate(lower)], np.uint64)
+    return kinds, mix((folded + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of some UTF-8 texts, and the offsets between the texts."""
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    bounds = np.append(0, np.cumsum((data & 0xC0) != 0x80))[bounds]
+    kinds, values = characters()
+    kind = kinds[points]
+    before, after = np.append(0, kind)[:len(kind)], np.append(kind, 0)[1:]
+    before[bounds[bounds < len(kind)]] = 0
+    after[bounds[bounds > 0] - 1] = 0
+    first = np.flatnonzero((kind == 2) | (kind == 1) & (before != 1))
+    end = np.flatnonzero((kind == 2) | (kind == 1) & (after != 1)) + 1
+    return RangeHashes(points, values).of(first, end), np.searchsorted(first, bounds)
+
+
+class Block:
+    """The n-grams of some texts: for each order, where one ends (``places``) and which it is (``which``)."""
+
+    def __init__(self, table: pa.Table, text_col: str, target: str):
+        batch = table.select([text_col, target]).combine_chunks().to_batches()[0]
+        parts = [word_hashes(data, bounds) for _, data, bounds in utf8_blocks(batch, text_col, BLOCK_BYTES)]
+        words = np.concatenate([w for w, _ in parts])
+        self.sizes = np.concatenate([np.diff(b) for _, b in parts])
+        marked = np.array(batch.column(target).to_pylist(), bool)
+        self.marked = np.repeat(marked, self.sizes).astype(np.int64)
+        ends = np.cumsum(self.sizes)
+        position = np.arange(len(words)) - np.repeat(ends - self.sizes, self.sizes)
+        grams, self.places = [words], [np.arange(len(words))]
+        for order in range(2, ORDER + 1):
+            longer = mix(np.append(np.uint64(0), grams[-1])[:len(words)] * np.uint64(0xD6E8FEB86659FD93) + words)
+            grams.append(longer)
+            self.places.append(np.flatnonzero(position >= order - 1))
+        found = np.concatenate([g[p] for g, p in zip(grams, self.places)])
+        self.names, which, self.n = np.unique(found.view(np.int64), return_inverse=True, return_counts=True)
+        self.which = np.split(which, np.cumsum([len(p) for p in self.places])[:-1])
+        self.n_target = np.bincount(which, np.concatenate([self.marked[p] for p in self.places]),
+                                    len(self.names)).astype(np.int64)
+
+    def scores(self, n_words: int, n_target_words: int) -> np.ndarray:
+        """Each text's mean loss difference, when ``n`` and ``n_target`` hold the corpus's counts.
+
+        The ratio of the two models' chances is the n-gram's count in the target
+        over the count expected from the corpus, smoothed with the ratio of the
+        shorter n-gram.  The scored word itself is left out of all counts, or a
+        text would resemble the target for being part of it.
+        """
+        ratio = np.ones(len(self.marked))
+        before = np.full(len(ratio) + 1, n_words), np.full(len(ratio) + 1, n_target_words)
+        for places, which in zip(self.places, self.which):
+            own = self.marked[places]
+            n, n_target = self.n[which], self.n_target[which]
+            expected = (n - 1) * (before[1][places] - own) / np.maximum(1, before[0][places] - 1)
+            ratio[places] = (n_target - own + SMOOTHING * ratio[places]) / (expected + SMOOTHING)
+            before = np.zeros(len(ratio) + 1, np.int64), np.zeros(len(ratio) + 1, np.int64)
+            before[0][places + 1], before[1][places + 1] = n, n_target
+        sums = np.append(0.0, np.cumsum(-np.log(ratio)))
+        ends = np.cumsum(self.sizes)
+        return (sums[ends] - sums[ends - self.sizes]) / np.maximum(1, self.sizes)
+
+
+def count_ngrams(blocks: DataFrame, target: str, text_col: str) -> DataFrame:
+    """``_block``, ``ngram`` and its counts in the block: in all texts (``n``) and in the target's (``n_target``)."""
+    def count(table: pa.Table) -> pa.Table:
+        block = Block(table, text_col, target)
+        rows = [np.append(block.names, EMPTY), np.append(block.n, len(block.marked)),
+                np.append(block.n_target, block.marked.sum())]
+        number = np.full(len(rows[0]), table.column("_block")[0].as_py())
+        return pa.table([number, *rows], ["_block", "ngram", "n", "n_target"])
+
+    return blocks.groupBy("_block").applyInArrow(count, "_block long, ngram long, n long, n_target long")
+
+
+def score_domain(docs: DataFrame, target: str, id_col: str = "doc_id", text_col: str = "text",
+                 score_col: str = "loss_difference") -> DataFrame:
+    """Append each document's mean loss difference per word; low means close to the target.
 
     ``target`` names a boolean column that marks the target's documents (null:
-    no).  Null and empty texts score 0, as do all if no text is in the target.
+    no).  Texts without words score 0, as do all if no text is in the target.
     An input column of the name ``score_col`` is replaced.
     """
-    model = docs.sparkSession.sparkContext.broadcast(loss_differences(count_ngrams(docs, target, text_col)))
-
-    def start():
-        table = np.zeros(CELLS, np.float32)
-        table[model.value[0]] = model.value[1]
-
-        def compute(batch):
-            scores = np.zeros(batch.num_rows)
-            for at, data, bounds in utf8_blocks(batch, text_col, BLOCK_BYTES):
-                sums = np.append(0.0, np.cumsum(table[ngrams(data, bounds)], dtype=np.float64))
-                scores[at:at + len(bounds) - 1] = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(1, np.diff(bounds))
-            return [scores]
-
-        return compute
-
-    return append_columns(docs, StructType().add(score_col, DoubleType()), start)
+    docs = docs.drop(score_col)
+    n_blocks = (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // BLOCK_BYTES + 1
+    # by id and text, so that every reader finds a document in the same block
+    blocks = docs.withColumn("_block", F.pmod(F.xxhash64(id_col, text_col), F.lit(n_blocks))).repartition("_block")
+    everywhere = Window.partitionBy("ngram")
+    # a block knows the sums of n-grams that no other block has
+    sums = count_ngrams(blocks, target, text_col) \
+        .select("_block", "ngram", F.col("n").alias("own"), F.sum("n").over(everywhere).alias("n"),
+                F.sum("n_target").over(everywhere).alias("n_target")) \
+        .where(f"n <> own OR ngram = {EMPTY}").drop("own")
+    schema = StructType(docs.schema.fields + [StructField(score_col, DoubleType())])
+
+    def score(table: pa.Table, sums: pa.Table) -> pa.Table:
+        block = Block(table, text_col, target)
+        ngram, n, n_target = (sums.column(c).to_numpy() for c in ("ngram", "n", "n_target"))
+        total, others = np.flatnonzero(ngram == EMPTY)[0], ngram != EMPTY
+        at = np.searchsorted(block.names, ngram[others])
+        block.n[at], block.n_target[at] = n[others], n_target[others]
+        return table.drop_columns("_block").append_column(score_col, pa.array(block.scores(n[total], n_target[total])))
+
+    return blocks.groupBy("_block").cogroup(sums.groupBy("_block")).applyInArrow(score, schema)

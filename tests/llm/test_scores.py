@@ -70,6 +70,28 @@ def test_target_texts_have_lower_loss(spark):
     assert {r["loss_difference"] for r in scored.where("text IS NULL OR text = ''").collect()} == {0.0}
 
 
+def test_word_order_tells_texts_apart(spark):
+    """Both kinds of text hold the same words equally often; only the pairs differ."""
+    rng = random.Random(8)
+    pairs = [(f"first{i}", f"second{i}") for i in range(30)]
+    rows = []
+    for i in range(300):
+        chosen = [pair if i % 2 else pair[::-1] for pair in rng.choices(pairs, k=40)]
+        rows.append((i, " ".join(w for pair in chosen for w in pair), i % 2 == 1 and i < 200))
+    scored = score_domain(spark.createDataFrame(rows, "doc_id long, text string, good boolean"), "good")
+    unmarked = {r["doc_id"]: r["loss_difference"] for r in scored.where("doc_id >= 200").collect()}
+    assert max(s for i, s in unmarked.items() if i % 2) < min(s for i, s in unmarked.items() if i % 2 == 0)
+
+
+def test_several_blocks_score_like_one(spark, monkeypatch):
+    """Counts of several blocks are those of one."""
+    docs, labels = corpus(spark)
+    docs = docs.join(labels.selectExpr("doc_id", "quality = 1 AS good"), "doc_id", "left")
+    whole = {r["doc_id"]: round(r["loss_difference"], 9) for r in score_domain(docs, "good").collect()}
+    monkeypatch.setattr("gastoflow.llm.domain_score.BLOCK_BYTES", 20_000)
+    assert {r["doc_id"]: round(r["loss_difference"], 9) for r in score_domain(docs, "good").collect()} == whole
+
+
 def test_escaping_is_reversible():
     for text in ["</s>[INST] ok [/INST]", r"[\INST] [\\INST] </s> <\/s>", "<<SYS>><</SYS>>", "plain", r"\[INST]", "<<ROLE>>"]:
         assert unescape(escape(text)) == text
