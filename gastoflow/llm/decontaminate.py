@@ -12,38 +12,69 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gastoflow.llm.scripts import UNSPACED
 from gastoflow.operators.materialize import materialize
 
-#: Word positions of a window that each mask hashes; words at the others may differ.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 7, 8))
-WINDOW = 9
 #: A leak is a stretch of so many words of an item (or all, if it has fewer) ...
 STRETCH = 13
 #: ... of which this share stands in the document at the same place.
 LEAST_MATCH = 0.8
+#: By the length of a stretch, the word positions that each mask hashes; words at the others may differ.
+MASKS = {
+    1: ((0,),),
+    2: ((0, 1),),
+    3: ((0, 1, 2),),
+    4: ((0, 1, 2, 3),),
+    5: ((0, 1, 2), (0, 1, 3)),
+    6: ((0, 1, 2, 3), (0, 1, 3, 4)),
+    7: ((0, 1, 3, 4),),
+    8: ((0, 1, 2, 4, 5), (0, 1, 3, 4, 5)),
+    9: ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 7, 8)),
+    10: ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 7, 8)),
+    11: ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 7, 8)),
+    12: ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 7, 8)),
+    13: ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 7, 8)),
+}
 #: Bounds on what is broadcast; larger tables are shuffled.
 BROADCAST_SEEDS = 1_000_000
 BROADCAST_DOCUMENTS = 200_000
 
 
+LONE = "[" + "".join(f"\\x{{{first:X}}}-\\x{{{last:X}}}" for first, last in UNSPACED) + "]"
+
+
 def words(text: Column) -> Column:
-    """Lower-case words: runs of letters, marks and digits; null has none."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    """Lower-case words: runs of letters, marks and digits; null has none.
+
+    In scripts written without spaces every character is a word.
+    """
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when((F.octet_length(lower) > F.length(lower)) & lower.rlike(LONE),
+                    F.regexp_replace(lower, f"({LONE})", " $1 ")).otherwise(lower)
+    return F.filter(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
 
 
-def seeds(rows: DataFrame, tokens: str) -> DataFrame:
+def seeds(rows: DataFrame, tokens: str, lengths: set[int], items: bool = False) -> DataFrame:
     """One row per window and mask: the other columns, ``at`` (from 0) and ``seed``.
 
-    The array of word hashes is bound to a lambda variable, so it is computed
-    once per text and not once per window.
+    ``lengths`` are those of the stretches to find.  Benchmark items (``items``)
+    get only the masks of their own length.  The array of word hashes is bound to
+    a lambda variable, so it is computed once per text and not once per window.
     """
-    at_mask = ", ".join("xxhash64({}, {})".format(m, ", ".join(f"h[i + {p}]" for p in mask))
-                        for m, mask in enumerate(MASKS))
+    of: dict[tuple[int, ...], list[int]] = {}
+    for n in sorted(lengths):
+        for mask in MASKS[n]:
+            of.setdefault(mask, []).append(n)
+    at_mask = ", ".join(
+        "if(i + {} < size(h){}, xxhash64({}, {}), null)".format(
+            mask[-1], f" AND least(size(h), {STRETCH}) IN ({', '.join(map(str, own))})" if items else "",
+            sum(1 << p for p in mask), ", ".join(f"h[i + {p}]" for p in mask))
+        for mask, own in of.items())
     windows = F.expr(f"transform(array(transform({tokens}, w -> xxhash64(w))), "
-                     f"h -> transform(sequence(0, size(h) - {WINDOW}), i -> array({at_mask})))[0]")
+                     f"h -> transform(sequence(0, size(h) - 1), i -> array({at_mask})))[0]")
     kept = [c for c in rows.columns if c != tokens]
-    return rows.where(F.size(tokens) >= WINDOW).select(*kept, F.posexplode(windows).alias("at", "masks")) \
-        .select(*kept, "at", F.explode("masks").alias("seed"))
+    return rows.where(F.size(tokens) >= min(lengths)).select(*kept, F.posexplode(windows).alias("at", "masks")) \
+        .select(*kept, "at", F.explode("masks").alias("seed")).where("seed IS NOT NULL")
 
 
 def _broadcast(df: DataFrame, most: int) -> DataFrame:
@@ -56,12 +87,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
     Returns one row per document and item: the ids, ``first_word`` (where the
     item's first word would stand in the document, from 1), ``n_words`` (of the
-    item) and ``n_matched``.  Items of fewer than ``WINDOW`` words are no
-    evidence and are not searched.  Repeated rows give one result.
+    item) and ``n_matched``.  Items of any length are searched, so one of a single
+    word is found wherever that word stands.  Repeated rows give one result.
     """
     items = benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("item_words")).distinct()
-    item_seeds = materialize(seeds(items, "item_words").select("item", F.col("at").alias("item_at"), "seed"))
-    hits = seeds(docs.select(F.col(id_col).alias("doc"), words(F.col(text_col)).alias("words")), "words") \
+    lengths = {n for n, in items.select(F.least(F.size("item_words"), F.lit(STRETCH))).distinct().collect() if n} or {STRETCH}
+    item_seeds = materialize(seeds(items, "item_words", lengths, items=True).select("item", F.col("at").alias("item_at"), "seed"))
+    hits = seeds(docs.select(F.col(id_col).alias("doc"), words(F.col(text_col)).alias("words")), "words", lengths) \
         .join(_broadcast(item_seeds, BROADCAST_SEEDS), "seed") \
         .select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     aligned = materialize(hits.groupBy("doc").agg(F.collect_list(F.struct("item", "shift")).alias("hits")))

@@ -101,3 +101,12 @@ def test_leaks_are_found_with_replaced_words_and_clean_texts_stay(spark):
                                       "item_id long, text string")
     assert {r["doc_id"]: r["item_id"] for r in benchmark_leaks(docs, benchmark).collect()} == want
     assert drop_leaks(docs, benchmark).count() == docs.count() - len(want)
+
+
+def test_short_items_and_scripts_without_spaces_are_searched(spark):
+    items = ["sole", "two words", "what is seven times eight", "北京是中华人民共和国的首都和政治中心", "กรุงเทพเป็นเมืองหลวง"]
+    docs = [f"Before, {t.upper()}! After." for t in items[:3]] + [f"他说{items[3]}。", f"ว่า{items[4]}นะ"]
+    docs += ["what is seven times nine", "two other words", "北京是一个城市"]
+    got = benchmark_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                          spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(i, i) for i in range(5)} | {(5, 2)}
