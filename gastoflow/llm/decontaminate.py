@@ -20,6 +20,7 @@ STRETCH = 13
 #: ... of which this share stands in the document at the same place.
 LEAST_MATCH = 0.8
 #: By the length of a stretch, the word positions that each mask hashes; words at the others may differ.
+#: Wherever the replaced words of a leak stand, one of its masks fits between them.
 MASKS = {
     1: ((0,),),
     2: ((0, 1),),
@@ -29,11 +30,11 @@ MASKS = {
     6: ((0, 1, 2, 3), (0, 1, 3, 4)),
     7: ((0, 1, 3, 4),),
     8: ((0, 1, 2, 4, 5), (0, 1, 3, 4, 5)),
-    9: ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 7, 8)),
-    10: ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 7, 8)),
-    11: ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 7, 8)),
-    12: ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 7, 8)),
-    13: ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 7, 8)),
+    9: ((0, 1, 2, 3, 5, 6), (0, 1, 3, 4, 5, 6)),
+    10: ((0, 1, 2, 4, 5), (0, 1, 3, 5, 6), (0, 1, 2, 5, 6)),
+    11: ((0, 1, 3, 5, 6), (0, 1, 2, 5, 6)),
+    12: ((0, 1, 2, 4, 5), (0, 1, 3, 6, 7)),
+    13: ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8)),
 }
 #: Bounds on what is broadcast; larger tables are shuffled.
 BROADCAST_SEEDS = 1_000_000

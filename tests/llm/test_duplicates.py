@@ -8,7 +8,7 @@ import re
 import pytest
 
 from gastoflow.llm import near_duplicates as near
-from gastoflow.llm.decontaminate import benchmark_leaks, drop_leaks
+from gastoflow.llm.decontaminate import LEAST_MATCH, MASKS, STRETCH, benchmark_leaks, drop_leaks
 from gastoflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from gastoflow.llm.repeated_passages import remove_repeats
 
@@ -110,3 +110,25 @@ def test_short_items_and_scripts_without_spaces_are_searched(spark):
     got = benchmark_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
                           spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(i, i) for i in range(5)} | {(5, 2)}
+
+
+def replaced_words(length):
+    """Every choice of as many positions as a leak of this length may differ in."""
+    most = max(k for k in range(length) if length - k >= LEAST_MATCH * length)
+    return itertools.combinations(range(length), most)
+
+
+def test_some_mask_fits_between_any_replaced_words():
+    for length in range(1, STRETCH + 1):
+        for replaced in replaced_words(length):
+            assert any(not {at + p for p in mask} & set(replaced)
+                       for mask in MASKS[length] for at in range(length - mask[-1])), (length, replaced)
+
+
+def test_leaks_are_found_wherever_words_are_replaced(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(5, STRETCH + 1)}
+    docs = [(n, " ".join("other" if i in replaced else w for i, w in enumerate(item)))
+            for n, item in items.items() for replaced in replaced_words(n)]
+    got = benchmark_leaks(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(docs)], "doc_id long, text string"),
+                          spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id long, text string"))
+    assert {r["doc_id"]: r["item_id"] for r in got.collect()} == {i: n for i, (n, _) in enumerate(docs)}
