@@ -12,6 +12,9 @@ earlier, in a document with a smaller id or further up in the same one.
    equal strings are neighbours, ordered by position, and the previous smaller
    position of each gives its earlier match: its longest previous factor, as far
    as it matters, is ``length``.
+4. An anchor of very many such runs, as from a phrase that stands in many
+   surroundings, would overload one task.  Its strings are hashed one by one and
+   grouped by that hash instead.
 """
 
 from __future__ import annotations
@@ -21,18 +24,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from gastoflow.llm.batches import utf8_blocks
 from gastoflow.llm.rolling import RangeHashes, sliding_minimum
+from gastoflow.operators.joins import bounded_broadcast
 from gastoflow.operators.materialize import materialize
 
 ANCHOR = 24
 BLOCK_BYTES = 1_000_000
 #: Runs held by a task before those that repeat each other are settled.
 BLOCK_RUNS = 500_000
+#: Most runs of one anchor that are put in suffix order together.
+ANCHOR_RUNS = 10_000
+#: Largest number of more frequent anchors that is broadcast.
+BROADCAST_ANCHORS = 1_000_000
 LOW = np.uint64((1 << 20) - 1)
 
 RUNS = StructType().add("anchor", "long").add("run", "long").add("doc", "long").add("first", "integer").add("end", "integer")
@@ -162,10 +170,14 @@ def by_document(rows: DataFrame) -> DataFrame:
 
 def _factor_ranges(rows: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The repeated ranges among runs that share an anchor but not all their bytes."""
-    wanted = runs.groupBy("doc").agg(F.collect_list(F.struct("anchor", "first", "end")).alias("runs"))
+    frequent = bounded_broadcast(runs.groupBy("anchor").count().where(f"count > {ANCHOR_RUNS}")
+                                 .select("anchor", F.lit(True).alias("frequent")), BROADCAST_ANCHORS)
+    any_frequent = not frequent.isEmpty()
+    runs = runs.join(frequent, "anchor", "left") if any_frequent else runs.withColumn("frequent", F.lit(None).cast("boolean"))
+    wanted = runs.groupBy("doc").agg(F.collect_list(F.struct("anchor", "first", "end", "frequent")).alias("runs"))
     cut = by_document(rows).join(wanted, "doc").select("doc", F.col("text").cast("binary").alias("data"), "runs") \
         .select("doc", F.expr("transform(array(data), d -> transform(runs, r -> struct(r.anchor as anchor, "
-                              "r.first as first, substring(d, r.first + 1, r.end - r.first) as data)))[0]").alias("runs")) \
+                              "r.frequent as frequent, r.first as first, substring(d, r.first + 1, r.end - r.first) as data)))[0]").alias("runs")) \
         .select("doc", F.inline_outer("runs")).distinct()
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +205,39 @@ def _factor_ranges(rows: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                                              ["doc", "first", "end"])
             begin = stop
 
-    return cut.repartition("anchor").mapInArrow(match, "doc long, first int, end int")
+    if not any_frequent:
+        return cut.repartition("anchor").mapInArrow(match, "doc long, first int, end int")
+    return cut.where("frequent IS NULL").repartition("anchor").mapInArrow(match, "doc long, first int, end int") \
+        .unionByName(_hashed_ranges(cut.where("frequent"), length))
+
+
+def _hashed_ranges(runs: DataFrame, length: int) -> DataFrame:
+    """The repeated ranges among runs of any number, found by a hash of every string.
+
+    Each batch settles its own copies, so a string that stands in very many
+    documents is shuffled once per batch.
+    """
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            doc, first = (batch.column(c).to_numpy() for c in ("doc", "first"))
+            data = batch.column("data").to_pylist()
+            sizes = np.array([len(d) for d in data])
+            n = sizes - length + 1
+            of = np.repeat(np.arange(len(n)), n)
+            within = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+            hashes = RangeHashes(np.frombuffer(b"".join(data), np.uint8)).all(length)[(np.cumsum(sizes) - sizes)[of] + within]
+            at = first[of] + within
+            columns = hashes, hashes, doc[of], at, at + length
+            order, copies = settle(*columns)
+            yield _batch(*(c[order] for c in columns), copies)
+
+    # ranges that are settled have run 0 and stay with their document
+    equal = Window.partitionBy("run", F.when(F.col("run") == 0, F.col("doc")))
+    place = F.struct("doc", "first")
+    return runs.mapInArrow(strings, RUNS).withColumn("earliest", F.min(place).over(equal)) \
+        .where((F.col("run") == 0) | (place != F.col("earliest"))).select("doc", "first", "end")
 
 
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:

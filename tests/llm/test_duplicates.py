@@ -8,6 +8,7 @@ import re
 import pytest
 
 from gastoflow.llm import near_duplicates as near
+from gastoflow.llm import repeated_passages as passages
 from gastoflow.llm.decontaminate import LEAST_MATCH, MASKS, STRETCH, benchmark_leaks, drop_leaks
 from gastoflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from gastoflow.llm.repeated_passages import remove_repeats
@@ -65,7 +66,10 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, size, percent, bl
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == components(docs, size, percent)
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("anchor_runs", [passages.ANCHOR_RUNS, 3])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, anchor_runs):
+    """Also when most anchors have more runs than one task may hold."""
+    monkeypatch.setattr(passages, "ANCHOR_RUNS", anchor_runs)
     rng, length, docs = random.Random(3), 100, []
     bases = ["".join(rng.choice("ab cdé") for _ in range(rng.randrange(60, 500))) for _ in range(12)]
     for i in range(150):
