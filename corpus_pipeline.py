@@ -13,20 +13,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from gastoflow.llm.bpe_codec import encode_documents
-from gastoflow.llm.corpus_queries import table, tokenizer_file
+from gastoflow.llm.corpus_queries import TOXIC, table, tokenizer_file
 from gastoflow.llm.decontaminate import drop_leaks
 from gastoflow.llm.exact_dedup import drop_exact_duplicates
 from gastoflow.llm.near_duplicates import drop_near_duplicates
 from gastoflow.llm.toxic_passages import score_toxicity, train_toxicity
 from gastoflow.session import warehouse_root
 
-#: Documents at least this likely to be toxic are rejected.
-TOXIC = 0.5
-
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Documents that are not toxic; the model learns from all labels of the source."""
+    """Documents that are not toxic; the model learns from all labels of the source.
+
+    All are kept if the labels show no word to be toxic.
+    """
     model = train_toxicity(docs, table(spark, source, "labels"))
+    if not model.odds:
+        return docs
     return score_toxicity(docs, model).where(f"toxicity < {TOXIC}").select(docs.columns)
 
 

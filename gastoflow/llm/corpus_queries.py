@@ -26,6 +26,8 @@ from gastoflow.operators.joins import bounded_broadcast
 
 #: Most labelled documents that are broadcast to mark them; more are joined by a shuffle.
 MARKED_DOCUMENTS = 2_000_000
+#: Documents at least this likely to be toxic count as toxic.
+TOXIC = 0.3
 
 
 def tokenizer_file(name: str) -> str:
@@ -61,7 +63,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     model = train_toxicity(docs, table(spark, source, "labels").where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_passages")
+        (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"), "toxic_passages")
 
 
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:

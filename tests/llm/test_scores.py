@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import corpus_pipeline
 from gastoflow.llm.chat_format import conversation_digests, escape, format_turns, read_turns, unescape
 from gastoflow.llm.compression_quality import score_quality, train_quality
 from gastoflow.llm.domain_score import score_domain
@@ -51,6 +52,21 @@ def test_no_labels_and_no_rows(spark):
     assert score_toxicity(docs.limit(0), ToxicityModel({})).count() == 0
 
 
+def test_toxic_documents_are_rejected_from_the_same_limit(spark, scratch_dir, monkeypatch):
+    docs, labels = corpus(spark, 40)
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline, "train_toxicity", lambda docs, labels: ToxicityModel({"bad.": 2.0}))
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda docs, model: docs.selectExpr("*", "doc_id / 100 AS toxicity"))
+    kept = {r["doc_id"] for r in corpus_pipeline.reject_toxic(spark, docs, scratch_dir).collect()}
+    assert kept == set(range(30))
+
+
+def test_without_labels_no_document_is_rejected(spark, scratch_dir):
+    docs, labels = corpus(spark, 10)
+    labels.limit(0).write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.reject_toxic(spark, docs, scratch_dir).count() == docs.count()
+
+
 def test_segments_equal_a_search_over_all_ranges():
     rng = random.Random(6)
     model = ToxicityModel({"bad.": 2.0, "worse.": 5.0})
