@@ -19,7 +19,9 @@ from gastoflow.llm.domain_score import score_domain
 from gastoflow.llm.exact_dedup import ascii_lower, exact_duplicates
 from gastoflow.llm.labelled import fold
 from gastoflow.llm.near_duplicates import near_duplicates
+from gastoflow.llm.packing import pack_documents
 from gastoflow.llm.repeated_passages import remove_repeats
+from gastoflow.llm.source_divergence import source_divergence
 from gastoflow.llm.token_counts import count_tokens
 from gastoflow.llm.toxic_passages import score_toxicity, train_toxicity
 from gastoflow.operators.joins import bounded_broadcast
@@ -101,3 +103,14 @@ def token_counts(spark: SparkSession, source: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, source: str) -> DataFrame:
     """Token ids of every document and their decoded text, as digests."""
     return round_trip_digests(documents(spark, source), tokenizer_file("byte_bpe_50k.json")).drop("text")
+
+
+def source_differences(spark: SparkSession, source: str) -> DataFrame:
+    """How the vocabulary of each source differs from the other sources of its language."""
+    return source_divergence(table(spark, source, "documents"))
+
+
+def packed_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Where each part of a document lies in training sequences of 1024 tokens."""
+    pieces = pack_documents(documents(spark, source), tokenizer_file("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
