@@ -33,7 +33,7 @@ WINDOW_TOKENS = 1_000_000
 #: Characters of a text that are encoded at a time.
 TEXT_CHARS = 500_000
 #: Places where the tokenizer always begins anew.
-BREAK = re.compile(r"(?= \S)|(?<=[^\S ])(?=\S)")
+BREAK = re.compile(r"(?= \S)|(?<=\S[^\S ])(?=\S)")
 
 
 @lru_cache(maxsize=2)
