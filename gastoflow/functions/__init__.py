@@ -1,33 +1 @@
-"""Column expressions: text cleaning, Brazilian number and date parsing, report formatting.
-
-Every function here returns a native Spark ``Column`` so that the work stays in
-whole-stage generated code; none of them evaluates Python per row.
-"""
-
-from gastoflow.functions.fmt import brl_currency, day_label, in_millions
-from gastoflow.functions.parse import (
-    amount_is_convertible,
-    date_is_convertible,
-    parse_amount,
-    parse_date,
-    parse_unsigned,
-    unsigned_is_convertible,
-)
-from gastoflow.functions.text import CI_COLLATION, ci, clean_text, is_blank, strip_spaces
-
-__all__ = [
-    "CI_COLLATION",
-    "amount_is_convertible",
-    "brl_currency",
-    "ci",
-    "clean_text",
-    "date_is_convertible",
-    "day_label",
-    "in_millions",
-    "is_blank",
-    "parse_amount",
-    "parse_date",
-    "parse_unsigned",
-    "strip_spaces",
-    "unsigned_is_convertible",
-]
+"""Column expressions on text, amounts and dates; no Python runs per row."""

@@ -317,11 +317,11 @@ def state_flow_matrix_of(legs: DataFrame, trips: DataFrame | None = None) -> Dat
     return ci_group(part, ["origem_uf", "destino_uf"], [ci_sum("n", "qtd_trechos", "bigint")])
 
 
-def international_legs_of(kept_leg_rows: DataFrame) -> DataFrame:
-    pais = strip_spaces("pais_destino")
-    abroad = kept_leg_rows.select(pais.alias("pais"), clean_text("meio_transporte").alias("meio")) \
+def international_legs_of(raw_legs: DataFrame, trips: DataFrame) -> DataFrame:
+    counts = kept_partials(trips, raw_legs, ["pais_destino", "meio_transporte"], {"n": F.count(F.lit(1))})
+    abroad = counts.select(strip_spaces("pais_destino").alias("pais"), clean_text("meio_transporte").alias("meio"), "n") \
         .where((F.col("pais") != "") & (ci(F.col("pais")) != ci(F.lit("Brasil"))))
-    return ci_group(abroad, ["pais", "meio"], [ci_count("qtd_trechos")])
+    return ci_group(abroad, ["pais", "meio"], [ci_sum("n", "qtd_trechos", "bigint")])
 
 
 def leg_chain_breaks_of(legs: DataFrame, bucket_size: int = 1024) -> DataFrame:
@@ -563,7 +563,8 @@ def state_flow_matrix(spark: SparkSession, source: str) -> DataFrame:
 
 def international_legs(spark: SparkSession, source: str) -> DataFrame:
     """Legs ending abroad, per destination country and mode."""
-    return international_legs_of(Feed.read(spark, source).kept_legs)
+    feed = Feed.read(spark, source)
+    return international_legs_of(feed.raw.trecho, feed.kept_trips)
 
 
 def leg_chain_breaks(spark: SparkSession, source: str) -> DataFrame:

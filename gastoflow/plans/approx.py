@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gastoflow.operators.collation import ci_count, ci_group
+from gastoflow.operators.collation import ci_count, ci_group, ci_sum
 from gastoflow.operators.ranking import top_k
 from gastoflow.operators.sketches import distinct_sketch, quantile_sketch_bigint
+from gastoflow.plans.questions import kept_partials
 from gastoflow.plans.silver import Feed
 
 AGENCY = "nome_orgao_superior"
@@ -39,15 +40,16 @@ def approx_trip_cost_quantiles_of(trips: DataFrame) -> DataFrame:
                           q(0.5).alias("p50"), q(0.9).alias("p90"), q(0.99).alias("p99"))
 
 
-def approx_top_destination_cities_of(legs: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent destination cities.
+def approx_top_destination_cities_of(legs: DataFrame, trips: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent destination cities among legs of kept trips.
 
     Counts come from the two-step collated aggregate, whose partial step keeps
     one counter per city spelling per task; with a bounded set of places that
     state is small, and the counts it returns are exact (zero error).
     """
     cities = legs.where(F.col("destino_cidade").isNotNull() & F.col("destino_uf").isNotNull())
-    counted = ci_group(cities, ["destino_cidade", "destino_uf"], [ci_count("qtd_aprox")], show="group")
+    counts = kept_partials(trips, cities, ["destino_cidade", "destino_uf"], {"n": F.count(F.lit(1))})
+    counted = ci_group(counts, ["destino_cidade", "destino_uf"], [ci_sum("n", "qtd_aprox", "bigint")], show="group")
     return top_k(counted, [F.desc("qtd_aprox"), F.asc("destino_cidade"), F.asc("destino_uf")], k)
 
 
@@ -63,4 +65,5 @@ def approx_trip_cost_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_top_destination_cities(spark: SparkSession, source: str) -> DataFrame:
     """Twenty most frequent leg destination cities."""
-    return approx_top_destination_cities_of(Feed.read(spark, source).legs)
+    feed = Feed.read(spark, source)
+    return approx_top_destination_cities_of(feed.legs_unfiltered, feed.kept_trips)

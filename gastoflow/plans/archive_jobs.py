@@ -97,7 +97,7 @@ def yearly_archive_load_into(spark: SparkSession, archives: DataFrame, warehouse
     if not paths:
         return spark.createDataFrame([], "ano int, table_name string, rows_loaded long")
     warehouse.publish(paths)
-    stored = warehouse.published()[1]
+    stored = warehouse.published().folders
     for table in RAW_TABLES:
         parts = " UNION ALL ".join(f"SELECT * FROM {warehouse.qualified(name)}" for name in sorted(stored)
                                    if name.startswith(f"{table}_"))

@@ -1,36 +1,23 @@
 """Accounting for raw rows: what the Silver build drops, and a quality profile of the feed.
 
-The profile has to know exact repeats, so it first collapses each raw table to its
-distinct rows with a copy count, evaluates every flag once per distinct row, and
-weights the counts by copies.  The dropped rows only need ids and reasons.
+The profile has to know exact repeats, so it flags every raw row, groups the rows by
+a digest and counts copies.  The counts are summed per trip id before the kept trips
+are looked up.  The dropped rows only need ids and reasons.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gastoflow.functions.text import is_blank
-from gastoflow.plans.silver import Feed, with_parent
+from gastoflow.functions.text import ci, is_blank
+from gastoflow.plans.silver import Feed, with_parent, with_parent_flag
 from gastoflow.plans.validation import negative_any, parsed_view, unconvertible_any
 from gastoflow.schemas import RAW_TABLES
 
 
-def distinct_with_copies(df: DataFrame) -> DataFrame:
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-
-
-def with_parent_flag(df: DataFrame, trips: DataFrame, flag: str = "__has_parent") -> DataFrame:
-    """All rows of ``df`` with a boolean: does a kept trip match the id?
-
-    A semi-join and an anti-join over the same inputs; Spark reuses the
-    shuffled inputs for the second join.
-    """
-    matched = with_parent(df, trips, "left_semi").withColumn(flag, F.lit(True))
-    unmatched = with_parent(df, trips, "left_anti").withColumn(flag, F.lit(False))
-    return matched.unionByName(unmatched)
-
-
 def _own_reason(table: str) -> Column:
     """Why a raw row is dropped by its own values (NULL otherwise), in order of precedence."""
     reason = F.when(is_blank("id_viagem"), F.lit("blank_id"))
@@ -41,17 +28,25 @@ def _own_reason(table: str) -> Column:
     return reason
 
 
-def _reason(table: str) -> Column:
-    """The reason a raw row is dropped (NULL when kept); missing parents come last."""
-    own = _own_reason(table)
-    return own if table == "raw_viagem" else own.when(~F.col("__has_parent"), F.lit("orphan"))
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's values, each with its length; null differs from the empty text."""
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.char_length(c), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]), 256)
 
 
-def _flagged(feed: Feed, table: str) -> DataFrame:
-    rows = distinct_with_copies(feed.raw.by_name()[table])
-    if table != "raw_viagem":
-        rows = with_parent_flag(rows, feed.kept_trips)
-    return parsed_view(rows.withColumn("__reason", _reason(table)), table)
+def _issue_counts(feed: Feed, table: str) -> DataFrame:
+    """Raw rows (``n``) and repeated ones (``repeats``) per reason to drop them and other flags."""
+    raw = feed.raw.by_name()[table]
+    flagged = parsed_view(raw, table).select(
+        "id_viagem", _own_reason(table).alias("reason"), F.coalesce(unconvertible_any(table), F.lit(False)).alias("unconvertible"),
+        F.coalesce(negative_any(table), F.lit(False)).alias("negative"), row_digest(raw.columns).alias("row"))
+    flags = ["id_viagem", "reason", "unconvertible", "negative"]
+    counts = flagged.groupBy(*flags, "row").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy(*flags).agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("repeats"))
+    if table == "raw_viagem":
+        return counts
+    trips = feed.kept_trips.select(ci("id_viagem").alias("key")).distinct().withColumn("found", F.lit(True))
+    orphan = F.when(F.col("found").isNull(), F.lit("orphan"))
+    return with_parent_flag(counts, trips, "found").withColumn("reason", F.coalesce("reason", orphan))
 
 
 def silver_dropped_rows_of(feed: Feed) -> DataFrame:
@@ -73,35 +68,20 @@ def silver_dropped_rows_of(feed: Feed) -> DataFrame:
                 orphans.select(F.lit("orphan").alias("reason"), "n"))
         parts.append(dropped.groupBy(F.lit(table).alias("table_name"), "reason")
                      .agg(F.sum("n").cast("bigint").alias("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def raw_quality_profile_of(feed: Feed) -> DataFrame:
     parts = []
     for table in RAW_TABLES:
-        rows = _flagged(feed, table)
-        kept = F.col("__reason").isNull()
-        issues = [
-            F.when(F.col("__reason").isin("blank_id", "blank_agency", "blank_type", "orphan"),
-                   F.struct(F.col("__reason").alias("issue"), F.col("__copies").alias("n"))),
-            F.when(unconvertible_any(table),
-                   F.struct(F.lit("unconvertible").alias("issue"), F.col("__copies").alias("n"))),
-            F.when(negative_any(table),
-                   F.struct(F.lit("negative").alias("issue"), F.col("__copies").alias("n"))),
-            F.when(F.col("__copies") > 1,
-                   F.struct(F.lit("exact_repeat").alias("issue"), (F.col("__copies") - 1).alias("n"))),
-        ]
-        found = rows.select(kept.alias("kept"), F.explode(
-            F.filter(F.array(*issues), lambda s: s.isNotNull())).alias("f"))
-        parts.append(found.groupBy(F.lit(table).alias("table_name"), F.col("f.issue").alias("issue"),
-                                   "kept").agg(F.sum("f.n").cast("bigint").alias("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        issue = lambda name, n: F.struct(name.alias("issue"), F.col(n).alias("rows"))
+        issues = F.array(issue(F.col("reason"), "n"), issue(F.when(F.col("unconvertible"), F.lit("unconvertible")), "n"),
+                         issue(F.when(F.col("negative"), F.lit("negative")), "n"), issue(F.lit("exact_repeat"), "repeats"))
+        found = _issue_counts(feed, table).select(F.col("reason").isNull().alias("kept"), F.inline(issues)) \
+            .where("issue IS NOT NULL AND rows > 0")
+        parts.append(found.groupBy(F.lit(table).alias("table_name"), "issue", "kept")
+                     .agg(F.sum("rows").cast("bigint").alias("rows")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def silver_dropped_rows(spark: SparkSession, source: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _applied_in_order() -> Column:
 
 def _folders(warehouse: Warehouse, table: str) -> list[str]:
     """The folders that hold the rows of ``table``, one for each run."""
-    return [folder for name, folder in warehouse.published()[1].items() if name.startswith(f"{table}_run_")]
+    return [folder for name, folder in warehouse.published().folders.items() if name.startswith(f"{table}_run_")]
 
 
 def delivered(warehouse: Warehouse, table: str) -> DataFrame:
@@ -92,7 +92,7 @@ def _current_trips(applied: DataFrame, trips: DataFrame) -> DataFrame:
 
 def _define_silver(warehouse: Warehouse) -> None:
     """Create the four Silver views over the published folders."""
-    current = warehouse.published()[1]["current_trips"]
+    current = warehouse.published().folders["current_trips"]
     same_trip = f"collate(r.id_viagem, '{CI_COLLATION}') = collate(c.id_viagem, '{CI_COLLATION}')"
     for table in SILVER_OF_RAW.values():
         rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in _folders(warehouse, table))

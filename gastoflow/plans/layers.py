@@ -7,11 +7,15 @@ that fails before that leaves the published tables exactly as they were, a
 rerun publishes a complete new set (no duplicates), and no job ever deletes
 data.  Tables are external Parquet tables in one catalog database per warehouse;
 a new session registers them from the newest file.  One job publishes at a time.
+
+That file may also say which input each table was built from, so that a job can
+tell whether a stored table is still current.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +23,13 @@ from pyspark.sql import functions as F
 
 from gastoflow.session import new_run_id, source_tag, warehouse_root
 
-PUBLICATION = "number long, folders map<string, string>"
+PUBLICATION = "number long, folders map<string, string>, inputs map<string, string>"
+
+
+class Publication(NamedTuple):
+    number: int
+    folders: dict[str, str]
+    inputs: dict[str, str]
 
 
 class Warehouse:
@@ -28,7 +38,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        self._register(self.published()[1])
+        self._register(self.published().folders)
 
     @classmethod
     def for_source(cls, spark: SparkSession, source: str) -> Warehouse:
@@ -47,21 +57,26 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def published(self) -> tuple[int, dict[str, str]]:
-        """The number of the newest publication (0 before the first) and the folder of every table."""
+    def published(self) -> Publication:
+        """The newest publication; number 0 before the first."""
         try:
             log = self.spark.read.schema(PUBLICATION).parquet(f"{self.root}/published")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return 0, {}
+            return Publication(0, {}, {})
         newest = log.orderBy(F.desc("number")).first()
-        return (newest["number"], newest["folders"]) if newest else (0, {})
+        return Publication(newest["number"], newest["folders"], newest["inputs"] or {}) if newest else Publication(0, {}, {})
+
+    def publish(self, paths: Mapping[str, str], inputs: Mapping[str, str] | None = None) -> None:
+        """Make the given folders the current versions of their tables, all at once.
 
-    def publish(self, paths: Mapping[str, str]) -> None:
-        """Make the given folders the current versions of their tables, all at once."""
-        number, folders = self.published()
-        entry = self.spark.createDataFrame([(number + 1, {**folders, **paths})], PUBLICATION)
+        ``inputs`` names what the tables were built from; a table published
+        without it counts as built from something unknown.
+        """
+        last = self.published()
+        known = {table: name for table, name in last.inputs.items() if table not in paths} | dict(inputs or {})
+        entry = self.spark.createDataFrame([(last.number + 1, {**last.folders, **paths}, known)], PUBLICATION)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/published")
         self._register(paths)
 

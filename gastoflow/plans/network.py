@@ -15,19 +15,23 @@ from pyspark.sql import functions as F
 from gastoflow.functions.text import ci
 from gastoflow.operators.graph import connected_components, pagerank
 from gastoflow.operators.materialize import materialize
+from gastoflow.plans.questions import kept_partials
 from gastoflow.plans.silver import Feed
 
 ENDS = {"o": ("origem_cidade", "origem_uf"), "d": ("destino_cidade", "destino_uf")}
 
 
-def city_graph(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def city_graph(legs: DataFrame, trips: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Nodes (``id``, ``cidade``, ``uf``) and weighted directed edges (``src``, ``dst``, ``w``).
 
+    Only legs of ``trips`` count, or all if there are none given.
+
     Node ids are the shown label ``cidade/uf``.
     """
     usable = legs.where(F.col("origem_cidade").isNotNull() & F.col("origem_uf").isNotNull()
                         & F.col("destino_cidade").isNotNull() & F.col("destino_uf").isNotNull())
-    pairs = usable.groupBy(*ENDS["o"], *ENDS["d"]).agg(F.count(F.lit(1)).alias("w"))
+    ends = [*ENDS["o"], *ENDS["d"]]
+    pairs = kept_partials(trips, usable, ends, {"w": F.count(F.lit(1))}).groupBy(*ends).agg(F.sum("w").alias("w"))
     pairs = materialize(pairs)
     spellings = pairs.select(F.col("origem_cidade").alias("cidade"), F.col("origem_uf").alias("uf")) \
         .unionByName(pairs.select(F.col("destino_cidade").alias("cidade"),
@@ -47,23 +51,25 @@ def city_graph(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(nodes), materialize(edges)
 
 
-def city_travel_components_of(legs: DataFrame) -> DataFrame:
-    nodes, edges = city_graph(legs)
+def city_travel_components_of(legs: DataFrame, trips: DataFrame | None = None) -> DataFrame:
+    nodes, edges = city_graph(legs, trips)
     comps = connected_components(nodes.select("id"), edges)
     return nodes.join(comps, "id").select("cidade", "uf", F.col("component").alias("componente"))
 
 
-def city_travel_rank_of(legs: DataFrame) -> DataFrame:
-    nodes, edges = city_graph(legs)
+def city_travel_rank_of(legs: DataFrame, trips: DataFrame | None = None) -> DataFrame:
+    nodes, edges = city_graph(legs, trips)
     ranks = pagerank(nodes.select("id"), edges)
     return nodes.join(ranks, "id").select("cidade", "uf", "rank")
 
 
 def city_travel_components(spark: SparkSession, source: str) -> DataFrame:
     """Connected networks of cities linked by trip legs."""
-    return city_travel_components_of(Feed.read(spark, source).legs)
+    feed = Feed.read(spark, source)
+    return city_travel_components_of(feed.legs_unfiltered, feed.kept_trips)
 
 
 def city_travel_rank(spark: SparkSession, source: str) -> DataFrame:
     """PageRank of cities in the leg network, links weighted by leg counts."""
-    return city_travel_rank_of(Feed.read(spark, source).legs)
+    feed = Feed.read(spark, source)
+    return city_travel_rank_of(feed.legs_unfiltered, feed.kept_trips)

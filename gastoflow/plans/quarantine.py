@@ -16,15 +16,13 @@ from gastoflow.functions.text import ci, clean_text, strip_spaces
 from gastoflow.plans.layers import Warehouse
 from gastoflow.plans.silver import (
     conform,
-    kept_leg_rows,
-    kept_payment_rows,
-    kept_ticket_rows,
     kept_trip_rows,
     type_legs,
     type_payments,
     type_tickets,
     type_trips,
-    with_parent,
+    usable_rows,
+    with_parent_flag,
 )
 from gastoflow.plans.validation import negative_any, parsed_view, too_long_any, unconvertible_any
 from gastoflow.functions.parse import parse_unsigned
@@ -80,24 +78,21 @@ def quarantine_load(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -
     good_trips = trips.where(F.size("__rules") == 0).drop("__rules")
     quarantined = [_quarantine_rows(trips, "raw_viagem")]
 
-    def children(kept: DataFrame, table: str, extra: list[Column] = ()) -> DataFrame:
-        has_good = with_parent(kept, good_trips, "left_semi").withColumn("__good", F.lit(True))
-        no_good = with_parent(kept, good_trips, "left_anti").withColumn("__good", F.lit(False))
-        flagged = has_good.unionByName(no_good)
-        return _with_rules(flagged, table,
-                           [*extra, F.when(~F.col("__good"), F.lit("parent_quarantined"))]).drop("__good")
-
-    payments = children(kept_payment_rows(raw.pagamento, kept_trips), "raw_pagamento")
-    tickets = children(kept_ticket_rows(raw.passagem, kept_trips), "raw_passagem")
-    legs_kept = kept_leg_rows(raw.trecho, kept_trips).withColumn(
-        "__seq", parse_unsigned("sequencia_trecho"))
-    seq_groups = ci_group(legs_kept.where(F.col("__seq").isNotNull()), ["id_viagem"], [ci_count("n")],
-                          exact_keys=["__seq"], show="group") \
-        .where(F.col("n") > 1).select(F.col("id_viagem").alias("__dup_id"), F.col("__seq").alias("__dup_seq"))
-    legs_joined = legs_kept.join(seq_groups, (ci(legs_kept["id_viagem"]) == ci(seq_groups["__dup_id"]))
-                                 & (legs_kept["__seq"] == seq_groups["__dup_seq"]), "left")
-    legs = children(legs_joined, "raw_trecho",
-                    [F.when(F.col("__dup_id").isNotNull(), F.lit("unique_sequence"))]) \
+    # one row per trip id: is one of its trips good?
+    parents = trips.groupBy(ci("id_viagem").alias("key")).agg(F.bool_or(F.size("__rules") == 0).alias("__good"))
+
+    def children(table: str, rows: DataFrame, extra: list[Column] = ()) -> DataFrame:
+        flagged = with_parent_flag(usable_rows(rows, table), parents, "__good").where(F.col("__good").isNotNull())
+        return _with_rules(flagged, table, [*extra, F.when(~F.col("__good"), F.lit("parent_quarantined"))]).drop("__good")
+
+    payments, tickets = children("raw_pagamento", raw.pagamento), children("raw_passagem", raw.passagem)
+    # a trip's legs are kept or dropped together, so repeated sequences are found before the trip is looked up
+    numbered = raw.trecho.withColumn("__seq", parse_unsigned("sequencia_trecho"))
+    repeated = ci_group(numbered.where(F.col("__seq").isNotNull()), ["id_viagem"], [ci_count("n")], exact_keys=["__seq"],
+                        show="group").where(F.col("n") > 1).select(F.col("id_viagem").alias("__dup_id"), F.col("__seq").alias("__dup_seq"))
+    numbered = numbered.join(repeated, (ci(numbered["id_viagem"]) == ci(repeated["__dup_id"]))
+                             & (numbered["__seq"] == repeated["__dup_seq"]), "left")
+    legs = children("raw_trecho", numbered, [F.when(F.col("__dup_id").isNotNull(), F.lit("unique_sequence"))]) \
         .drop("__dup_id", "__dup_seq", "__seq")
 
     payments, tickets, legs = (materialize(x) for x in (payments, tickets, legs))

@@ -7,7 +7,7 @@ catalog, so a failed run leaves the published Silver untouched.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,45 +16,61 @@ from gastoflow.plans import questions as q
 from gastoflow.plans.layers import Warehouse, count_rows
 from gastoflow.plans.silver import TYPERS, Feed, conform
 from gastoflow.plans.validation import ValidationError, key_rule_violations, row_rule_observed
-from gastoflow.schemas import SILVER_OF_RAW
+from gastoflow.schemas import SILVER_OF_RAW, SILVER_TABLES
 from gastoflow.session import new_run_id
-from gastoflow.sources.raw import RawTables, read_archives, read_raw
+from gastoflow.sources.raw import RawTables, raw_state, read_archives, read_raw
 
 GOLD_TABLE = "gold_pagamentos_por_orgao"
 GOLD_VIEW = "vw_gold_pagamentos_por_orgao"
+#: The Silver tables that Gold reads.
+GOLD_SILVER = ("silver_viagem", "silver_pagamento")
 
 
-def silver_refresh_from(spark: SparkSession, raw: RawTables, warehouse: Warehouse) -> DataFrame:
-    """Build, validate and publish the four Silver tables; return rows written per table.
+def silver_refresh_from(spark: SparkSession, raw: RawTables, warehouse: Warehouse,
+                        tables: Iterable[str] = SILVER_TABLES, inputs: Mapping[str, str] | None = None) -> DataFrame:
+    """Build, validate and publish Silver tables; return rows written per table.
 
     Each table is written once to a new, unpublished version folder.  The
     row-level rules (ranges, required values, widths, conversions) are counted
     by an ``Observation`` in that same pass; the key and reference rules then
     run on the written tables, reading id columns only.  The new versions are
     published only when every rule holds; otherwise ``ValidationError`` is
-    raised and the published Silver stays as it was.
+    raised and the published Silver stays as it was.  Without trips among
+    ``tables``, their children are checked against the published ones.
     """
     feed = Feed(raw)
     run_id = new_run_id()
     staged: dict[str, str] = {}
     observed: dict[str, Observation] = {}
     for raw_table, table in SILVER_OF_RAW.items():
+        if table not in tables:
+            continue
         obs = Observation(f"silver_rules_{table}_{run_id}")
         checked = row_rule_observed(feed.kept(raw_table), raw_table, obs)
         staged[table] = warehouse.write_version(conform(TYPERS[table](checked), table), table, run_id)
         observed[table] = obs
     written = {t: spark.read.parquet(p) for t, p in staged.items()}
+    if "silver_viagem" not in written:
+        written["silver_viagem"] = warehouse.table("silver_viagem")
     broken = [f"{t}.{rule}={n}" for t, obs in observed.items() for rule, n in obs.get.items() if n]
     broken += [f"{t}.{rule}={n}" for t, rule, n in key_rule_violations(written) if n]
     if broken:
         raise ValidationError("Silver integrity rules broken: " + ", ".join(broken))
-    warehouse.publish(staged)
+    warehouse.publish(staged, inputs)
     return count_rows(spark, staged, "rows_written")
 
 
+def silver_inputs(spark: SparkSession, source: str, tables: Iterable[str]) -> dict[str, str]:
+    """What each Silver table would be built from now: its Raw files and, for children, those of the trips."""
+    raw_of = {silver: raw for raw, silver in SILVER_OF_RAW.items()}
+    trips = raw_state(spark, source, "raw_viagem")
+    return {t: trips if t == "silver_viagem" else f"{trips} {raw_state(spark, source, raw_of[t])}" for t in tables}
+
+
 def silver_refresh(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild Silver from the Raw tables of ``source`` in one validated run."""
-    return silver_refresh_from(spark, read_raw(spark, source), Warehouse.for_source(spark, source))
+    inputs = silver_inputs(spark, source, SILVER_TABLES)
+    return silver_refresh_from(spark, read_raw(spark, source), Warehouse.for_source(spark, source), inputs=inputs)
 
 
 def _catalog_silver(warehouse: Warehouse, table: str) -> str:
@@ -92,21 +108,28 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return warehouse.table(GOLD_TABLE)
 
 
-def _current_silver(spark: SparkSession, source: str) -> Warehouse:
-    """The source's warehouse, its Silver tables rebuilt from Raw as it is now."""
-    silver_refresh(spark, source)
-    return Warehouse.for_source(spark, source)
+def _current_silver(spark: SparkSession, source: str, tables: Iterable[str]) -> Warehouse:
+    """The source's warehouse, in which the given Silver tables follow Raw as it is now.
+
+    Only tables whose Raw files have changed since they were built are rebuilt;
+    the others keep their version until the next ``silver_refresh``.
+    """
+    warehouse, now = Warehouse.for_source(spark, source), silver_inputs(spark, source, tables)
+    built = warehouse.published().inputs
+    stale = {table: state for table, state in now.items() if built.get(table) != state}
+    if stale:
+        silver_refresh_from(spark, read_raw(spark, source), warehouse, stale, stale)
+    return warehouse
 
 
 def gold_payments_by_agency(spark: SparkSession, source: str) -> DataFrame:
     """Payments per trip agency, published as a snapshot table and a view over Silver."""
-    warehouse = _current_silver(spark, source)
-    return publish_gold(spark, warehouse)
+    return publish_gold(spark, _current_silver(spark, source, GOLD_SILVER))
 
 
 def top_paying_agencies(spark: SparkSession, source: str) -> DataFrame:
     """Ten agencies with the largest total paid, read through the Gold view."""
-    warehouse = _current_silver(spark, source)
+    warehouse = _current_silver(spark, source, GOLD_SILVER)
     if not spark.catalog.tableExists(warehouse.qualified(GOLD_VIEW)):
         publish_gold(spark, warehouse)
     return q.top_paying_agencies_of(spark.table(warehouse.qualified(GOLD_VIEW)))

@@ -48,6 +48,23 @@ def with_parent(child: DataFrame, trips: DataFrame, how: str = "left_semi", same
     return child.join(keys, matches, how)
 
 
+def usable_rows(rows: DataFrame, raw_table: str) -> DataFrame:
+    """Raw rows that their own values allow into Silver, whether they have a trip or not."""
+    if raw_table == "raw_viagem":
+        return kept_trip_rows(rows)
+    return rows.where(~is_blank("tipo_pagamento")) if raw_table == "raw_pagamento" else rows
+
+
+def with_parent_flag(child: DataFrame, parents: DataFrame, flag: str) -> DataFrame:
+    """All child rows with what ``parents`` says in ``flag`` about their trip (null: no such trip).
+
+    ``parents`` has one row per trip, with its collated id as ``key``; one join
+    answers every question about the trip.
+    """
+    return child.join(parents.select(F.col("key").alias("__key"), flag), ci(child["id_viagem"]) == F.col("__key"), "left") \
+        .drop("__key")
+
+
 def kept_payment_rows(raw_pagamento: DataFrame, trips: DataFrame) -> DataFrame:
     return with_parent(raw_pagamento.where(~is_blank("tipo_pagamento")), trips)
 
@@ -224,44 +241,41 @@ class Feed:
         }[table]
 
 
-def _gated(spark: SparkSession, feed: Feed, table: str, fail: bool) -> DataFrame:
-    """The Silver rows of ``table`` if they pass every integrity rule.
+def _checked(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """The Silver rows of ``table``; the job fails (``ValidationError``) if one breaks an integrity rule.
 
-    Otherwise the job fails (``ValidationError``) when ``fail`` is set, or
-    returns no rows.  The rows are built and stored once; the row-level rules are
-    counted in that pass and the key rule on the stored ids.  The join that
-    keeps children of kept trips leaves none without a trip.
+    The rows are built and stored once; the row-level rules are counted in that
+    pass and the key rule on the stored ids.  The join that keeps children of
+    kept trips leaves none without a trip.
     """
     from gastoflow.plans.validation import KEY_RULES, ValidationError, repeated_keys, row_rule_observed
     raw_table = next(raw for raw, silver in SILVER_OF_RAW.items() if silver == table)
-    observed = Observation()
-    rows = materialize(conform(TYPERS[table](row_rule_observed(feed.kept(raw_table), raw_table, observed)), table))
+    kept, observed = Feed.read(spark, source).kept(raw_table), Observation()
+    rows = materialize(conform(TYPERS[table](row_rule_observed(kept, raw_table, observed)), table))
     broken = [rule for rule, n in observed.get.items() if n]
     if table in KEY_RULES and not repeated_keys(rows, table).isEmpty():
         broken.append(KEY_RULES[table][0])
-    if not broken:
-        return rows
-    if fail:
+    if broken:
         raise ValidationError("Silver integrity rules broken: " + ", ".join(f"{table}.{rule}" for rule in broken))
-    return spark.createDataFrame([], SILVER_SCHEMAS[table])
+    return rows
 
 
 def silver_trips(spark: SparkSession, source: str) -> DataFrame:
-    """Typed trips; no rows when a kept trip breaks an integrity rule."""
-    return _gated(spark, Feed.read(spark, source), "silver_viagem", fail=False)
+    """Typed trips; fails when a kept trip breaks an integrity rule."""
+    return _checked(spark, source, "silver_viagem")
 
 
 def silver_payments(spark: SparkSession, source: str) -> DataFrame:
     """Typed payments of kept trips with surrogate ids; fails when a kept one breaks a rule."""
-    return _gated(spark, Feed.read(spark, source), "silver_pagamento", fail=True)
+    return _checked(spark, source, "silver_pagamento")
 
 
 def silver_tickets(spark: SparkSession, source: str) -> DataFrame:
     """Typed outbound tickets of kept trips with surrogate ids; fails when a kept one breaks a rule."""
-    return _gated(spark, Feed.read(spark, source), "silver_passagem", fail=True)
+    return _checked(spark, source, "silver_passagem")
 
 
 def silver_legs(spark: SparkSession, source: str) -> DataFrame:
     """Typed legs of kept trips with surrogate ids; fails when two kept legs share a
     (trip, sequence) or a kept leg breaks another rule."""
-    return _gated(spark, Feed.read(spark, source), "silver_trecho", fail=True)
+    return _checked(spark, source, "silver_trecho")

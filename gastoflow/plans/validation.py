@@ -34,9 +34,9 @@ from gastoflow.functions.parse import (
     date_from_text,
     unsigned_from_text,
 )
-from gastoflow.functions.text import clean_text, strip_spaces
+from gastoflow.functions.text import ci, clean_text, strip_spaces
 from gastoflow.operators.collation import ci_count, ci_group
-from gastoflow.plans.silver import Feed, with_parent
+from gastoflow.plans.silver import Feed, usable_rows, with_parent
 from gastoflow.schemas import (
     AMOUNT_COLUMNS,
     DATE_COLUMNS,
@@ -95,10 +95,10 @@ def leg_sequence_violations_of(feed: Feed) -> DataFrame:
     return grouped.where(F.col("rows") > 1).select("id_viagem", "sequencia_trecho", "rows")
 
 
-def foreign_key_violation_count(feed: Feed, table: str) -> DataFrame:
-    """Kept child rows of ``table`` with no kept trip (one row: ``violations``)."""
-    orphans = with_parent(feed.silver(table), feed.trips, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("violations"))
+def orphan_count(child: DataFrame, trips: DataFrame) -> DataFrame:
+    """Rows of ``child`` without a trip (one row: ``n``); each id is looked up once, however often it occurs."""
+    ids = child.groupBy("id_viagem").agg(F.count(F.lit(1)).alias("rows"))
+    return with_parent(ids, trips, "left_anti").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"))
 
 
 # -- row-local rules ---------------------------------------------------------
@@ -227,7 +227,7 @@ def _required_missing(raw_table: str) -> Column:
         missing.append(clean_text("nome_orgao_superior").isNull())
     if raw_table == "raw_pagamento":
         missing.append(strip_spaces("tipo_pagamento").isNull())
-    return _or(missing)
+    return _or_all(missing)
 
 
 def row_breaches(raw_table: str) -> dict[str, Column]:
@@ -236,51 +236,38 @@ def row_breaches(raw_table: str) -> dict[str, Column]:
             "max_length": too_long_any(raw_table), "convertible": unconvertible_any(raw_table)}
 
 
-def _row_local_counts(feed: Feed, raw_table: str) -> DataFrame:
-    """One aggregation over the kept rows of a table: counts for four row rules."""
-    table = SILVER_OF_RAW[raw_table]
-    counts = parsed_view(feed.kept(raw_table), raw_table).agg(
-        *[F.count_if(breach).alias(rule) for rule, breach in row_breaches(raw_table).items()],
-    )
-    rules = ["non_negative", "not_null", "max_length", "convertible"]
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(r).alias("rule"),
-                 F.col(r).cast("bigint").alias("violations")) for r in rules
-    ])).alias("s")).select("s.*")
-
+def rule_violations(feed: Feed, raw_table: str) -> DataFrame:
+    """Offending rows per rule of one Silver table (``table_name``, ``rule``, ``violations``).
 
-def _or(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
-
-
-def validation_report_of(feed: Feed, tables: Iterable[str] | None = None) -> DataFrame:
-    wanted = list(tables) if tables else list(RULES_BY_TABLE)
-    parts = []
-    for raw_table, table in SILVER_OF_RAW.items():
-        if table not in wanted:
-            continue
-        parts.append(_row_local_counts(feed, raw_table))
-        rules = RULES_BY_TABLE[table]
-        if "primary_key" in rules:
-            parts.append(trip_key_violations_of(feed).agg(
-                F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))
-                .select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"),
-                        "violations"))
-        if "unique_sequence" in rules:
-            parts.append(leg_sequence_violations_of(feed).agg(
-                F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))
-                .select(F.lit(table).alias("table_name"), F.lit("unique_sequence").alias("rule"),
-                        "violations"))
-        if "foreign_key" in rules:
-            parts.append(foreign_key_violation_count(feed, table).select(
-                F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"),
-                F.col("violations").cast("bigint").alias("violations")))
-    report = _union(parts)
-    return report.select("table_name", "rule", "violations",
-                         (F.col("violations") == 0).alias("passed"))
+    Rows and breaches are counted per trip id and key first, so a trip that owns
+    many rows is one, and only these counts meet the kept trips, in a single join
+    for all rules.  That join leaves no row without a trip: ``foreign_key`` is 0
+    here, and stored tables are checked by ``key_rule_violations``.
+    """
+    table = SILVER_OF_RAW[raw_table]
+    key_rule, key_columns = KEY_RULES.get(table, (None, []))
+    keys = [f"__v_{c}" for c in key_columns]
+    breaches = row_breaches(raw_table)
+    counts = parsed_view(usable_rows(feed.raw.by_name()[raw_table], raw_table), raw_table) \
+        .groupBy("id_viagem", *keys).agg(F.count(F.lit(1)).alias("rows"),
+                                         *[F.count_if(breach).alias(rule) for rule, breach in breaches.items()])
+    if table != "silver_viagem":
+        counts = with_parent(counts, feed.kept_trips)
+    if key_rule:
+        summed = counts.groupBy(ci("id_viagem").alias("id"), *keys) \
+            .agg(*[F.sum(c).alias(c) for c in ("rows", *breaches)])
+        repeated = (F.col("rows") > 1) & ~_or_all([F.col(k).isNull() for k in keys])
+        counts = summed.withColumn(key_rule, F.when(repeated, F.col("rows")).otherwise(0))
+    found = {rule: F.lit(0) if rule == "foreign_key" else F.coalesce(F.sum(rule), F.lit(0)) for rule in RULES_BY_TABLE[table]}
+    totals = counts.agg(*[n.cast("bigint").alias(rule) for rule, n in found.items()])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(rule).alias("violations"))
+        for rule in found])))
+
+
+def validation_report_of(feed: Feed) -> DataFrame:
+    report = _union([rule_violations(feed, raw_table) for raw_table in SILVER_OF_RAW])
+    return report.withColumn("passed", F.col("violations") == 0)
 
 
 def row_rule_observed(kept: DataFrame, raw_table: str, observation) -> DataFrame:
@@ -304,34 +291,17 @@ def repeated_keys(rows: DataFrame, table: str, within: tuple[str, ...] = ()) ->
 
 
 def key_rule_violations(silver: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
-    """(table, rule, violations) for the key and reference rules over built Silver tables."""
+    """(table, rule, violations) for the key and reference rules over built Silver tables, trips among them."""
     trips = silver["silver_viagem"].select("id_viagem")
     parts = [repeated_keys(silver[table], table).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"))
-             .select(F.lit(table).alias("t"), F.lit(rule).alias("r"), "n") for table, (rule, _) in KEY_RULES.items()]
+             .select(F.lit(table).alias("t"), F.lit(rule).alias("r"), "n") for table, (rule, _) in KEY_RULES.items() if table in silver]
     for table in ("silver_pagamento", "silver_passagem", "silver_trecho"):
-        orphans = with_parent(silver[table].select("id_viagem"), trips, "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("n"))
-                     .select(F.lit(table).alias("t"), F.lit("foreign_key").alias("r"), "n"))
+        if table in silver:
+            parts.append(orphan_count(silver[table], trips).select(
+                F.lit(table).alias("t"), F.lit("foreign_key").alias("r"), "n"))
     return [(r["t"], r["r"], int(r["n"])) for r in _union(parts).collect()]
 
 
-def broken_rules(feed: Feed, tables: Iterable[str] | None = None) -> list:
-    """The failing (table, rule, violations) rows of the report.
-
-    The report is at most 21 rows, so collecting it is cheap; the row-level
-    work runs on the executors.
-    """
-    return [r for r in validation_report_of(feed, tables).collect() if not r["passed"]]
-
-
-def require_valid(feed: Feed, tables: Iterable[str] | None = None) -> None:
-    """Raise ``ValidationError`` listing every broken rule; return quietly otherwise."""
-    broken = broken_rules(feed, tables)
-    if broken:
-        detail = ", ".join(f"{r['table_name']}.{r['rule']}={r['violations']}" for r in broken)
-        raise ValidationError(f"Silver integrity rules broken: {detail}")
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -386,4 +356,3 @@ def orphan_child_rows(spark: SparkSession, source: str) -> DataFrame:
         parts.append(orphans.groupBy("id_viagem").agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(table).alias("table_name"), "id_viagem", "rows"))
     return _union(parts)
-

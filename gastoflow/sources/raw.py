@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gastoflow.schemas import RAW_TABLES, raw_column_names, raw_schema
 
@@ -40,6 +41,18 @@ def read_raw(spark: SparkSession, folder: str) -> RawTables:
                      frames["raw_passagem"], frames["raw_trecho"])
 
 
+def raw_state(spark: SparkSession, folder: str, table: str) -> str:
+    """A short text that changes when files of a Raw table are added, replaced or removed.
+
+    It covers every file's path, size and time of writing; no data is read.
+    """
+    files = spark.read.schema(raw_schema(table)).parquet(f"{folder.rstrip('/')}/{table}.parquet").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    each = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(20, 0)")
+    found = files.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum(each), F.lit(0)).cast("string").alias("hash")).first()
+    return f"{table}:{found['files']}:{found['hash']}"
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The landing table of delivered ZIP archives."""
     return spark.read.parquet(f"{folder.rstrip('/')}/landing_archives.parquet")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gastoflow.functions.parse import parse_amount
 from gastoflow.operators.graph import connected_components
+from gastoflow.plans.layers import Warehouse
 from gastoflow.plans.refresh import gold_payments_by_agency, silver_refresh, top_paying_agencies
+from gastoflow.plans.validation import ValidationError
 from gastoflow.schemas import RAW_TABLES
 from gastoflow.sources.archives import iter_member_records
 
@@ -41,6 +43,20 @@ def test_gold_follows_a_new_payment(spark, raw_copy):
     assert after[top[0]] in list(top_paying_agencies(spark, folder).first())
 
 
+def test_gold_reads_trips_and_payments_only(spark, raw_copy):
+    """A repeated leg, which Silver rejects, changes nothing; unchanged tables are not built again."""
+    folder, write = raw_copy
+    write(folder, lambda name, df: df.unionByName(df.where("sequencia_trecho <> ''").limit(1)) if name == "raw_trecho" else df)
+    with pytest.raises(ValidationError):
+        silver_refresh(spark, folder)
+    first = sorted(map(tuple, gold_payments_by_agency(spark, folder).collect()))
+    assert first and top_paying_agencies(spark, folder).count() == min(10, len(first))
+    built = Warehouse.for_source(spark, folder).published().folders
+    assert sorted(map(tuple, gold_payments_by_agency(spark, folder).collect())) == first
+    again = Warehouse.for_source(spark, folder).published().folders
+    assert {t for t in built if built[t] != again[t]} == {"gold_pagamentos_por_orgao"}
+
+
 def test_a_table_without_rows_is_counted(spark, raw_copy):
     folder, write = raw_copy
     write(folder, lambda name, df: df.limit(0) if name == "raw_passagem" else df)

@@ -11,7 +11,7 @@ import pytest
 
 from gastoflow.plans import questions as q
 from gastoflow.plans.silver import Feed
-from gastoflow.plans.validation import ValidationError, require_valid
+from gastoflow.plans.validation import validation_report_of
 from gastoflow.schemas import raw_column_names
 from gastoflow.sources.raw import RawTables
 
@@ -94,8 +94,15 @@ def test_silver_children_keep_only_rows_of_kept_trips(feed):
     assert sorted(r["id_viagem"] for r in feed.legs.collect()) == ["001", "001", "002", "003", "003"]
 
 
-def test_golden_rows_pass_the_gate(feed):
-    require_valid(feed)
+def broken_rules(feed):
+    """The failing (table, rule) pairs; the report always lists all 21."""
+    report = validation_report_of(feed).collect()
+    assert len({(r["table_name"], r["rule"]) for r in report}) == len(report) == 21
+    return {(r["table_name"], r["rule"]) for r in report if not r["passed"]}
+
+
+def test_golden_rows_break_no_rule(feed):
+    assert not broken_rules(feed)
 
 
 def test_answers(feed):
@@ -146,13 +153,29 @@ BREAKING_CHANGES = {
 }
 
 
+BROKEN_RULES = {
+    "second trip 001": ("silver_viagem", "primary_key"),
+    "second trip '001 '": ("silver_viagem", "primary_key"),
+    "second leg (001, 1)": ("silver_trecho", "unique_sequence"),
+    "negative per diem": ("silver_viagem", "non_negative"),
+    "negative payment": ("silver_pagamento", "non_negative"),
+    "negative fare": ("silver_passagem", "non_negative"),
+    "negative fee": ("silver_passagem", "non_negative"),
+    "negative per-diem count": ("silver_trecho", "non_negative"),
+    "21-character id": ("silver_viagem", "max_length"),
+    "amount abc": ("silver_viagem", "convertible"),
+    "amount too large": ("silver_viagem", "convertible"),
+    "impossible date": ("silver_viagem", "convertible"),
+    "negative sequence": ("silver_trecho", "convertible"),
+}
+
+
 @pytest.mark.parametrize("case", sorted(BREAKING_CHANGES))
-def test_each_rule_breach_fails_the_gate(spark, case):
-    with pytest.raises(ValidationError):
-        require_valid(feed_of(spark, **BREAKING_CHANGES[case]))
+def test_each_breach_is_reported_under_its_rule(spark, case):
+    assert broken_rules(feed_of(spark, **BREAKING_CHANGES[case])) == {BROKEN_RULES[case]}
 
 
 def test_unchecked_negative_amounts_load(spark):
     trips = TRIPS + [dict(TRIPS[0], id_viagem="020", valor_passagens="-1,00", valor_devolucao="-1,00",
                           valor_outros_gastos="-1,00")]
-    require_valid(feed_of(spark, trips=trips))
+    assert not broken_rules(feed_of(spark, trips=trips))

@@ -141,10 +141,10 @@ def test_silver_builds_on_rows_that_break_rules(spark):
     import os
     from gastoflow.plans import silver
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    assert silver.silver_trips(spark, odd).count() == 0
     assert silver.silver_payments(spark, odd).count() > 0
-    with pytest.raises(ValidationError):
-        silver.silver_legs(spark, odd)
+    for job in (silver.silver_trips, silver.silver_legs):
+        with pytest.raises(ValidationError):
+            job(spark, odd)
 
 
 def test_streamed_totals_and_leg_rows_agree_with_the_batch_load(spark, sf001, scratch_dir):

@@ -59,6 +59,14 @@ def test_no_cartesian_or_nested_loop_joins(spark, sf001):
             assert bad not in plan, (name, bad)
 
 
+def test_children_meet_their_trips_once(spark, sf001):
+    """All rules of a child table share one join with the trips."""
+    from gastoflow.plans import audit, validation
+    for job in (validation.silver_validation_report, audit.raw_quality_profile):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join ") == 3, job.__name__
+
+
 def test_a_long_trip_is_split_over_tasks(spark, sf001):
     lines = plan_of(analytics.leg_chain_breaks(spark, sf001)).splitlines()
     window = next(i for i, line in enumerate(lines) if "Window [min(as_next" in line)
