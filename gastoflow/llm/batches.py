@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+#: Which byte values are ASCII white space.
+SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Rows whose texts and results are held as Python objects at a time.
 SLICE_ROWS = 1000
 
@@ -45,6 +47,25 @@ def utf8_blocks(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[
         first = last
 
 
+def text_pieces(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``utf8_blocks``, but longer texts come in several pieces, each a block with one row.
+
+    They are cut after ASCII white space only, so no word is cut; a text without
+    any stays whole.
+    """
+    for first, data, bounds in utf8_blocks(batch, column, max_bytes):
+        while len(data) > max_bytes:  # then it is a single text
+            at = max_bytes
+            while at < len(data) and not SPACE[data[at:at + max_bytes]].any():
+                at += max_bytes
+            at += int(np.argmax(SPACE[data[at:at + max_bytes]])) + 1 if at < len(data) else 0
+            at = min(at, len(data))
+            yield first, data[:at], np.array([0, at])
+            data = data[at:]
+            bounds = np.array([0, len(data)])
+        yield first, data, bounds
+
+
 def append_columns(df: DataFrame, added: StructType,
                    start: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
     """Append computed columns to every row of ``df``, batch by batch.

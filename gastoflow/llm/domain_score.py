@@ -4,10 +4,12 @@ Two models of word n-grams are counted over all documents: one on the target
 texts, one on all.  A document's score is the mean over its words of the
 target's loss less the corpus's.
 
-Documents are dealt into blocks of a few megabytes.  Each block counts its own
-n-grams, so even the most frequent one is shuffled once per block.  The counts
-are summed over all blocks, and each block gets back the sums of its n-grams.
-The models are never held in one place and grow with the corpus.
+Documents are dealt into blocks of some megabytes.  Each block counts its own
+n-grams, so even the most frequent one is shuffled once per block.  A block's
+n-grams are sorted by hash and cut into ranges, each packed into one row; the
+blocks' counts are summed range by range, and each block gets back the sums in
+the order of its n-grams.  The models are never held in one place and grow with
+the corpus.
 """
 
 from __future__ import annotations
@@ -17,21 +19,25 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from gastoflow.llm.batches import utf8_blocks
+from gastoflow.llm.batches import text_pieces
 from gastoflow.llm.rolling import RangeHashes, mix
 from gastoflow.llm.scripts import UNSPACED
 
 #: Words in the longest n-gram.
 ORDER = 2
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 16_000_000
+#: Bytes of text that are split into words at a time.
+PIECE_BYTES = 1_000_000
+#: A range of hashes holds about as many n-grams as so many blocks.
+RANGE_BLOCKS = 2
 #: Weight of the shorter n-gram's estimate, in expected occurrences.
 SMOOTHING = 1.0
-#: The n-gram of no words; it counts all words.
-EMPTY = 0
+#: The n-gram of no words; it counts all words and is the first of every block.
+EMPTY = np.zeros(1, np.uint64)
 
 
 @lru_cache(maxsize=1)
@@ -64,9 +70,11 @@ class Block:
 
     def __init__(self, table: pa.Table, text_col: str, target: str):
         batch = table.select([text_col, target]).combine_chunks().to_batches()[0]
-        parts = [word_hashes(data, bounds) for _, data, bounds in utf8_blocks(batch, text_col, BLOCK_BYTES)]
-        words = np.concatenate([w for w, _ in parts])
-        self.sizes = np.concatenate([np.diff(b) for _, b in parts])
+        parts = [(rows, *word_hashes(data, bounds)) for rows, data, bounds in text_pieces(batch, text_col, PIECE_BYTES)]
+        words = np.concatenate([w for _, w, _ in parts])
+        self.sizes = np.zeros(batch.num_rows, np.int64)
+        for first, _, bounds in parts:
+            self.sizes[first:first + len(bounds) - 1] += np.diff(bounds)
         marked = np.array(batch.column(target).to_pylist(), bool)
         self.marked = np.repeat(marked, self.sizes).astype(np.int64)
         ends = np.cumsum(self.sizes)
@@ -77,7 +85,7 @@ class Block:
             grams.append(longer)
             self.places.append(np.flatnonzero(position >= order - 1))
         found = np.concatenate([g[p] for g, p in zip(grams, self.places)])
-        self.names, which, self.n = np.unique(found.view(np.int64), return_inverse=True, return_counts=True)
+        self.names, which, self.n = np.unique(found, return_inverse=True, return_counts=True)
         self.which = np.split(which, np.cumsum([len(p) for p in self.places])[:-1])
         self.n_target = np.bincount(which, np.concatenate([self.marked[p] for p in self.places]),
                                     len(self.names)).astype(np.int64)
@@ -104,16 +112,28 @@ class Block:
         return (sums[ends] - sums[ends - self.sizes]) / np.maximum(1, self.sizes)
 
 
-def count_ngrams(blocks: DataFrame, target: str, text_col: str) -> DataFrame:
-    """``_block``, ``ngram`` and its counts in the block: in all texts (``n``) and in the target's (``n_target``)."""
-    def count(table: pa.Table) -> pa.Table:
-        block = Block(table, text_col, target)
-        rows = [np.append(block.names, EMPTY), np.append(block.n, len(block.marked)),
-                np.append(block.n_target, block.marked.sum())]
-        number = np.full(len(rows[0]), table.column("_block")[0].as_py())
-        return pa.table([number, *rows], ["_block", "ngram", "n", "n_target"])
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes: all the lowest ones first, all the highest, mostly equal, last; this compresses well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
 
-    return blocks.groupBy("_block").applyInArrow(count, "_block long, ngram long, n long, n_target long")
+def summed(counts: pa.Table) -> pa.Table:
+    """Replace the counts of one range in each block by their sums over all blocks."""
+    names = [np.cumsum(unpacked(x.as_py(), "u8"), dtype=np.uint64) for x in counts.column("names")]
+    which = np.unique(np.concatenate(names), return_inverse=True)[1]
+    ends = np.cumsum([len(x) for x in names])[:-1]
+    columns = []
+    for column in ("n", "n_target"):
+        own = np.concatenate([unpacked(x.as_py(), "u4") for x in counts.column(column)])
+        total = np.zeros(which.max() + 1, np.int64)
+        np.add.at(total, which, own)
+        columns.append(pa.array([packed(x) for x in np.split(total[which], ends)], pa.binary()))
+    return pa.table([counts.column("block"), counts.column("range"), *columns], ["block", "range", "n", "n_target"])
 
 
 def score_domain(docs: DataFrame, target: str, id_col: str = "doc_id", text_col: str = "text",
@@ -125,23 +145,33 @@ def score_domain(docs: DataFrame, target: str, id_col: str = "doc_id", text_col:
     An input column of the name ``score_col`` is replaced.
     """
     docs = docs.drop(score_col)
+    block_col = "_block"
+    while block_col in docs.columns:
+        block_col += "_"
     n_blocks = (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // BLOCK_BYTES + 1
+    n_ranges = -(-n_blocks // RANGE_BLOCKS)
     # by id and text, so that every reader finds a document in the same block
-    blocks = docs.withColumn("_block", F.pmod(F.xxhash64(id_col, text_col), F.lit(n_blocks))).repartition("_block")
-    everywhere = Window.partitionBy("ngram")
-    # a block knows the sums of n-grams that no other block has
-    sums = count_ngrams(blocks, target, text_col) \
-        .select("_block", "ngram", F.col("n").alias("own"), F.sum("n").over(everywhere).alias("n"),
-                F.sum("n_target").over(everywhere).alias("n_target")) \
-        .where(f"n <> own OR ngram = {EMPTY}").drop("own")
+    blocks = docs.withColumn(block_col, F.pmod(F.xxhash64(id_col, text_col), F.lit(n_blocks))).repartition(block_col)
+
+    def count(table: pa.Table) -> pa.Table:
+        block = Block(table, text_col, target)
+        names = np.append(EMPTY, block.names)
+        n = np.append(len(block.marked), block.n).astype("u4")
+        n_target = np.append(block.marked.sum(), block.n_target).astype("u4")
+        within = ((names >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)
+        first = np.flatnonzero(np.append(True, within[1:] != within[:-1]))
+        rows = [(table.column(block_col)[0].as_py(), int(within[i]), packed(np.diff(names[i:j], prepend=np.uint64(0))),
+                 packed(n[i:j]), packed(n_target[i:j])) for i, j in zip(first, [*first[1:], len(names)])]
+        return pa.table([*zip(*rows)], ["block", "range", "names", "n", "n_target"])
+
+    sums = blocks.groupBy(block_col).applyInArrow(count, "block long, range long, names binary, n binary, n_target binary") \
+        .groupBy("range").applyInArrow(summed, "block long, range long, n binary, n_target binary")
     schema = StructType(docs.schema.fields + [StructField(score_col, DoubleType())])
 
     def score(table: pa.Table, sums: pa.Table) -> pa.Table:
-        block = Block(table, text_col, target)
-        ngram, n, n_target = (sums.column(c).to_numpy() for c in ("ngram", "n", "n_target"))
-        total, others = np.flatnonzero(ngram == EMPTY)[0], ngram != EMPTY
-        at = np.searchsorted(block.names, ngram[others])
-        block.n[at], block.n_target[at] = n[others], n_target[others]
-        return table.drop_columns("_block").append_column(score_col, pa.array(block.scores(n[total], n_target[total])))
+        block, sums = Block(table, text_col, target), sums.sort_by("range")
+        n, n_target = (np.concatenate([unpacked(x.as_py(), "i8") for x in sums.column(c)]) for c in ("n", "n_target"))
+        block.n, block.n_target = n[1:], n_target[1:]
+        return table.drop_columns(block_col).append_column(score_col, pa.array(block.scores(n[0], n_target[0])))
 
-    return blocks.groupBy("_block").cogroup(sums.groupBy("_block")).applyInArrow(score, schema)
+    return blocks.groupBy(block_col).cogroup(sums.groupBy("block")).applyInArrow(score, schema)

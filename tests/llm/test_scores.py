@@ -1,10 +1,15 @@
 """Learned scores on held-out rows, and chat formatting, on made-up texts."""
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gastoflow.llm import domain_score
 from gastoflow.llm.chat_format import conversation_digests, escape, format_turns, read_turns, unescape
 from gastoflow.llm.compression_quality import score_quality, train_quality
 from gastoflow.llm.domain_score import score_domain
@@ -99,13 +104,41 @@ def test_word_order_tells_texts_apart(spark):
     assert max(s for i, s in unmarked.items() if i % 2) < min(s for i, s in unmarked.items() if i % 2 == 0)
 
 
-def test_several_blocks_score_like_one(spark, monkeypatch):
-    """Counts of several blocks are those of one."""
-    docs, labels = corpus(spark)
-    docs = docs.join(labels.selectExpr("doc_id", "quality = 1 AS good"), "doc_id", "left")
-    whole = {r["doc_id"]: round(r["loss_difference"], 9) for r in score_domain(docs, "good").collect()}
-    monkeypatch.setattr("gastoflow.llm.domain_score.BLOCK_BYTES", 20_000)
-    assert {r["doc_id"]: round(r["loss_difference"], 9) for r in score_domain(docs, "good").collect()} == whole
+def plain_scores(rows):
+    """The same scores from counts of whole word pairs, one word at a time."""
+    counts = Counter()
+    for _, text, good in rows:
+        words = text.split()
+        for gram in [*zip(words), *zip(words, words[1:]), *["all"] * len(words)]:
+            counts[gram, False] += 1
+            counts[gram, True] += bool(good)
+    scores = {}
+    for doc, text, good in rows:
+        words, own, loss = text.split(), bool(good), 0.0
+        for i, word in enumerate(words):
+            ratio, context = 1.0, "all"
+            for gram in [(word,)] + ([(words[i - 1], word)] if i else []):
+                expected = (counts[gram, False] - 1) * (counts[context, True] - own) / max(1, counts[context, False] - 1)
+                ratio = (counts[gram, True] - own + ratio) / (expected + 1)
+                context = (words[i - 1],) if i else None
+            loss -= math.log(ratio)
+        scores[doc] = round(loss / max(1, len(words)), 9)
+    return scores
+
+
+def test_scores_equal_plain_counts(spark, monkeypatch):
+    """In one block or several, also with texts that are split into words piece by piece."""
+    docs, labels = corpus(spark, 150)
+    docs = docs.na.fill("").selectExpr("doc_id", "replace(text, '%%#', 'x') AS text") \
+        .join(labels.selectExpr("doc_id", "quality = 1 AS good"), "doc_id", "left").withColumn("_block", F.lit("clash"))
+    want = plain_scores([tuple(r) for r in docs.drop("_block").collect()])
+    for block, piece in ((16_000_000, 1_000_000), (10_000, 50)):
+        monkeypatch.setattr(domain_score, "BLOCK_BYTES", block)
+        monkeypatch.setattr(domain_score, "PIECE_BYTES", piece)
+        scored = score_domain(docs, "good")
+        assert scored.columns == [*docs.columns, "loss_difference"]
+        assert {r["doc_id"]: round(r["loss_difference"], 9) for r in scored.collect()} == want
+    assert score_domain(docs.limit(0), "good").count() == 0
 
 
 def test_escaping_is_reversible():
