@@ -29,11 +29,11 @@ from gastoflow.llm.scripts import UNSPACED
 
 #: Words in the longest n-gram.
 ORDER = 2
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: Bytes of text that are split into words at a time.
 PIECE_BYTES = 1_000_000
-#: A range of hashes holds about as many n-grams as so many blocks.
-RANGE_BLOCKS = 2
+#: A range of hashes holds about as many n-grams as this many blocks.
+RANGE_BLOCKS = 1
 #: Weight of the shorter n-gram's estimate, in expected occurrences.
 SMOOTHING = 1.0
 #: The n-gram of no words; it counts all words and is the first of every block.
