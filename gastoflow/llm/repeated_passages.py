@@ -8,10 +8,10 @@ earlier, in a document with a smaller id or further up in the same one.
    anchors, so they meet when runs are grouped by anchor.
 2. Runs whose bytes are equal throughout are settled at once, within each block
    of documents before anything is shuffled: all but the first are copies.
-3. Runs that share an anchor but differ elsewhere are put in suffix order.  There
-   equal strings are neighbours, ordered by position, and the previous smaller
-   position of each gives its earlier match: its longest previous factor, as far
-   as it matters, is ``length``.
+3. Runs that share an anchor but differ elsewhere are put in suffix order.  The
+   nearest strings there, before and after, that start earlier in the corpus give
+   each string's longest previous factor.  If that has ``length`` bytes, the
+   string is a copy.
 4. An anchor of very many such runs, as from a phrase that stands in many
    surroundings, would overload one task.  Its strings are hashed one by one and
    grouped by that hash instead.
@@ -75,6 +75,16 @@ def cut_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndar
     return short[anchor_at], hashes.of(first, end), row, first - bounds[row], end - bounds[row]
 
 
+def overlapping(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A very long text in parts, each string of ``length`` bytes in one of them; other blocks as they are."""
+    if len(data) <= 2 * BLOCK_BYTES:
+        yield 0, data, bounds
+        return
+    for at in range(0, len(data) - length + 1, BLOCK_BYTES):
+        part = data[at:at + BLOCK_BYTES + length - 1]
+        yield at, part, np.array([0, len(part)])
+
+
 def settle(anchor, run, doc, first, end) -> tuple[np.ndarray, np.ndarray]:
     """Row order by run and position, and which of these rows copy an earlier one."""
     order = np.lexsort((first, doc, run))
@@ -132,33 +142,48 @@ def repeated_ranges(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
         for batch in batches:
             ids = batch.column("doc").to_numpy(zero_copy_only=False)
             for at, data, bounds in utf8_blocks(batch, "text", BLOCK_BYTES):
-                anchor, run, row, first, end = cut_runs(data, bounds, length)
-                held.append((anchor, run, ids[at + row], first, end))
-                if sum(len(c[0]) for c in held) >= BLOCK_RUNS:
-                    yield settled()
+                for shift, part, part_bounds in overlapping(data, bounds, length):
+                    anchor, run, row, first, end = cut_runs(part, part_bounds, length)
+                    held.append((anchor, run, ids[at + row], first + shift, end + shift))
+                    if sum(len(c[0]) for c in held) >= BLOCK_RUNS:
+                        yield settled()
         if held:
             yield settled()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
-            return
-        anchor, run, doc, first, end = (c.to_numpy() for c in table.columns)
-        done = run == 0
-        ranges = doc[done], first[done], end[done]
-        anchor, run, doc, first, end = (c[~done] for c in (anchor, run, doc, first, end))
-        order, copies = settle(anchor, run, doc, first, end)
-        anchor, run, doc, first, end = (c[order] for c in (anchor, run, doc, first, end))
-        ranges = joined(*(np.append(a, b[copies]) for a, b in zip(ranges, (doc, first, end))))
-        leads = ~copies & np.append(True, run[1:] != run[:-1])[:len(run)]
-        names, back, counts = np.unique(anchor[leads], return_inverse=True, return_counts=True)
-        open_ = np.flatnonzero(leads)[counts[back] > 1]
-        zero = np.zeros(len(ranges[0]), np.int64)
-        columns = [np.append(a[open_], b) for a, b in ((anchor, zero), (run, zero), *zip((doc, first, end), ranges))]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c.astype(t)) for c, t in zip(columns, ("i8", "i8", "i8", "i4", "i4"))], RUNS.names)
-
-    runs = materialize(rows.mapInArrow(cut, RUNS).repartition("anchor").mapInArrow(compare, RUNS))
+        """Settle equal runs and pass on those whose anchor has others, of rows sorted by anchor, run and place.
+
+        Between batches only the first of the last equal runs is held.
+        """
+        last, sent = None, False
+        for batch in batches:
+            columns = [c.to_numpy() for c in batch.columns]
+            done = columns[1] == 0
+            ranges = [c[done] for c in columns[2:]]
+            columns = [c[~done] for c in columns]
+            if last:
+                columns = [np.append(a, b) for a, b in zip(last, columns)]
+            anchor, run, doc, first, end = columns
+            open_ = np.zeros(0, np.int64)
+            if len(run):
+                leads = np.append(True, (anchor[1:] != anchor[:-1]) | (run[1:] != run[:-1]))
+                lead = np.maximum.accumulate(np.where(leads, np.arange(len(run)), 0))
+                copies = (doc != doc[lead]) | (first != first[lead])
+                ranges = [np.append(a, b[copies]) for a, b in zip(ranges, (doc, first, end))]
+                _, back, counts = np.unique(anchor[leads], return_inverse=True, return_counts=True)
+                open_ = np.flatnonzero(leads)[counts[back] > 1]
+                if sent:
+                    open_ = open_[open_ > 0]
+                sent = bool(counts[back[-1]] > 1 or sent and lead[-1] == 0)
+                last = [c[lead[-1]:lead[-1] + 1] for c in columns]
+            ranges = joined(*ranges)
+            zero = np.zeros(len(ranges[0]), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(a[open_], b).astype(t)) for a, b, t in zip(
+                    columns, (zero, zero, *ranges), ("i8", "i8", "i8", "i4", "i4"))], RUNS.names)
+
+    runs = materialize(rows.mapInArrow(cut, RUNS).repartition("anchor")
+                       .sortWithinPartitions("anchor", "run", "doc", "first").mapInArrow(compare, RUNS))
     settled_ranges = runs.where("run = 0").select("doc", "first", "end")
     return settled_ranges.unionByName(_factor_ranges(rows, runs.where("run <> 0"), length))
 
@@ -181,9 +206,10 @@ def _factor_ranges(rows: DataFrame, runs: DataFrame, length: int) -> DataFrame:
         .select("doc", F.inline_outer("runs")).distinct()
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).sort_by("anchor")
-        if not table.num_rows:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
             return
+        table = pa.Table.from_batches(held).sort_by("anchor")
         doc, anchor, first = (table.column(c).to_numpy() for c in ("doc", "anchor", "first"))
         data = table.column("data").to_pylist()
         ends = np.cumsum([len(d) for d in data])
@@ -199,7 +225,7 @@ def _factor_ranges(rows: DataFrame, runs: DataFrame, length: int) -> DataFrame:
             within = np.arange(len(starts)) - np.repeat(np.cumsum(sizes - length + 1) - (sizes - length + 1), sizes - length + 1)
             of = np.repeat(np.arange(begin, stop), sizes - length + 1)
             at = first[of] + within
-            again = repeats(flat, starts + within, doc[of], at, length)
+            again = previous_factors(flat, starts + within, doc[of], at, length) >= length
             d, f, e = joined(doc[of][again], at[again], at[again] + length)
             yield pa.RecordBatch.from_arrays([pa.array(d), pa.array(f.astype("i4")), pa.array(e.astype("i4"))],
                                              ["doc", "first", "end"])
@@ -256,18 +282,48 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     return ranks
 
 
-def repeats(data: np.ndarray, starts: np.ndarray, doc: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """Which of the strings at ``starts`` have an earlier match of ``length`` bytes.
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each value the nearest place before it with a smaller one, or -1.
+
+    All values look at once; one that finds no smaller value follows the link of
+    the value that it met.
+    """
+    link = np.arange(-1, len(values) - 1)
+    looking = np.flatnonzero(link >= 0)
+    while len(looking):
+        looking = looking[values[link[looking]] >= values[looking]]
+        link[looking] = link[link[looking]]
+        looking = looking[link[looking] >= 0]
+    return link
+
+
+def common_lengths(hashes: RangeHashes, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    """How many bytes, up to ``most``, agree from places ``a`` and ``b`` on."""
+    known = np.zeros(len(a), np.int64)
+    for bit in reversed(range(most.bit_length())):
+        longer = np.minimum(known + (1 << bit), most)
+        known = np.where(hashes.of(a, a + longer) == hashes.of(b, b + longer), longer, known)
+    return known
+
+
+def previous_factors(data: np.ndarray, starts: np.ndarray, doc: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """The longest match, up to ``length`` bytes, of each string at ``starts`` with one that starts earlier.
 
-    In suffix order, with equal strings by document and position, the previous
-    smaller position is the neighbour before, if it is in the same rank.
+    ``doc`` and ``at`` say where in the corpus a string starts.  In suffix order,
+    the longest earlier match is the nearest earlier string on either side.
     """
-    ranks = suffix_ranks(data, length)[starts]
-    order = np.lexsort((at, doc, ranks))
-    ranks, doc, at = ranks[order], doc[order], at[order]
-    lead = np.maximum.accumulate(np.where(np.append(True, ranks[1:] != ranks[:-1]), np.arange(len(ranks)), 0))
-    result = np.zeros(len(starts), bool)
-    result[order] = (doc != doc[lead]) | (at != at[lead])
+    by_place = np.lexsort((at, doc))
+    place = np.empty(len(starts), np.int64)
+    place[by_place] = np.cumsum(np.append(0, (np.diff(doc[by_place]) != 0) | (np.diff(at[by_place]) != 0)))
+    order = np.lexsort((place, suffix_ranks(data, length)[starts]))
+    place, starts = place[order], starts[order]
+    before = previous_smaller(place)
+    after = len(place) - 1 - previous_smaller(place[::-1])[::-1]
+    hashes, longest = RangeHashes(data), np.zeros(len(starts), np.int64)
+    for other, found in ((before, before >= 0), (after, after < len(place))):
+        longest[found] = np.maximum(longest[found], common_lengths(hashes, starts[found], starts[other[found]], length))
+    result = np.empty(len(starts), np.int64)
+    result[order] = longest
     return result
 
 

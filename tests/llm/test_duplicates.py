@@ -5,8 +5,10 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
+from gastoflow.llm import exact_dedup
 from gastoflow.llm import near_duplicates as near
 from gastoflow.llm import repeated_passages as passages
 from gastoflow.llm.decontaminate import LEAST_MATCH, MASKS, STRETCH, benchmark_leaks, drop_leaks
@@ -18,7 +20,10 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def test_exact_duplicates(spark):
+@pytest.mark.parametrize("bit_rows", [exact_dedup.BIT_ROWS, 1])
+def test_exact_duplicates(spark, monkeypatch, bit_rows):
+    """Also when nearly every text shares a bit with a group of equal ones."""
+    monkeypatch.setattr(exact_dedup, "BIT_ROWS", bit_rows)
     texts = ["Same", "same", "SAME", "É", "é", None, "", "x" * 100 + "a", "x" * 100 + "b", "x" * 100 + "A", "y"]
     docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], SCHEMA)
     groups = {}
@@ -31,6 +36,13 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_repeat_an_id(spark):
+    """Of equal rows one stays; texts that share only their id both stay."""
+    rows = [(1, "same"), (1, "same"), (1, "SAME"), (2, "one text"), (2, "another"), (3, "another"), (4, "lone")]
+    kept = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"].lower()) for r in kept) == [(1, "same"), (2, "one text"), (3, "another"), (4, "lone")]
+
+
 def components(docs, size, percent):
     sets = {}
     for doc, text in docs:
@@ -66,10 +78,11 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, size, percent, bl
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == components(docs, size, percent)
 
 
-@pytest.mark.parametrize("anchor_runs", [passages.ANCHOR_RUNS, 3])
-def test_repeated_passages_equal_brute_force(spark, monkeypatch, anchor_runs):
-    """Also when most anchors have more runs than one task may hold."""
+@pytest.mark.parametrize("anchor_runs, block", [(passages.ANCHOR_RUNS, passages.BLOCK_BYTES), (3, 110)])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, anchor_runs, block):
+    """Also when most anchors have more runs than one task may hold, and texts are cut into parts."""
     monkeypatch.setattr(passages, "ANCHOR_RUNS", anchor_runs)
+    monkeypatch.setattr(passages, "BLOCK_BYTES", block)
     rng, length, docs = random.Random(3), 100, []
     bases = ["".join(rng.choice("ab cdé") for _ in range(rng.randrange(60, 500))) for _ in range(12)]
     for i in range(150):
@@ -88,6 +101,27 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, anchor_runs):
     assert {r["doc_id"]: hashlib.sha256(r["kept"]).hexdigest() for r in got} == want
 
 
+def test_repeated_passages_without_any_repeats(spark):
+    """An empty table, short texts only, and texts that have nothing in common."""
+    rng = random.Random(9)
+    different = [(i, "".join(rng.choice("abcdefgh ") for _ in range(400))) for i in range(50)]
+    for rows in ([], [(1, "short"), (2, None)], different):
+        got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r["doc_id"]: bytes(r["kept"]).decode() for r in got} == {i: t or "" for i, t in rows}
+
+
+def test_previous_factors_equal_a_search_over_all_earlier_strings():
+    rng, length = random.Random(4), 20
+    texts = [bytes(rng.choices(b"aab", k=rng.randrange(20, 60))) for _ in range(12)] + [b"a" * 50]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    strings = [(doc, at, text[at:at + length]) for doc, text in enumerate(texts) for at in range(len(text) - length + 1)]
+    bases = np.cumsum([0, *map(len, texts)])
+    doc, at = (np.array(c) for c in list(zip(*strings))[:2])
+    got = passages.previous_factors(data, bases[doc] + at, doc, at, length)
+    common = lambda a, b: next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), length)
+    assert got.tolist() == [max((common(s, t) for *_, t in strings[:i]), default=0) for i, (*_, s) in enumerate(strings)]
+
+
 def test_leaks_are_found_with_replaced_words_and_clean_texts_stay(spark):
     rng = random.Random(2)
     words = [f"word{i}" for i in range(500)]
