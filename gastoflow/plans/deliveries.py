@@ -4,7 +4,11 @@ Every applied delivery keeps its cleaned rows, under its ``archive_id``, in the
 tables of the run that applied it.  The table ``deliveries`` lists what was
 applied and ``current_trips`` names the delivery that counts for each trip.  The
 four Silver tables are views that pick the rows of those deliveries, so a run
-reads and writes the rows of new deliveries only.
+writes the rows of new deliveries only and reads no more than the ids of others.
+
+Runs are merged as they add up: ``MERGED_RUNS`` tables of one rank become one of
+the next.  The views thus read few tables after any number of runs, and a row is
+written again only as often as its table rises in rank.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from gastoflow.sources.archives import RECORD_SCHEMA, archive_records, fields_to
 
 #: Most deliveries whose ids are broadcast; more are joined by a shuffle.
 BROADCAST_DELIVERIES = 1_000_000
+#: So many tables of one rank are merged.
+MERGED_RUNS = 8
 SURROGATE_IDS = {"silver_pagamento": "id_pagamento", "silver_passagem": "id_passagem", "silver_trecho": "id_trecho"}
 
 
@@ -40,6 +46,24 @@ def _folders(warehouse: Warehouse, table: str) -> list[str]:
     return [folder for name, folder in warehouse.published().folders.items() if name.startswith(f"{table}_run_")]
 
 
+def _run_table(table: str, rank: int, run_id: str) -> str:
+    return f"{table}_run_{rank}_{run_id}"
+
+
+def merge_runs(warehouse: Warehouse) -> None:
+    """Merge tables of runs until no rank has ``MERGED_RUNS`` of them.
+
+    The merged table replaces the others in one step; their files stay.
+    """
+    for table in SILVER_OF_RAW.values():
+        rank, of_rank = 0, lambda rank: {name: folder for name, folder in warehouse.published().folders.items()
+                                         if name.startswith(_run_table(table, rank, ""))}
+        while len(runs := of_rank(rank)) >= MERGED_RUNS:
+            run_id, rank = new_run_id(), rank + 1
+            folder = warehouse.write_version(warehouse.spark.read.parquet(*runs.values()), table, run_id)
+            warehouse.publish({_run_table(table, rank, run_id): folder}, withdraw=runs)
+
+
 def delivered(warehouse: Warehouse, table: str) -> DataFrame:
     """The Silver rows that any applied delivery brought, with its ``archive_id``."""
     return warehouse.spark.read.parquet(*_folders(warehouse, table))
@@ -121,8 +145,8 @@ def apply_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> None:
             key = SURROGATE_IDS[table]
             last = delivered(warehouse, table).agg(F.max(key)).first()[0]
             rows = rows.withColumn(key, F.col(key) + F.lit(0 if last is None else last + 1))
-        paths[f"{table}_run_{run_id}"] = warehouse.write_version(rows, table, run_id)
-    written = {table: spark.read.parquet(paths[f"{table}_run_{run_id}"]) for table in SILVER_OF_RAW.values()}
+        paths[_run_table(table, 0, run_id)] = warehouse.write_version(rows, table, run_id)
+    written = {table: spark.read.parquet(paths[_run_table(table, 0, run_id)]) for table in SILVER_OF_RAW.values()}
     broken = _broken_rules(written).join(pending.select(columns), "archive_id").orderBy("received_at", "archive_id", "rule").first()
     if broken:
         time, same_time = F.lit(broken["received_at"]), F.col("archive_id") < broken["archive_id"]
@@ -136,6 +160,7 @@ def apply_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> None:
     paths["deliveries"] = warehouse.write_version(applied, "deliveries", run_id)
     paths["current_trips"] = warehouse.write_version(_current_trips(applied, trips), "current_trips", run_id)
     warehouse.publish(paths)
+    merge_runs(warehouse)
     _define_silver(warehouse)
 
 

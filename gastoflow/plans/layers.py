@@ -14,7 +14,7 @@ tell whether a stored table is still current.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -26,6 +26,16 @@ from gastoflow.session import new_run_id, source_tag, warehouse_root
 PUBLICATION = "number long, folders map<string, string>, inputs map<string, string>"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files under ``path``; no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Publication(NamedTuple):
     number: int
     folders: dict[str, str]
@@ -59,26 +69,24 @@ class Warehouse:
 
     def published(self) -> Publication:
         """The newest publication; number 0 before the first."""
-        try:
-            log = self.spark.read.schema(PUBLICATION).parquet(f"{self.root}/published")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return Publication(0, {}, {})
-        newest = log.orderBy(F.desc("number")).first()
+        newest = read_or_empty(self.spark, f"{self.root}/published", PUBLICATION).orderBy(F.desc("number")).first()
         return Publication(newest["number"], newest["folders"], newest["inputs"] or {}) if newest else Publication(0, {}, {})
 
-    def publish(self, paths: Mapping[str, str], inputs: Mapping[str, str] | None = None) -> None:
+    def publish(self, paths: Mapping[str, str], inputs: Mapping[str, str] | None = None, withdraw: Iterable[str] = ()) -> None:
         """Make the given folders the current versions of their tables, all at once.
 
         ``inputs`` names what the tables were built from; a table published
-        without it counts as built from something unknown.
+        without it counts as built from something unknown.  Tables to
+        ``withdraw`` are no longer published; their files stay.
         """
         last = self.published()
         known = {table: name for table, name in last.inputs.items() if table not in paths} | dict(inputs or {})
-        entry = self.spark.createDataFrame([(last.number + 1, {**last.folders, **paths}, known)], PUBLICATION)
+        folders = {table: folder for table, folder in last.folders.items() if table not in set(withdraw)} | dict(paths)
+        entry = self.spark.createDataFrame([(last.number + 1, folders, known)], PUBLICATION)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/published")
         self._register(paths)
+        for table in withdraw:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
     def _register(self, paths: Mapping[str, str]) -> None:
         """Point catalog tables at their folders; a table's description says which one it has."""

@@ -20,13 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gastoflow.plans.layers import Warehouse, count_rows
-from gastoflow.plans.questions import gold_payments_by_agency_of
-from gastoflow.plans.silver import Feed
 from gastoflow.plans.validation import parsed_view, too_long_any
 from gastoflow.schemas import RAW_TABLES, raw_column_names
 from gastoflow.session import CHECKPOINT_CONF
 from gastoflow.sources.archives import archive_records, fields_to_columns
-from gastoflow.sources.raw import RawTables
 
 
 def archive_stream(spark: SparkSession, source: str, pattern: str = "landing_archives*.parquet",
@@ -74,7 +71,7 @@ def ingest_available(spark: SparkSession, source: str, warehouse: Warehouse, che
     return paths
 
 
-def _stream_locations(spark: SparkSession, source: str) -> tuple[Warehouse, str]:
+def stream_locations(spark: SparkSession, source: str) -> tuple[Warehouse, str]:
     """The warehouse of streamed Raw tables and the folder of the queries' checkpoints."""
     warehouse = Warehouse.for_source(spark, source.rstrip("/") + "#stream")
     root = spark.conf.get(CHECKPOINT_CONF, None) or f"{warehouse.root}/_checkpoints"
@@ -83,17 +80,4 @@ def _stream_locations(spark: SparkSession, source: str) -> tuple[Warehouse, str]
 
 def streaming_archive_ingest(spark: SparkSession, source: str) -> DataFrame:
     """Ingest the landing table as a stream until caught up; rows appended per Raw table."""
-    return count_rows(spark, ingest_available(spark, source, *_stream_locations(spark, source)), "rows_loaded")
-
-
-def streaming_agency_payment_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Payment count and total per trip agency over the archives streamed so far.
-
-    The totals are the Gold aggregate over the streamed Raw tables, so a payment
-    meets its trip whichever archive brought either.
-    """
-    warehouse, checkpoint = _stream_locations(spark, source)
-    ingest_available(spark, source, warehouse, checkpoint, ("raw_viagem", "raw_pagamento"))
-    trips, payments = warehouse.table("raw_viagem"), warehouse.table("raw_pagamento")
-    feed = Feed(RawTables(trips, payments, None, None))
-    return gold_payments_by_agency_of(feed.trips, feed.payments_unfiltered)
+    return count_rows(spark, ingest_available(spark, source, *stream_locations(spark, source)), "rows_loaded")

@@ -42,8 +42,11 @@ def state(warehouse):
                   for r in d.trip_contents_of(warehouse).collect())
 
 
-def test_corrections_and_withdrawals(spark, scratch_dir):
-    w = Warehouse(spark, scratch_dir, "deliveries_steps")
+@pytest.mark.parametrize("merged", [d.MERGED_RUNS, 2])
+def test_corrections_and_withdrawals(spark, scratch_dir, monkeypatch, merged):
+    """Also when the tables of every second run are merged."""
+    monkeypatch.setattr(d, "MERGED_RUNS", merged)
+    w = Warehouse(spark, scratch_dir, f"deliveries_steps_{merged}")
     expected = [
         [("x", A, 1, 2, Decimal("1.5")), ("y", A, 2, 0, 0)],
         [("Y", B, 20, 1, 7), ("x", A, 1, 2, Decimal("1.5"))],
@@ -54,11 +57,12 @@ def test_corrections_and_withdrawals(spark, scratch_dir):
     for month, rows in enumerate(expected, start=2):
         d.apply_deliveries(history(spark).where(F.month("received_at") <= month), w)
         assert state(w) == rows
+    assert len([t for t in w.published().folders if t.startswith("silver_viagem_run")]) == (5 if merged > 5 else 2)
     assert w.table("silver_pagamento").count() == 0
     ids = d.delivered(w, "silver_pagamento").select("id_pagamento")
     assert ids.distinct().count() == ids.count() == 4
 
-    together = Warehouse(spark, scratch_dir + "/together", "deliveries_together")
+    together = Warehouse(spark, scratch_dir + "/together", f"deliveries_together_{merged}")
     d.apply_deliveries(history(spark), together)
     assert state(together) == expected[-1]
 

@@ -91,6 +91,25 @@ def test_streaming_ingest_restarts_and_equals_the_batch_load(spark, sf001, scrat
         assert sorted(map(tuple, streamed.table(table).collect())) == sorted(map(tuple, batch.table(table).collect()))
 
 
+def test_totals_are_right_after_every_batch(spark, sf001, scratch_dir):
+    """Archives arrive one file at a time, with a stop after each and one batch that is run twice."""
+    from gastoflow.plans.questions import gold_payments_by_agency_of
+    from gastoflow.plans.silver import Feed
+    from gastoflow.streaming.ingest import archive_stream, raw_rows
+    from gastoflow.streaming.totals import add_batch, agency_totals, start_agency_totals
+    archives, folder = read_archives(spark, sf001), f"{scratch_dir}/totals"
+    assert agency_totals(spark, folder).count() == 0
+    for number, archive in enumerate(sorted(r[0] for r in archives.select("archive_id").collect())):
+        archives.where(F.col("archive_id") == archive).write.parquet(f"{scratch_dir}/landing_archives_{number}.parquet")
+        start_agency_totals(archive_stream(spark, scratch_dir), folder, f"{scratch_dir}/checkpoint").awaitTermination()
+        seen = archives.where(F.col("archive_id") <= archive).dropDuplicates(["archive_path"])
+        feed = Feed(RawTables(raw_rows(seen, "raw_viagem"), raw_rows(seen, "raw_pagamento"), None, None))
+        want = sorted(map(tuple, gold_payments_by_agency_of(feed.trips, feed.payments).collect()))
+        assert want and sorted(map(tuple, agency_totals(spark, folder).collect())) == want
+    add_batch(archives, 0, folder)
+    assert sorted(map(tuple, agency_totals(spark, folder).collect())) == want
+
+
 def test_a_failed_publication_changes_no_table(spark, scratch_dir, monkeypatch):
     w = Warehouse(spark, scratch_dir, "publish_case")
     old, new = ({t: w.write_version(spark.range(n), t, f"run{n}") for t in ("one", "two")} for n in (1, 2))
@@ -151,7 +170,7 @@ def test_streamed_totals_and_leg_rows_agree_with_the_batch_load(spark, sf001, sc
     from gastoflow.plans.archive_jobs import archive_leg_rows
     from gastoflow.plans.questions import gold_payments_by_agency_of
     from gastoflow.plans.silver import Feed
-    from gastoflow.streaming.ingest import streaming_agency_payment_totals
+    from gastoflow.streaming.totals import streaming_agency_payment_totals
     w = Warehouse(spark, scratch_dir, "stream_totals_case")
     archive_to_raw_load_into(spark, read_archives(spark, sf001), w)
     raw = RawTables(*[w.table(t) for t in ("raw_viagem", "raw_pagamento", "raw_passagem", "raw_trecho")])
