@@ -119,7 +119,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
         "best.n_words", "best.n_matched")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that contain no benchmark item."""
-    leaked = benchmark_leaks(docs, benchmark, id_col, text_col).select(id_col).distinct()
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               min_words: int = 5) -> DataFrame:
+    """The documents that contain no benchmark item of at least ``min_words`` words.
+
+    Shorter items are ordinary phrases, which many clean documents hold.
+    """
+    leaked = benchmark_leaks(docs, benchmark, id_col, text_col).where(F.col("n_words") >= min_words).select(id_col).distinct()
     return docs.join(leaked, id_col, "left_anti").select(docs.columns)

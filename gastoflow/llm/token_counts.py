@@ -33,6 +33,8 @@ BREAK = re.compile("[ \n]")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Characters of a text counted in one piece.
 CHUNK = 1_000_000
+#: Capital letters that Python's tables do not lower yet.
+LATE_CAPITALS = {0xA7CB: 0x0264, 0xA7DC: 0x019B}
 REMEMBERED_WORDS = 400_000
 COMPILED_STATES = 150_000
 
@@ -127,7 +129,7 @@ class TokenCounter:
             return len(parts) - 1 + sum(map(self.count, parts))
         if not text.isascii():
             # every sigma has one lower-case form here, wherever it stands in a word
-            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
+            text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").translate(LATE_CAPITALS)
         known, run = self.remembered.get, self._run
         text = text.lower()
         runs = regex.split(r"\s+", text) if SEPARATORS.search(text) else text.split()

@@ -150,6 +150,13 @@ def test_short_items_and_scripts_without_spaces_are_searched(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(i, i) for i in range(5)} | {(5, 2)}
 
 
+def test_short_items_reject_a_document_only_if_asked_to(spark):
+    docs = spark.createDataFrame([(1, "so two words"), (2, "now here are five words")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "two words"), (2, "here are five words now"), (3, "now here are five words")], "item_id long, text string")
+    assert [r["doc_id"] for r in drop_leaks(docs, items).collect()] == [1]
+    assert drop_leaks(docs, items, min_words=1).count() == 0
+
+
 def replaced_words(length):
     """Every choice of as many positions as a leak of this length may differ in."""
     most = max(k for k in range(length) if length - k >= LEAST_MATCH * length)

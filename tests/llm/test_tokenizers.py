@@ -19,7 +19,7 @@ def samples():
     rng = random.Random(1)
     letters = "aabcde  the\n\t'sS1230!?.é漢字😀\x1c\x85 　́ΣσİK"
     made = ["".join(rng.choice(letters) for _ in range(rng.randrange(40))) for _ in range(3000)]
-    return made + ["", "a" * 5000, "  two  spaces ", "a<|endoftext|>b <|endoftext|>", "Ends with space ", "it's we'll"]
+    return made + ["", "a" * 5000, "  two  spaces ", "a<|endoftext|>b <|endoftext|>", "Ends with space ", "it's we'll", "\ua7cb\ua7dc x\ua7dc"]
 
 
 def test_encoding_equals_the_library_and_decodes_back(samples):
