@@ -58,8 +58,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     r is proportional to z = (I - d P^T)^-1 1, the limit of z <- 1 + d P^T z.
     That recurrence needs no global value per step: one sparse
     multiply-and-aggregate over the edges, with the node vector broadcast when
-    the node count is within ``max_broadcast_nodes``.  Every ``check_every``
-    steps the relative L1 change is measured; ranks are z over its sum.
+    the node count is within ``max_broadcast_nodes``.  ``check_every`` steps run
+    as one job; then the vector is stored and the relative L1 change of the last
+    step measured.  Ranks are z over its sum.
     Returns ``id``, ``rank`` (sums to 1).
     """
     n = nodes.count()
@@ -75,16 +76,18 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         side = vec.select(F.col("id").alias("src"), "z")
         if n <= max_broadcast_nodes:
             side = F.broadcast(side)
-        return materialize(probs.join(side, "src").groupBy(F.col("dst").alias("id"))
-                           .agg((F.lit(1.0) + F.sum(F.col("z") * F.col("p"))).alias("z")))
+        return probs.join(side, "src").groupBy(F.col("dst").alias("id")) \
+            .agg((F.lit(1.0) + F.sum(F.col("z") * F.col("p"))).alias("z"))
 
-    for i in range(1, max_iter + 1):
-        nxt = step(z)
-        if i % check_every == 0:
-            stats = nxt.join(z.withColumnRenamed("z", "old"), "id").agg(
-                F.sum(F.abs(F.col("z") - F.col("old"))).alias("delta"),
-                F.sum("z").alias("total")).first()
-            if stats["delta"] <= tol * stats["total"]:
-                return nxt.select("id", (F.col("z") / F.lit(stats["total"])).alias("rank"))
+    for _ in range(0, max_iter, check_every):
+        for _ in range(check_every - 1):
+            z = step(z)
+        z = materialize(z)
+        nxt = materialize(step(z))
+        stats = nxt.join(z.withColumnRenamed("z", "old"), "id").agg(
+            F.sum(F.abs(F.col("z") - F.col("old"))).alias("delta"),
+            F.sum("z").alias("total")).first()
+        if stats["delta"] <= tol * stats["total"]:
+            return nxt.select("id", (F.col("z") / F.lit(stats["total"])).alias("rank"))
         z = nxt
     raise NoConvergence(f"pagerank did not converge in {max_iter} iterations")

@@ -34,7 +34,8 @@ modes AS (SELECT orgao, m, count(*) AS v FROM used JOIN trips USING (tk) GROUP B
 first_people AS (SELECT * FROM people QUALIFY row_number() OVER (PARTITION BY orgao ORDER BY v DESC, person) = 1),
 first_places AS (SELECT * FROM places QUALIFY row_number() OVER (PARTITION BY orgao ORDER BY v DESC, d) = 1),
 first_modes AS (SELECT * FROM modes QUALIFY row_number() OVER (PARTITION BY orgao ORDER BY v DESC, m) = 1)
-SELECT t.orgao, t.n, t.c, a.person, a.v::DECIMAL(22,2), b.d, b.v, c.m, c.v
+SELECT t.orgao, t.n AS qtd_viagens, t.c AS custo_total, a.person AS viajante, a.v::DECIMAL(22,2) AS custo_viajante,
+       b.d AS destino, b.v AS viagens_destino, c.m AS meio, c.v AS trechos_meio
 FROM (SELECT orgao, count(*) AS n, sum(valor_total)::DECIMAL(22,2) AS c FROM trips GROUP BY orgao) t
 LEFT JOIN first_people a USING (orgao) LEFT JOIN first_places b USING (orgao) LEFT JOIN first_modes c USING (orgao)
 """
@@ -48,7 +49,8 @@ trips AS (SELECT t.*, cpf, min(nome_viajante) OVER (PARTITION BY {k('nome_viajan
 people AS (SELECT person, cpf, count(*) AS n, sum(valor_total)::DECIMAL(22,2) AS cost,
                   count(DISTINCT {k('nome_orgao_superior')}) AS agencies, min(data_inicio) AS a, max(data_inicio) AS b,
                   first(cargo ORDER BY data_inicio DESC NULLS LAST, id_viagem DESC) AS job FROM trips GROUP BY person, cpf)
-SELECT person, cpf, count(*) OVER (PARTITION BY person) - 1, n, cost, agencies, a, b, job FROM people
+SELECT person AS nome_viajante, cpf AS cpf_viajante, count(*) OVER (PARTITION BY person) - 1 AS homonimos, n AS qtd_viagens,
+       cost AS custo_total, agencies AS qtd_orgaos, a AS primeira_viagem, b AS ultima_viagem, job AS cargo FROM people
 """
 
 AGENCY_REPORTS_SQL = {

@@ -190,24 +190,62 @@ def trip_contents_of(warehouse: Warehouse) -> DataFrame:
         count["qtd_passagens"], count["qtd_trechos"])
 
 
-def trip_versions_of(applied: DataFrame, trips: DataFrame) -> DataFrame:
-    """The spans of time in which a trip was present and did not change.
+def path_month(path: str = "archive_path") -> Column:
+    """The first day of the month of an archive, read from its path ``.../YYYY/MM/...``."""
+    return F.to_date(F.regexp_extract(path, r"(?:^|/)(\d{4}/\d{2})/", 1), "yyyy/MM")
+
+
+def _trip_states(applied: DataFrame, trips: DataFrame) -> DataFrame:
+    """What was known of each trip (``of_trip``) from each moment (``since``) on which it may have changed.
 
     ``applied`` lists the deliveries and ``trips`` holds the trips of each.  A
     delivery holds from its arrival to that of the next one of its path.
     """
     next_of_path = F.lead("received_at").over(Window.partitionBy("archive_path").orderBy("received_at", "archive_id"))
-    spans = applied.select("archive_id", "received_at", next_of_path.alias("until")) \
+    spans = applied.select("archive_id", "received_at", path_month().alias("mes"), next_of_path.alias("until")) \
         .where("until IS NULL OR until > received_at")
     content = F.sha2(F.to_json(F.struct(*SILVER_SCHEMAS["silver_viagem"].names)), 256)
-    held = trips.select("archive_id", ci("id_viagem").alias("trip"), F.struct(
-        content.alias("content"), "id_viagem", "situacao", "valor_total").alias("state")) \
-        .join(bounded_broadcast(spans, BROADCAST_DELIVERIES), "archive_id")
+    held = trips.select("archive_id", ci("id_viagem").alias("trip"), content.alias("content"), "id_viagem", "situacao", "valor_total") \
+        .join(bounded_broadcast(spans, BROADCAST_DELIVERIES), "archive_id") \
+        .withColumn("state", F.struct("content", "id_viagem", "situacao", "valor_total", "mes"))
     moments = held.select(F.col("trip").alias("of_trip"), F.explode(F.array_compact(F.array("received_at", "until"))).alias("since")).distinct()
     # at each moment the last applied delivery that still holds counts; without one the trip is absent
-    states = moments.join(held, (F.col("of_trip") == F.col("trip")) & (F.col("received_at") <= F.col("since"))
-                          & (F.col("until").isNull() | (F.col("since") < F.col("until"))), "left") \
+    return moments.join(held, (F.col("of_trip") == F.col("trip")) & (F.col("received_at") <= F.col("since"))
+                        & (F.col("until").isNull() | (F.col("since") < F.col("until"))), "left") \
         .groupBy("of_trip", "since").agg(F.max_by("state", _applied_in_order()).alias("state"))
+
+
+def cost_posting_triangle_of(applied: DataFrame, trips: DataFrame) -> DataFrame:
+    """What was known of each month's trips at the end of that month and of every later one.
+
+    A trip counts from the month in which it became known as it was to that in
+    which this changed: one entry adds it, another takes it away, and entries are
+    summed per month before they are added up in time.
+    """
+    states = _trip_states(applied, trips).withColumn(
+        "until", F.lead("since").over(Window.partitionBy("of_trip").orderBy("since"))).where("state IS NOT NULL")
+    # null while the state still holds
+    month = lambda time: F.when(F.col(time).isNotNull(), F.greatest(F.trunc(time, "MM"), "state.mes"))
+    entry = lambda time, sign: F.struct(month(time).alias("month"), F.lit(sign).alias("sign"))
+    entries = states.select("state.mes", "state.valor_total", F.inline(F.array(entry("since", 1), entry("until", -1)))) \
+        .where("month IS NOT NULL").groupBy("mes", "month").agg(
+            F.sum("sign").alias("n"), F.sum(F.col("sign") * F.col("valor_total")).alias("cost"),
+            F.sum(F.when(F.col("valor_total") == 0, F.col("sign")).otherwise(0)).alias("free"))
+    newest = applied.agg(F.trunc(F.max("received_at"), "MM").alias("newest"))
+    months = applied.select(path_month().alias("mes")).distinct().join(F.broadcast(newest), F.col("mes") <= F.col("newest")) \
+        .select("mes", F.posexplode(F.expr("sequence(mes, newest, interval 1 month)")).alias("idade", "month"))
+    so_far = Window.partitionBy("mes").orderBy("idade")
+    known = lambda name, kind: F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast(kind)
+    rows = months.join(entries, ["mes", "month"], "left").select(
+        "mes", "idade", known("n", "bigint").alias("qtd_viagens"), known("cost", "decimal(22,2)").alias("custo_conhecido"),
+        known("free", "bigint").alias("qtd_custo_zero"))
+    final = F.max_by("custo_conhecido", "idade").over(Window.partitionBy("mes")).cast("double")
+    return rows.withColumn("parcela", F.when(final != 0, F.col("custo_conhecido").cast("double") / final))
+
+
+def trip_versions_of(applied: DataFrame, trips: DataFrame) -> DataFrame:
+    """The spans of time in which a trip was present and did not change."""
+    states = _trip_states(applied, trips)
     in_time = Window.partitionBy("of_trip").orderBy("since")
     changes = states.withColumn("before", F.lag("state.content").over(in_time)) \
         .where(~F.col("state.content").eqNullSafe(F.col("before"))) \
@@ -248,6 +286,12 @@ def trip_version_history(spark: SparkSession, source: str) -> DataFrame:
     return trip_versions_of(warehouse.table("deliveries"), delivered(warehouse, "silver_viagem"))
 
 
+def cost_posting_triangle(spark: SparkSession, source: str) -> DataFrame:
+    """How complete the costs of each month were after 0, 1, 2, ... months."""
+    warehouse = _up_to_date(spark, source)
+    return cost_posting_triangle_of(warehouse.table("deliveries"), delivered(warehouse, "silver_viagem"))
+
+
 def agency_yearly_costs(spark: SparkSession, source: str) -> DataFrame:
     """Net trip cost per parent agency and year, and its change on the year before."""
     return agency_yearly_costs_of(current_trips_of(_up_to_date(spark, source)))

@@ -71,6 +71,17 @@ def test_corrections_and_withdrawals(spark, scratch_dir, monkeypatch, merged):
     assert months == [("Y", 2, 3, 5), ("w", 1, 5, None), ("x", 1, 2, 6), ("x", 2, 6, None), ("y", 1, 2, 3), ("y", 3, 6, None)]
 
 
+def test_known_costs_by_age(spark, scratch_dir):
+    """What arrives on the first of a month is known at the end of that month, not of the one before."""
+    w = Warehouse(spark, scratch_dir, "deliveries_triangle")
+    d.apply_deliveries(history(spark), w)
+    got = d.cost_posting_triangle_of(w.table("deliveries"), d.delivered(w, "silver_viagem")).orderBy("mes", "idade").collect()
+    assert [(r["mes"].month, r["idade"], r["qtd_viagens"], int(r["custo_conhecido"]), r["qtd_custo_zero"]) for r in got] == [
+        (1, 0, 0, 0, 0), (1, 1, 2, 3, 0), (1, 2, 1, 1, 0), (1, 3, 1, 1, 0), (1, 4, 1, 1, 0), (1, 5, 2, 7, 0),
+        (2, 0, 0, 0, 0), (2, 1, 1, 20, 0), (2, 2, 1, 20, 0), (2, 3, 1, 4, 0), (2, 4, 1, 4, 0)]
+    assert [r["parcela"] for r in got] == [0, 3 / 7, 1 / 7, 1 / 7, 1 / 7, 1, 0, 5, 5, 1, 1]
+
+
 def test_a_broken_delivery_stops_the_run(spark, scratch_dir):
     w = Warehouse(spark, scratch_dir, "deliveries_broken")
     twice = landing(spark, [(9, B, datetime(2025, 3, 15), archive([("q", "1,00"), ("Q", "1,00")]))])
