@@ -2,6 +2,7 @@
 
 import os
 import random
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 from gastoflow.llm import token_counts
 from gastoflow.llm.bpe_codec import codec, decode_documents, encode_documents, round_trip_digests
-from gastoflow.llm.token_counts import chunk_map, compose, count_tokens, counter
+from gastoflow.llm.token_counts import chunks, count_tokens, counter
 
 BYTES, WORDS = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "word_bpe_49k.json"))
 
@@ -36,17 +37,35 @@ def test_counts_equal_the_library(samples):
         assert own.count(text) == len(library.encode(text, add_special_tokens=False).ids), text
 
 
-def test_chunk_maps_compose_to_the_whole_count(samples):
+def endless_words():
+    """Made-up texts with words longer than a chunk, and with endings that depend on what stands before them."""
+    rng = random.Random(3)
+    parts = {"letters": "abcdefghijklmnopqrstuvwxyz", "marks": "-=!'*_.", "mixed": ["the", "ing", "'s", "ar", "!!"],
+             "ideographs": [chr(c) for c in range(0x4E00, 0x9FFF)], "spaced": ["word ", "the", "ing "]}
+    made = {name: "".join(rng.choices(part, k=4000)) for name, part in parts.items()}
+    return made | {"one letter": "a" * 9000, "apostrophes": "'" * 3000 + "s" * 3000, "endings": "x" * 3000 + "'re" + "v" * 3000,
+                   "composed": "e\u0301" * 4000, "points": "\u05e9\u05b8\u05c1" * 2000, "special": "<|endoftext|>" * 300 + "q" * 3000}
+
+
+@pytest.mark.parametrize("name, text", endless_words().items())
+def test_state_maps_compose_to_the_whole_count(name, text):
     own = counter(WORDS)
-    text = "".join(samples[:200])
-    for size in (1, 7, 100):
-        maps = [chunk_map(text[i:i + size], own.count) for i in range(0, len(text), size)]
-        assert compose(maps, own.count) == own.count(text)
+    whole = len(Tokenizer.from_file(WORDS).encode(text, add_special_tokens=False).ids)
+    assert own.count(text) == whole
+    for size in (100, 1500):
+        maps = [own.state_map(*chunk) for chunk in chunks(own.prepare(text), size)]
+        compose = own.machine.compose
+        middle = len(maps) // 2
+        grouped = [reduce(compose, half) for half in (maps[:middle], maps[middle:]) if half]
+        for order in (maps, grouped):
+            (path,) = reduce(compose, order)
+            assert path.tokens == whole
 
 
 def test_document_columns(spark, monkeypatch):
-    monkeypatch.setattr(token_counts, "CHUNK", 50)
-    rows = [(1, "Some words here", "x"), (2, None, "y"), (2, None, "y"), (3, "", None), (4, "long text " * 40, "z")]
+    monkeypatch.setattr(token_counts, "CHUNK", 100)
+    monkeypatch.setattr(token_counts, "COMPOSED", 4)
+    rows = [(1, "Some words here", "x"), (2, None, "y"), (2, None, "y"), (3, "", None), (4, "long text " * 400, "z"), (5, "a" * 5000, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
     back = decode_documents(encode_documents(docs, BYTES), BYTES).orderBy("doc_id").collect()
     assert [r["decoded"] for r in back] == [t or "" for _, t, _ in rows]
