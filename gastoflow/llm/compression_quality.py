@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructType
 
 from gastoflow.llm.batches import append_columns, texts
-from gastoflow.llm.labelled import fit_logistic, labelled_sample, probability
+from gastoflow.llm.labelled import LONGEST_EXAMPLE, fit_logistic, labelled_sample, probability
 
 #: Texts are compressed in pieces of this many bytes, so that a long text is
 #: measured against the dictionary throughout and not against its own beginning.
@@ -87,14 +87,14 @@ def fit_model(examples: list[tuple[str, int]], seed: int = 0) -> QualityModel:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000, label: str = "quality",
-                  id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
-    """Fit a model on up to ``per_class`` labelled documents of either kind.
+                  id_col: str = "doc_id", text_col: str = "text", longest: int = LONGEST_EXAMPLE) -> QualityModel:
+    """Fit a model on up to ``per_class`` labelled documents of either kind, of at most ``longest`` characters.
 
     ``labels`` holds the id and a 0/1 column; pass only the rows to learn from.
     The sample holds both labels equally often, so the score is the chance of
     label 1 where both are equally common.  Without examples every text scores 0.5.
     """
-    sample = labelled_sample(docs, labels, label, per_class, id_col, text_col)
+    sample = labelled_sample(docs, labels, label, per_class, id_col, text_col, longest)
     return fit_model([(row["text"], row["label"]) for row in sample.collect()])
 
 

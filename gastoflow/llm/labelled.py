@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bounds, with the number of examples, what the driver holds while a model is fitted.
+#: Characters of the longest example; with their number this bounds what the driver holds while a model is fitted.
 LONGEST_EXAMPLE = 100_000
 
 
@@ -16,20 +16,20 @@ def fold(id_col: str, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", longest: int = LONGEST_EXAMPLE) -> DataFrame:
     """Up to ``per_class`` documents of either label: ``id``, ``text``, ``label``.
 
     The ids with the smallest hashes are taken, so the choice does not depend
     on the order of the rows, and at most ``2 * per_class`` ids are joined to
     the documents.  Rows without a label, null texts and texts of more than
-    ``LONGEST_EXAMPLE`` characters are no examples.
+    ``longest`` characters are no examples.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label"))
     chosen = None
     for value in (0, 1):
         part = marked.where(F.col("label") == value).distinct().orderBy(F.xxhash64("id"), "id").limit(per_class)
         chosen = part if chosen is None else chosen.unionByName(part)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= LONGEST_EXAMPLE)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= longest)
     return texts.join(F.broadcast(chosen), "id")
 
 

@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from gastoflow.llm.batches import append_columns, texts
-from gastoflow.llm.labelled import fit_logistic, labelled_sample, probability
+from gastoflow.llm.labelled import LONGEST_EXAMPLE, fit_logistic, labelled_sample, probability
+from gastoflow.llm.scripts import UNSPACED
 
 WORDS = re.compile(r"\w+").findall
+LONE = re.compile("[" + "".join(f"{chr(first)}-{chr(last)}" for first, last in UNSPACED) + "]")
 #: Lengths of the word beginnings that back up a word's own counts.
 STEMS = (4, 5, 6)
 #: Strength of each prior, in words seen.
@@ -36,6 +38,12 @@ LEAST = 1.5
 REMEMBERED_WORDS = 300_000
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-case words; in scripts written without spaces every character is one."""
+    text = text.lower()
+    return WORDS(text if text.isascii() else LONE.sub(r" \g<0> ", text))
+
+
 def forms(word: str) -> list[str]:
     """The word's beginnings, shortest first, then the word itself (marked)."""
     return [word[:n] for n in STEMS if len(word) > n] + [word + "."]
@@ -94,7 +102,7 @@ class ToxicityModel:
 
     def passages(self, text: str, level: float = 0.01) -> tuple[float, list[tuple[int, int, float]]]:
         """The summed surprise of the text's significant segments, and these segments."""
-        words = WORDS(text.lower())
+        words = words_of(text)
         found = [(first, end, s) for first, end, score in self.segments(words)
                  if (s := self.surprise(score, len(words))) >= -math.log(level)]
         return sum(s for _, _, s in found), found
@@ -134,11 +142,11 @@ def fit_model(examples: Iterable[tuple[str, int]]) -> ToxicityModel:
     unique = sorted(set(examples))
     counts = [[Counter(), Counter()], [Counter(), Counter()]]
     for k, (text, label) in enumerate(unique):
-        counts[k % 2][label].update(WORDS(text.lower()))
+        counts[k % 2][label].update(words_of(text))
     evidence = []
     for half in (0, 1):
         model = ToxicityModel(log_odds(counts[half][1], counts[half][0]))
-        rest = [(WORDS(text.lower()), label) for text, label in unique[1 - half::2]]
+        rest = [(words_of(text), label) for text, label in unique[1 - half::2]]
         clean = [(len(words), max((s for *_, s in model.segments(words)), default=0.0))
                  for words, label in rest if not label and words]
         model.rate = len(clean) / sum(n * math.exp(-s) for n, s in clean) if clean else 1.0
@@ -150,13 +158,13 @@ def fit_model(examples: Iterable[tuple[str, int]]) -> ToxicityModel:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, label: str = "toxic",
-                   id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Fit a model on up to ``per_class`` labelled documents of either kind.
+                   id_col: str = "doc_id", text_col: str = "text", longest: int = LONGEST_EXAMPLE) -> ToxicityModel:
+    """Fit a model on up to ``per_class`` labelled documents of either kind, of at most ``longest`` characters.
 
     ``labels`` holds the id and a 0/1 column; pass only the rows to learn from.
     Without any example every text scores 0.5.
     """
-    sample = labelled_sample(docs, labels, label, per_class, id_col, text_col)
+    sample = labelled_sample(docs, labels, label, per_class, id_col, text_col, longest)
     return fit_model((row["text"], row["label"]) for row in sample.collect())
 
 

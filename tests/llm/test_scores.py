@@ -50,6 +50,23 @@ def test_held_out_accuracy(spark):
     assert [(p["first"], p["end"]) for p in passage] == [(5, 8)]
 
 
+def test_passages_in_a_script_without_spaces(spark):
+    """Made-up texts of random characters; those of label 1 hold a made-up insult."""
+    rng = random.Random(6)
+    plain = [chr(c) for c in range(0x4E00, 0x4E00 + 300)]
+    rows = []
+    for i in range(400):
+        text = rng.choices(plain, k=80)
+        if i % 4 == 0:
+            text[30:34] = "笨蛋笨蛋"
+        rows.append((i, "".join(text), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = score_toxicity(docs, train_toxicity(docs, docs.where("doc_id < 200").select("doc_id", "toxic")))
+    for row in found.where("doc_id >= 200").collect():
+        assert (row["toxicity"] >= 0.5) == row["toxic"]
+        assert not row["toxic"] or any(p["first"] <= 30 and p["end"] >= 34 for p in row["toxic_passages"])
+
+
 def test_no_labels_and_no_rows(spark):
     docs, labels = corpus(spark, 10)
     assert {r["toxicity"] for r in score_toxicity(docs, train_toxicity(docs, labels.limit(0))).collect()} == {0.5}
