@@ -91,23 +91,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     item) and ``n_matched``.  Items of any length are searched, so one of a single
     word is found wherever that word stands.  Repeated rows give one result.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("item_words")).distinct()
-    lengths = {n for n, in items.select(F.least(F.size("item_words"), F.lit(STRETCH))).distinct().collect() if n} or {STRETCH}
-    item_seeds = materialize(seeds(items, "item_words", lengths, items=True).select("item", F.col("at").alias("item_at"), "seed"))
+    items = benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("item_words")).distinct() \
+        .withColumn("n", F.size("item_words"))
+    lengths = {n for n, in items.select(F.least("n", F.lit(STRETCH))).distinct().collect() if n} or {STRETCH}
+    item_seeds = materialize(seeds(items, "item_words", lengths, items=True).select("item", "n", F.col("at").alias("item_at"), "seed"))
     hits = seeds(docs.select(F.col(id_col).alias("doc"), words(F.col(text_col)).alias("words")), "words", lengths) \
         .join(_broadcast(item_seeds, BROADCAST_SEEDS), "seed") \
-        .select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    aligned = materialize(hits.groupBy("doc").agg(F.collect_list(F.struct("item", "shift")).alias("hits")))
+        .select("doc", "item", "n", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    aligned = materialize(hits.groupBy("doc").agg(F.collect_list(F.struct("item", "n", "shift")).alias("hits")))
 
     found = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")) \
         .join(_broadcast(aligned, BROADCAST_DOCUMENTS), "doc") \
         .select("doc", words(F.col("text")).alias("words"), "hits")
-    # the document's words under each alignment; positions outside it match nothing
+    # only the document's words that lie under an item go on; positions outside the document match nothing
     pairs = found.select("doc", "words", F.explode("hits").alias("hit")) \
-        .select("doc", "words", "hit.item", "hit.shift").join(items, "item") \
-        .withColumn("same", F.expr(
-            "transform(array(words), all -> transform(item_words, (w, i) -> "
-            "if(coalesce(get(all, i + shift) = w, false), 1, 0)))[0]")) \
+        .select("doc", "hit.*", F.expr("transform(sequence(0, hit.n - 1), i -> get(words, i + hit.shift))").alias("under")) \
+        .join(items, ["item", "n"]) \
+        .withColumn("same", F.expr("transform(item_words, (w, i) -> if(coalesce(under[i] = w, false), 1, 0))")) \
         .select("doc", "item", "shift", "same", F.least(F.size("same"), F.lit(STRETCH)).alias("stretch"))
     leaks = pairs.where(F.expr(
         f"exists(sequence(1, size(same) - stretch + 1), i -> "
