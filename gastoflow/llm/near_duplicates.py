@@ -1,12 +1,15 @@
 """Near duplicates: documents linked by the Jaccard similarity of their word shingles.
 
-The join is exact.  Two sets can only be similar if the shingles with the
-smallest hashes of each, a fixed share of the set, have enough in common.
-
-1. Equal sets are merged; the rest goes on with one document of each.
-2. Of the smallest shingles, those found in several sets are kept, and only
+The join is exact.  A set is marked by its neighbours: pairs of shingles that
+follow each other in the order of their hashes.  Similar sets have many pairs in
+common, while texts that share a few phrases by chance hardly have any, however
+many texts there are.  Two sets can only be similar if the smallest marks of
+each, a fixed share of the set, have enough in common.
+
+1. Equal sets are merged; one document of each is compared with others.
+2. Of the smallest marks, those found in several documents are kept, and only
    documents with enough of these can have a partner.
-3. Documents that share any of their rarest such shingles form a cluster.
+3. Documents that share any of their rarest such marks form a cluster.
 4. Within each cluster a signature tree finds the similar sets.
 """
 
@@ -16,9 +19,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from gastoflow.llm.batches import utf8_blocks
 from gastoflow.llm.rolling import mix
@@ -29,7 +32,7 @@ from gastoflow.operators.joins import bounded_broadcast
 from gastoflow.operators.materialize import materialize
 
 BLOCK_BYTES = 1_000_000
-#: One in so many of a set's shingles must be shared among the smallest ones.
+#: One in so many of a set's shingles must be shared among the smallest marks.
 SHARED = 16
 #: Sets compared in one task; larger clusters are compared in pairs of blocks.
 BLOCK_SETS = 2_000
@@ -41,10 +44,34 @@ def least_overlap(size, percent: int):
     return (percent * size + 99) // 100
 
 
+def least_pairs(size, percent: int):
+    """Neighbouring pairs that a set of ``size`` has in common with any similar set, at least.
+
+    A shingle that the other set lacks breaks two pairs, one that it has besides
+    breaks one.
+    """
+    return (least_overlap(size, percent) * (2 * percent - 100) + percent - 1) // percent
+
+
+def neighbours(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each shingle its hash with the next one of its set, the first after the last."""
+    after = np.append(hashes[1:], hashes[:1])
+    some = ends[1:] > ends[:-1]
+    after[ends[1:][some] - 1] = hashes[ends[:-1][some]]
+    return mix(hashes + mix(after ^ np.uint64(3)))
+
+
+def common_marks(size, percent: int):
+    """Marks that a set of ``size`` has in common with any similar set, at least."""
+    return least_pairs(size, percent) if percent > 50 else least_overlap(size, percent)
+
+
 def _sets(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """``doc``, ``n``, a key that equal sets share, and the smallest shingles."""
-    schema = StructType().add("doc", "long").add("n", "long").add("key", "long").add("key2", "long") \
-        .add("smallest", ArrayType(LongType(), False))
+    """``doc``, the size ``n`` of its set, a key that equal sets share, and ``needed``.
+
+    So many of a set's smallest marks are among those of any similar set.
+    """
+    schema = StructType().add("doc", "long").add("n", "long").add("key", "long").add("key2", "long").add("needed", "integer")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,31 +79,51 @@ def _sets(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
                 hashes, ends = shingle_sets(data, bounds, shingle)
                 n = np.diff(ends)
                 sums = [np.append(np.uint64(0), np.cumsum(mix(hashes ^ np.uint64(salt)))) for salt in (1, 2)]
-                size = np.minimum(n, n - least_overlap(n, percent) + 1 + n // SHARED)
-                within = np.arange(len(hashes)) - np.repeat(ends[:-1], n)
-                smallest = pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(size)).astype("i4")),
-                    pa.array(hashes[within < np.repeat(size, n)].view(np.int64)))
+                # a partner may be smaller, and then guarantees fewer shared marks
+                needed = np.minimum(common_marks(n, percent), 1 + least_overlap(n, percent) // SHARED)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc").slice(at, len(n)), pa.array(n),
-                     *(pa.array((s[ends[1:]] - s[ends[:-1]]).view(np.int64)) for s in sums), smallest], schema.names)
+                     *(pa.array((s[ends[1:]] - s[ends[:-1]]).view(np.int64)) for s in sums), pa.array(needed.astype("i4"))],
+                    schema.names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _marks(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``doc``, ``mark``: the smallest marks of each set.
+
+    Marks are pairs of neighbours, or single shingles where sets may be similar
+    without a common pair.  They have 48 bits, as their rows are most of what is
+    shuffled; marks that are equal by chance only add comparisons.
+    """
+    schema = StructType().add("doc", "long").add("mark", "long")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, data, bounds in utf8_blocks(batch, "text", BLOCK_BYTES):
+                marks, ends = shingle_sets(data, bounds, shingle)
+                n = np.diff(ends)
+                if percent > 50:
+                    marks = neighbours(marks, ends)
+                    marks = marks[np.lexsort((marks, np.repeat(np.arange(len(n)), n)))]
+                size = np.minimum(n, n - common_marks(n, percent) + 1 + n // SHARED)
+                smallest = np.arange(len(marks)) - np.repeat(ends[:-1], n) < np.repeat(size, n)
+                docs = batch.column("doc").slice(at, len(n)).to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(docs, size)), pa.array((marks[smallest] >> np.uint64(16)).view(np.int64))], schema.names)
 
     return rows.mapInArrow(run, schema)
 
 
-def _clusters(leaders: DataFrame, percent: int) -> DataFrame:
+def _clusters(marks: DataFrame, leaders: DataFrame) -> DataFrame:
     """``id`` and ``component`` of the documents that may have a similar partner."""
-    tokens = leaders.select("doc", "n", F.explode("smallest").alias("token"))
-    shared = tokens.groupBy("token").count().where("count > 1")
-    # a partner may be smaller, and then guarantees fewer shared shingles
-    needed = 1 + F.floor(F.ceil(F.lit(percent) * F.col("n") / 100) / SHARED).cast("int")
-    rarest = tokens.join(shared, "token").groupBy("doc", "n").agg(
-        F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared")) \
-        .withColumn("spare", F.size("shared") - needed).where("spare >= 0") \
+    shared = marks.withColumn("count", F.count("*").over(Window.partitionBy("mark"))).where("count > 1")
+    rarest = shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("count", "mark"))).alias("shared")) \
+        .join(leaders, "doc").withColumn("spare", F.size("shared") - F.col("needed")).where("spare >= 0") \
         .select("doc", F.explode(F.expr("slice(shared, 1, spare + 1)")).alias("shared")) \
-        .select("doc", "shared.token")
+        .select("doc", "shared.mark")
     rarest = materialize(rarest)
-    edges = rarest.join(rarest.groupBy("token").agg(F.min("doc").alias("dst")), "token") \
+    edges = rarest.join(rarest.groupBy("mark").agg(F.min("doc").alias("dst")), "mark") \
         .where("doc <> dst").select(F.col("doc").alias("src"), "dst").distinct()
     edges = materialize(edges)
     nodes = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
@@ -104,8 +151,8 @@ def _links(rows: DataFrame, clusters: DataFrame, shingle: int, percent: int) ->
     dealt = rows.join(bounded_broadcast(sized, BROADCAST_DOCUMENTS), "doc").mapInArrow(sets, schema) \
         .withColumn("own", block).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))) \
         .select("component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "doc", "tokens") \
-        .dropDuplicates(["component", "a", "b", "doc"]) \
-        .repartition("component", "a", "b").sortWithinPartitions("component", "a", "b", "own")
+        .repartition("component", "a", "b").dropDuplicates(["component", "a", "b", "doc"]) \
+        .sortWithinPartitions("component", "a", "b", "own")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, bytes]] = []
@@ -144,9 +191,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     sets = materialize(_sets(rows, shingle, percent))
-    equal = sets.where("n > 0").groupBy("key", "key2", "n").agg(F.min("doc").alias("leader"), F.count("*").alias("copies"))
-    leaders = sets.join(equal.select(F.col("leader").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
-    links = materialize(_links(rows, _clusters(leaders, percent), shingle, percent)
+    equal = sets.where("n > 0").groupBy("key", "key2", "n").agg(F.min("doc").alias("leader"), F.count("*").alias("copies"), F.min("needed").alias("needed"))
+    clusters = _clusters(_marks(rows, shingle, percent), equal.select(F.col("leader").alias("doc"), "needed"))
+    links = materialize(_links(rows, clusters, shingle, percent)
                         .where("src <> dst").distinct())
     nodes = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     groups = connected_components(nodes, links).withColumnRenamed("id", "leader")

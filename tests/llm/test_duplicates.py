@@ -78,6 +78,23 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, size, percent, bl
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == components(docs, size, percent)
 
 
+def test_texts_with_a_few_common_phrases_are_not_compared(spark, monkeypatch):
+    """Nearly every phrase of these random texts is in some other text, but only two texts are alike."""
+    rng = random.Random(7)
+    docs = [(i, " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(300))) for i in range(300)]
+    docs.append((300, docs[8][1] + " end"))
+    compared, links = [], near._links
+
+    def watched(rows, clusters, *rest):
+        compared.extend(r["id"] for r in clusters.collect())
+        return links(rows, clusters, *rest)
+
+    monkeypatch.setattr(near, "_links", watched)
+    got = near.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), 3, 80).collect()
+    assert {r["doc_id"] for r in got if r["component_id"] != r["doc_id"]} == {300}
+    assert sorted(compared) == [8, 300]
+
+
 @pytest.mark.parametrize("anchor_runs, block", [(passages.ANCHOR_RUNS, passages.BLOCK_BYTES), (3, 110)])
 def test_repeated_passages_equal_brute_force(spark, monkeypatch, anchor_runs, block):
     """Also when most anchors have more runs than one task may hold, and texts are cut into parts."""
