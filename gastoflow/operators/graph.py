@@ -34,16 +34,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         via_neighbour = und.join(labels.withColumnRenamed("id", "src"), "src") \
             .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nb"))
         relaxed = labels.join(via_neighbour, "id", "left").select(
-            "id", F.least("label", F.coalesce("nb", "label")).alias("label"))
+            "id", F.least("label", F.coalesce("nb", "label")).alias("label"), F.col("label").alias("old"))
         jumped = relaxed.alias("a").join(relaxed.alias("b"), F.col("a.label") == F.col("b.id"), "left") \
             .select(F.col("a.id").alias("id"),
                     F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                    .alias("label"))
+                    .alias("label"), F.col("a.old").alias("old"))
         new_labels = materialize(jumped)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "id") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
+        changed = not new_labels.where(F.col("label") != F.col("old")).isEmpty()
+        labels = new_labels.select("id", "label")
+        if not changed:
             return labels.withColumnRenamed("label", "component")
 
 
